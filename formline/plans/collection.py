@@ -30,6 +30,11 @@ def results_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/results", ["crawl_year"], "csv", partition_by=["crawl_year"])
 
 
+def failures_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The races for which ``collect_results`` found no usable page, with the reason."""
+    return KeyedTable(spark, f"{output}/failed_pages", ["crawl_year"])
+
+
 def current_pages(pages: DataFrame, years: Sequence[int]) -> DataFrame:
     """The parsed page that counts for each race crawled in ``years``, stored for repeated use."""
     return materialize(race_pages.newest_pages(race_pages.parse_pages(pages.where(F.col("crawl_year").isin(*years)))))
@@ -40,7 +45,7 @@ def collect_results(pages: DataFrame, years: Sequence[int], output: str) -> Data
     spark = pages.sparkSession
     current = current_pages(pages, years)
     replaced = small_table(spark, [(year,) for year in years], "crawl_year int")
-    KeyedTable(spark, f"{output}/failed_pages", ["crawl_year"]).update(race_pages.failed_pages(current), replaced)
+    failures_table(spark, output).update(race_pages.failed_pages(current), replaced)
     results = results_table(spark, output)
     results.update(race_pages.with_previous_race(race_pages.result_rows(current)).select(*_RESULT_COLUMNS), replaced)
     return results.read().where(F.col("crawl_year").isin(*years))

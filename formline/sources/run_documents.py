@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.arrays import last_entries
+from formline.functions.arrays import last_entries, let
 from formline.functions.times import run_stamp, run_stamp_time
 from formline.operators.layout import with_computed
 
@@ -13,22 +13,26 @@ SECTIONS = ("metrics", "feature_importance")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Spark reads 1 and "1" as the same string. To tell them apart, every string of a document, names included, gets an
+# underscore in front before it is parsed.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_MARKED_STRING = '"_$1"'
+_ENVELOPE = (
+    "documents array<struct<_timestamp: string, _metrics: string, _feature_importance: string>>, "
+    "end boolean, broken string"
+)
+
 
 def parse_runs(documents: DataFrame) -> DataFrame:
     """Add ``run_time``, each section as an array of (``item_name``, ``item_value``), and ``problem``.
 
-    Sections are read as maps, so new names need no change of schema, and as variants, so that a number is told from
-    text that looks like one. ``problem`` is null, ``no_text``, ``not_a_json_object`` or ``bad_timestamp``.
+    Sections are read as maps, so new names need no change of schema, and only their numbers are kept. ``problem`` is
+    null, ``no_text``, ``not_a_json_object`` or ``bad_timestamp``.
     """
+    marked = F.regexp_replace("json_text", _STRING, _MARKED_STRING)
     # Spark stops reading after the first value. Only a document with nothing behind it lets it reach the end mark.
-    enclosed = F.concat(F.lit('{"documents": ['), F.col("json_text"), F.lit('], "end": true}'))
-    envelope_schema = "documents array<struct<timestamp: string>>, end boolean, broken string"
-    sections_schema = ", ".join(f"{name} map<string, variant>" for name in SECTIONS)
-    parsed = with_computed(
-        documents,
-        envelope=F.from_json(enclosed, envelope_schema, _STRICT_JSON),
-        sections=F.from_json("json_text", sections_schema, _STRICT_JSON),
-    )
+    enclosed = F.concat(F.lit('{"documents": ['), marked, F.lit('], "end": true}'))
+    parsed = with_computed(documents, envelope=F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
     document = F.get("envelope.documents", 0)
     is_one_object = (
         F.col("envelope.broken").isNull()
@@ -36,13 +40,13 @@ def parse_runs(documents: DataFrame) -> DataFrame:
         & (F.size("envelope.documents") == 1)
         & document.isNotNull()
     )
-    run_time = run_stamp_time(document["timestamp"])
+    run_time = run_stamp_time(_unmarked(document["_timestamp"]))
     problem = (
         F.when(F.col("json_text").isNull() | (F.col("json_text") == ""), "no_text")
         .when(~is_one_object.eqNullSafe(True), "not_a_json_object")
         .when(run_time.isNull(), "bad_timestamp")
     )
-    sections = [_numeric_items(F.col("sections")[name]).alias(name) for name in SECTIONS]
+    sections = [_numeric_items(document[f"_{name}"]).alias(name) for name in SECTIONS]
     return parsed.select(*documents.columns, run_time.alias("run_time"), *sections, problem.alias("problem"))
 
 
@@ -79,10 +83,12 @@ def as_documents(runs: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def _numeric_items(section: Column) -> Column:
-    def is_number(entry: Column) -> Column:
-        return F.schema_of_variant(entry["value"]).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-
     def item(entry: Column) -> Column:
-        return F.struct(entry["key"].alias("item_name"), entry["value"].cast("double").alias("item_value"))
+        return F.struct(_unmarked(entry["key"]).alias("item_name"), entry["value"].try_cast("double").alias("item_value"))
+
+    entries = let(F.from_json(F.when(section.startswith("{"), section), "map<string, string>"), last_entries)
+    return F.coalesce(F.filter(F.transform(entries, item), lambda found: found["item_value"].isNotNull()), F.array())
+
 
-    return F.coalesce(F.transform(F.filter(last_entries(section), is_number), item), F.array())
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formline.sources import files
+
 SCHEMAS = {
     "race_entries": (
         "entry_id bigint, file_year int, race_id bigint, horse_no int, horse string, race_date string, "
@@ -43,12 +45,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that it has now or gains later."""
+    # Spark's file stream reads every file of a batch several times when their paths look like patterns.
+    if re.search(r"[\\*?\[\]{}]", str(data_dir)):
+        raise ValueError(f"cannot stream from a folder with pattern characters in its path: {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = f"{data_dir}/{name}.parquet"
     # A plain path must be a folder, while a pattern may also match a single file.
-    literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if files.is_file(spark, path) else path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

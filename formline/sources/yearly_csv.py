@@ -25,6 +25,7 @@ _DIALECT = {
     "encoding": "Shift_JIS",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -37,7 +38,7 @@ def shift_jis_allowed(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def write_years(entries: DataFrame, folder: str, race_id_header: str = HEADERS["race_id"]) -> None:
-    """Add one folder ``file_year=YEAR`` below ``folder`` for each year of ``entries``."""
+    """Add a folder ``file_year=YEAR`` for each year. A character that Shift-JIS lacks becomes ``?``."""
     headers = HEADERS | {"race_id": race_id_header}
     renamed = entries.select("entry_id", "file_year", *[F.col(name).alias(header) for name, header in headers.items()])
     writer = renamed.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE)

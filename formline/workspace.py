@@ -17,7 +17,7 @@ from formline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS_SETTING = "spark.formline.concurrentJobs"
-DEFAULT_CONCURRENT_JOBS = 6
+DEFAULT_CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

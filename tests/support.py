@@ -1,5 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
+import json
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from formline.queries.plain_sql import plain_sql
 from formline.sources.tables import SCHEMAS, small_table
+from formline.sources.versions import current_version
 
 # A made-up entry line that cleaning keeps.
 PLAIN_ENTRY = {
@@ -99,3 +103,27 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def column(rows, name, order="entry_id"):
     """One column's values in the order of another."""
     return [row[name] for row in rows.orderBy(order).collect()]
+
+
+def executed_plan(rows):
+    """The physical plan as it was after adaptive execution."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def read_report(spark, output):
+    """The figures that a job reported."""
+    return json.loads(Path(current_version(spark, output), "report.json").read_text())
+
+
+def read_output(spark, output, name):
+    """A Parquet table of a job's current output."""
+    return spark.read.parquet(f"{current_version(spark, output)}/{name}")
+
+
+def scored_rows(spark, **groups):
+    """Rows of ``group``, ``score`` and ``label`` from a list of scores and a list of labels per group."""
+    rows = [(name, float(score), int(label)) for name, lists in groups.items() for score, label in zip(*lists, strict=True)]
+    return small_table(spark, rows, "group string, score double, label int")
