@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
-from formline.features.cleaning import with_drop_reason
+from formline.features.cleaning import DAMAGE_REASONS, with_drop_reason
 from formline.features.history import is_bad_track
 
 
@@ -15,6 +15,18 @@ def drop_counts(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataF
     return counts.withColumn("year_share", F.col("row_count") / year_total)
 
 
+def damaged_cells(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The quarantined lines per file year, reason and offending text, which is what a feed needs to mend them."""
+    reason = F.col("reason")
+    offending = F.when(reason == "bad_odds", F.col("odds")).when(reason == "bad_date", F.col("race_date"))
+    return (
+        with_drop_reason(raw, config)
+        .where(reason.isin(*DAMAGE_REASONS))
+        .groupBy("file_year", "reason", offending.alias("cell_value"))
+        .agg(F.count("*").alias("row_count"), F.min("entry_id").alias("first_entry_id"))
+    )
+
+
 def race_fields(entries: DataFrame) -> DataFrame:
     """Each race's rows, distinct runners and top-three finishers, which expose short, doubled and dead-heat races."""
     return entries.groupBy("race_id").agg(

@@ -21,7 +21,9 @@ def null_if_spelled(text: Column, spellings: Sequence[str] = NULL_SPELLINGS) ->
 
 def fold_digits(text: Column) -> Column:
     """The text with full-width digits replaced by ASCII ones."""
-    return F.translate(text, "０１２３４５６７８９", "0123456789")
+    # Translating is several times slower than the rest of a parse, and nearly all cells are ASCII already.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, text).otherwise(F.translate(text, "０１２３４５６７８９", "0123456789"))
 
 
 def cast_if_matches(text: Column, pattern: str, data_type: str) -> Column:
@@ -65,7 +67,8 @@ def whole_date(text: Column) -> Column:
 
 
 def _date_matching(text: Column, pattern: str) -> Column:
-    return F.translate(F.regexp_extract(text, pattern, 1), "年月", "--").try_cast("date")
+    found, dash = F.regexp_extract(text, pattern, 1), F.lit("-")
+    return F.replace(F.replace(found, F.lit("年"), dash), F.lit("月"), dash).try_cast("date")
 
 
 def category_text(value: Column) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formline.operators.segments import OrderedGroups, order_groups
@@ -71,15 +71,15 @@ def running_last(value: Column, span: Span = Span.EARLIER) -> Running:
 
 def with_running(rows: DataFrame, groups: OrderedGroups, **columns: Running) -> DataFrame:
     """Add running values. The order of ``groups`` must not have ties, or tied rows get their values at random."""
-    segmented = rows.withColumn(_SEGMENT, groups.segment)
-    window = Window.partitionBy(*groups.keys, *([_SEGMENT] if groups.cut_count else [])).orderBy(*groups.order)
+    segmented = groups.with_segment(rows, _SEGMENT)
+    window = Window.partitionBy(*groups.keys, *([_SEGMENT] if groups.cuts else [])).orderBy(*groups.order)
     local = segmented.withColumns({name: _over(window, item, item.value, item.span) for name, item in columns.items()})
-    if not groups.cut_count:
+    if not groups.cuts:
         finished = {name: item.merge(F.lit(None), F.col(name)) for name, item in columns.items()}
         return local.withColumns(finished).drop(_SEGMENT)
 
     # One row per segment of a long group, so no more than twice MAX_CUTS rows.
-    carried = F.broadcast(_carried_values(segmented, groups, columns))
+    carried = F.broadcast(_carried_values(rows, groups, columns))
     return (
         local.join(carried, F.struct(*groups.keys, _SEGMENT) == F.col("_stretch"), "left")
         .withColumns({name: _merged(item, F.col(f"_carried_{name}"), F.col(name)) for name, item in columns.items()})
@@ -92,7 +92,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return with_running(rows, order_groups(rows, keys, order), **{name: running_sum(F.lit(1), Span.SO_FAR)})
 
 
-def _over(window, item: Running, value: Column, span: Span) -> Column:
+def _over(window: WindowSpec, item: Running, value: Column, span: Span) -> Column:
     return item.fold(value).over(window.rowsBetween(Window.unboundedPreceding, span.value))
 
 
@@ -102,7 +102,7 @@ def _merged(item: Running, carried: Column, local: Column) -> Column:
     return item.merge(carried, local)
 
 
-def _carried_values(segmented: DataFrame, groups: OrderedGroups, columns: dict[str, Running]) -> DataFrame:
+def _carried_values(rows: DataFrame, groups: OrderedGroups, columns: dict[str, Running]) -> DataFrame:
     """For each segment of a long group, the aggregates over the segments before it, or over all of them."""
     position = F.struct(*groups.order)
     window = Window.partitionBy(*groups.keys).orderBy(_SEGMENT)
@@ -113,7 +113,7 @@ def _carried_values(segmented: DataFrame, groups: OrderedGroups, columns: dict[s
         span = Span.WHOLE if item.span is Span.WHOLE else Span.EARLIER
         carried.append(_over(window, item, F.col(name), span).alias(f"_carried_{name}"))
     return (
-        segmented.where(F.col(_SEGMENT).isNotNull())
+        groups.with_segment(rows.where(groups.is_long()), _SEGMENT)
         .groupBy(*groups.keys, _SEGMENT)
         .agg(*totals)
         .select(F.struct(*groups.keys, _SEGMENT).alias("_stretch"), *carried)

@@ -6,7 +6,7 @@ work is divided: every row is processed, and any choice of cut points gives the
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,14 +29,40 @@ class OrderedGroups:
     Attributes:
         keys: the columns that name a group.
         order: ascending sort expressions, nulls first.
-        segment: a number that never falls along a long group's order and is null in other groups.
-        cut_count: the greatest segment number; 0 when no group is long.
+        long_groups: the hashed keys of the groups that are cut.
+        cuts: where they are cut, as ascending positions in JSON; empty when no group is long.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    segment: Column
-    cut_count: int
+    long_groups: Sequence[int] = ()
+    cuts: Sequence[str] = ()
+
+    def position(self) -> Column:
+        """A row's place among all rows: its hashed key as ``p0``, then its order."""
+        parts = [F.xxhash64(*self.keys), *[F.col(part) if isinstance(part, str) else part for part in self.order]]
+        return F.struct(*[part.alias(f"p{index}") for index, part in enumerate(parts)])
+
+    def is_long(self) -> Column:
+        """Whether the row's group is cut."""
+        keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{key}L" for key in self.long_groups)
+        return F.expr(f"xxhash64({keys}) IN ({hashes})" if hashes else "false")
+
+    def with_segment(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row of a long group; null in other groups.
+
+        This is a binary search with one projection per level, which stays in generated code.
+        """
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        is_long, node = self.is_long(), F.col(name)
+        rows = rows.withColumns({"_position": F.when(is_long, self.position()), name: F.when(is_long, 0)})
+        level_type = ArrayType(rows.schema["_position"].dataType)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << power
+            level = F.from_json(F.lit(f"[{','.join(self.cuts[stride - 1 :: 2 * stride])}]"), level_type)
+            rows = rows.withColumn(name, 2 * node + F.when(F.get(level, node) <= F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position")
 
 
 def order_groups(
@@ -48,46 +74,22 @@ def order_groups(
     order, negate the number; for nulls last, put ``isNull()`` before the column. ``sample_by`` may name cheap columns
     that identify a row, so that the order expressions are only computed for the sample.
     """
-    group = F.xxhash64(*keys)
-    parts = [group, *[F.col(part) if isinstance(part, str) else part for part in order]]
-    position = F.struct(*[part.alias(f"p{index}") for index, part in enumerate(parts)])
-    positions = rows.select(position.alias("position"), F.xxhash64(*(sample_by or parts)).alias("draw"))
-    cuts = _cut_points(positions).first()
-    if not cuts.cut_count:
-        return OrderedGroups(keys, order, F.lit(None).cast("int"), 0)
-
-    points = F.from_json(F.lit(cuts.points), ArrayType(positions.schema["position"].dataType))
-    segment = F.when(group.isin(cuts.groups), _count_at_or_below(points, cuts.cut_count, position))
-    return OrderedGroups(keys, order, segment, cuts.cut_count)
-
-
-def _cut_points(positions: DataFrame) -> DataFrame:
-    """One row with at most ``MAX_CUTS`` sorted positions as JSON, and the hashes of the groups they lie in."""
-    segment_rows = int(positions.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    uncut = OrderedGroups(keys, order)
+    segment_rows = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     sample = (
-        positions.where(F.col("draw") % max(1, segment_rows // _SAMPLES_PER_SEGMENT) == 0)
+        rows.select(uncut.position().alias("position"), F.xxhash64(*(sample_by or [*keys, *order])).alias("draw"))
+        .where(F.col("draw") % max(1, segment_rows // _SAMPLES_PER_SEGMENT) == 0)
         .distinct()
         .coalesce(_SAMPLE_TASKS)
         .orderBy("draw")
         .limit(MAX_CUTS * _SAMPLES_PER_SEGMENT)
     )
     sample_no = F.row_number().over(Window.partitionBy("position.p0").orderBy("position"))
-    return (
+    cuts = F.transform(F.sort_array(F.collect_list("position")), lambda position: F.to_json(position))
+    found = (
         sample.withColumn("sample_no", sample_no)
         .where(F.col("sample_no") % _SAMPLES_PER_SEGMENT == 0)
-        .agg(
-            F.count("*").alias("cut_count"),
-            F.to_json(F.sort_array(F.collect_list("position"))).alias("points"),
-            F.collect_set("position.p0").alias("groups"),
-        )
+        .agg(F.collect_set("position.p0").alias("long_groups"), cuts.alias("cuts"))
+        .first()
     )
-
-
-def _count_at_or_below(points: Column, size: int, position: Column) -> Column:
-    """Binary search in a sorted array of known size."""
-    strides = F.array(*[F.lit(1 << power) for power in reversed(range(size.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(points, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return replace(uncut, **found.asDict())

@@ -54,6 +54,11 @@ def entries_drop_counts(spark: SparkSession, data_dir: str, config: FeatureConfi
     return summaries.drop_counts(inputs.raw_entries(spark, data_dir), config)
 
 
+def damaged_entries(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The texts that keep lines from being parsed, with how often each occurs and where to find an example."""
+    return summaries.damaged_cells(inputs.raw_entries(spark, data_dir), config)
+
+
 def entries_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, config: FeatureConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -52,6 +52,11 @@ def approx_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select(*BY_MODEL, "row_count", F.col("best_threshold").alias("threshold"), "f1_score")
 
 
+def held_out_threshold(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each forecaster's row metrics from July of the test year on, at the cut that was best before."""
+    return cuts.metrics_at_earlier_best_cut(*_before_and_after_midyear(spark, data_dir, config), BY_MODEL)
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's ROC area, average precision and log loss."""
     return curves.cut_free_quality(inputs.scored_predictions(spark, data_dir), BY_MODEL)

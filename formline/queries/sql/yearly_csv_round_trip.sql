@@ -1,10 +1,10 @@
--- Characters that Shift-JIS lacks come back as question marks. Only those beyond U+FFFF are stated here.
+-- Holds for text that Shift-JIS can carry.
 SELECT
     entry_id, file_year, race_id, horse_no,
-    regexp_replace(list_filter(
+    list_filter(
         [COLUMNS('^(horse|race_date|finish|odds|final_3f|going|surface|jockey|race_class|meeting|sex)$')],
         lambda cell: cell NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'NULL', 'null', 'None')
-    )[1], '[\x{10000}-\x{10FFFF}]', '?', 'g'),
+    )[1],
     age, distance,
     CASE WHEN NOT isnan(carried_weight) THEN carried_weight END AS carried_weight
 FROM race_entries

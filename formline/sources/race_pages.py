@@ -1,5 +1,6 @@
 """The crawler's log: runners from fetched result pages, and the race ids that are still to be tried."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -137,19 +138,19 @@ def _runners(markup: Column) -> Column:
 
 
 def _runner(cells: Column, row_no: Column) -> Column:
-    def digits(position: int) -> Column:
-        return text.fold_digits(html.text(F.get(cells, position)))
+    def number(position: int, parse: Callable[[Column], Column] = text.to_int) -> Column:
+        return let(html.text(F.get(cells, position)), lambda cell: parse(text.fold_digits(cell)))
 
     def to_odds(cell: Column) -> Column:
         return text.cast_if_matches(cell, r"[0-9]{1,9}(?:\.[0-9]+)?", "double")
 
     runner = F.struct(
         row_no.alias("row_no"),
-        F.coalesce(let(digits(FINISH_CELL), text.to_int), F.lit(NO_FINISH)).alias("finish"),
-        let(digits(FRAME_CELL), text.to_int).alias("frame_no"),
-        let(digits(NUMBER_CELL), text.to_int).alias("horse_no"),
+        F.coalesce(number(FINISH_CELL), F.lit(NO_FINISH)).alias("finish"),
+        number(FRAME_CELL).alias("frame_no"),
+        number(NUMBER_CELL).alias("horse_no"),
         html.first_attribute(F.get(cells, HORSE_CELL), "a", "href").alias("horse_link"),
-        let(digits(ODDS_CELL), to_odds).alias("odds"),
+        number(ODDS_CELL, to_odds).alias("odds"),
     )
     return F.when((row_no > 0) & (F.size(cells) >= RUNNER_CELLS), runner)
 

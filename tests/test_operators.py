@@ -53,14 +53,14 @@ def test_running_values_equal_plain_windows(spark, events, segment_rows):
     with session_setting(spark, SEGMENT_ROWS_SETTING, segment_rows):
         groups = order_groups(events, ["key"], ["day", "id"])
 
-    assert (groups.cut_count > 0) == (segment_rows != "1000000")
+    assert bool(groups.cuts) == (segment_rows != "1000000")
     assert_same_rows(with_running(events, groups, **wanted), events.withColumns(expected))
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_segments(spark, skewed):
     with session_setting(spark, SEGMENT_ROWS_SETTING, "2000"):
         groups = order_groups(skewed, ["key"], ["id"])
-    sizes = skewed.groupBy("key", groups.segment.alias("segment")).count()
+    sizes = groups.with_segment(skewed, "segment").groupBy("key", "segment").count()
 
     assert sizes.agg(F.max("count")).first()[0] < 6000
     assert column(sizes.where("segment is not null").select("key").distinct(), "key", "key") == [-1]
@@ -71,7 +71,7 @@ def test_the_number_of_cuts_is_bounded(skewed, short_segments, monkeypatch):
     groups = order_groups(skewed, ["key"], ["id"])
     counted = with_running(skewed, groups, before=running_sum(F.lit(1))).where("key = -1")
 
-    assert 0 < groups.cut_count <= 20
+    assert 0 < len(groups.cuts) <= 20
     assert counted.where(F.col("before") != F.col("id") / 3).isEmpty()
 
 

@@ -7,7 +7,7 @@ import pytest
 from formline.cli import commands
 from formline.features.categories import DICTIONARY_BYTES_SETTING
 from formline.operators.segments import SEGMENT_ROWS_SETTING
-from formline.queries import features
+from formline.queries import entries, features
 from formline.session import session_setting
 from formline.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
@@ -26,7 +26,7 @@ def odd_dir(spark, tiny_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [name for name in STATED if name != "yearly_csv_round_trip"])
 def test_query_equals_its_sql_with_long_groups_split(spark, odd_dir, name):
     with session_setting(spark, SEGMENT_ROWS_SETTING, "16"):
         assert_same_rows(commands()[name](spark, odd_dir), run_sql(name, odd_dir))
@@ -35,3 +35,13 @@ def test_query_equals_its_sql_with_long_groups_split(spark, odd_dir, name):
 def test_dictionaries_too_large_to_broadcast_give_the_same_codes(spark, odd_dir):
     with session_setting(spark, DICTIONARY_BYTES_SETTING, "8000"):
         assert_same_rows(features.numeric_model_input(spark, odd_dir), run_sql("numeric_model_input", odd_dir))
+
+
+def test_csv_round_trip_changes_only_characters_that_shift_jis_lacks(spark, odd_dir):
+    def carried(cell):
+        return cell.encode("shift_jis", "replace").decode("shift_jis") if isinstance(cell, str) else cell
+
+    lines = [{name: carried(cell) for name, cell in line.items()} for line in stored(odd_dir, "race_entries").to_pylist()]
+    expected = run_sql("yearly_csv_round_trip", race_entries=table(spark, "race_entries", lines).toArrow())
+
+    assert_same_rows(entries.yearly_csv_round_trip(spark, odd_dir), expected)
