@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="formline", description="Horse-race features, models and evaluation on Spark.")
+    parser = argparse.ArgumentParser(prog="formline", description="Horse-race features, models and evaluation.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, query in commands().items():
         purpose = inspect.getdoc(query).splitlines()[0].replace("``", "")

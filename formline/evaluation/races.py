@@ -73,7 +73,7 @@ def race_quality(scored: DataFrame, by: Sequence[str], row_id: str) -> DataFrame
 
 
 def standard_metrics(scored: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
-    """``row_count``, ``positives``, ``races`` and the nine ``STANDARD_METRICS``; race metrics are null without races."""
+    """``row_count``, ``positives``, ``races`` and the ``STANDARD_METRICS``. Those of races are null without any."""
     return best_cut(scored, by).join(race_quality(scored, by, row_id), list(by), "left").fillna(0, "races")
 
 

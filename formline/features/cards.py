@@ -29,7 +29,7 @@ RESULT_COLUMNS = ("entry_id", "race_id", "horse", "race_date", "finish", "final_
 
 
 def with_card_reason(cards: DataFrame) -> DataFrame:
-    """The cards with ``reason``: ``no_race``, ``no_date`` or ``jump`` for those that cannot be scored, else ``kept``."""
+    """Add ``reason``: ``no_race``, ``no_date`` or ``jump`` for a card that cannot be scored, else ``kept``."""
     require_columns(cards, CARD_COLUMNS, "race cards")
     reason = (
         F.when(F.col("race_id").isNull(), "no_race")

@@ -67,7 +67,7 @@ class FeatureEncoder:
         files.write_text(self.rates.table.sparkSession, f"{path}/encoder.json", json.dumps(settings))
 
     def encode(self, rows: DataFrame, *, for_training: bool = False) -> DataFrame:
-        """Add ``encoded``, one number per feature. Pass ``for_training`` for the rows that the encoder was fitted on."""
+        """Add ``encoded``, one number per feature. Pass ``for_training`` for the rows it was fitted on."""
         rate_index = _fold() if for_training else F.lit(_FOLDS)
 
         def number(name: str) -> Column:

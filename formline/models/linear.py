@@ -38,7 +38,8 @@ class LogisticModel:
         learner = GeneralizedLinearRegression(family="binomial", tol=1e-8, maxIter=50, weightCol="weight")
         vector = array_to_vector(F.array(*used).cast("array<double>")).alias("features")
         fitted = learner.fit(train.select(vector, "label", (F.col(weight) if weight else F.lit(1.0)).alias("weight")))
-        return cls(fitted.intercept, coefficients | dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True)))
+        coefficients.update(zip(used, fitted.coefficients.toArray().tolist(), strict=True))
+        return cls(fitted.intercept, coefficients)
 
     def score(self) -> Column:
         """The probability of label 1."""
@@ -58,8 +59,9 @@ def odds_baseline(entries: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) ->
 
     def judged(target: str) -> DataFrame:
         # Prices repeat, so the fit runs on one row per price.
-        prices = split(priced, "train").groupBy("log_odds").agg(F.avg(target).alias("label"), F.count("*").alias("rows"))
-        model = LogisticModel.fit(materialize(prices), ["log_odds"], weight="rows")
+        by_price = split(priced, "train").groupBy("log_odds")
+        prices = materialize(by_price.agg(F.avg(target).alias("label"), F.count("*").alias("rows")))
+        model = LogisticModel.fit(prices, ["log_odds"], weight="rows")
         sizes = [F.count_if(F.col("split_name") == name).alias(f"{name}_rows") for name in ("train", "test")]
         test_label = F.when(F.col("split_name") == "test", F.col(target))
         return priced.agg(*sizes, *confusion_counts(model.score() > DEFAULT_CUT, test_label)).select(

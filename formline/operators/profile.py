@@ -61,7 +61,8 @@ def approx_percentiles(rows: DataFrame, columns: Sequence[str], rank_error: floa
         return [F.count(value).alias("filled_count"), percentiles.alias("percentiles")]
 
     return (
-        rows.agg(_per_feature(columns, statistics).alias("features"))
+        _in_few_tasks(rows)
+        .agg(_per_feature(columns, statistics).alias("features"))
         .select(F.inline("features"))
         .select("feature", "filled_count", F.posexplode("percentiles"))
         .select("feature", (F.col("pos") + 1).alias("percent_no"), "filled_count", F.col("col").alias("quantile_value"))
@@ -103,13 +104,19 @@ def approx_frequent_values(rows: DataFrame, columns: Sequence[str], share: float
         for name in columns
     ]
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
+        _in_few_tasks(rows)
+        .agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
         .select("total_rows", F.inline("sketches"))
         .select("column_name", F.inline("items").alias("cell_value", "estimated_rows"), "total_rows")
         .where(F.col("cell_value").isNotNull() & (F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")))
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all the others, so their number follows the cluster's size, not the table's."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _per_feature(columns: Sequence[str], statistics: Callable[[Column], list[Column]]) -> Column:
     """An array with one struct of aggregates for each numeric column."""
     return F.array(

@@ -12,7 +12,7 @@ from formline.operators.ranking import latest
 from formline.plans.reporting import RunReport
 from formline.sources import entry_files, yearly_csv
 from formline.sources.keyed_table import KeyedTable
-from formline.sources.versions import new_version
+from formline.sources.versions import complete_versions, new_version
 from formline.workspace import write_and_read
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,23 @@ def import_years(spark: SparkSession, csv_folder: str, years: Sequence[int], out
         return write_and_read(entries, f"{path}/entries", "file_year")
 
 
+def merge_new_deliveries(entries: DataFrame, years: Sequence[int], output: str) -> list[int]:
+    """Merge the file years of clean entries one by one, and return those that had to be merged.
+
+    A checksum of each finished delivery is kept, so a restart goes on with the first unfinished or changed one.
+    """
+    spark, ledger = entries.sparkSession, f"{output}/deliveries"
+    checksum = F.concat_ws("/", F.count("*"), F.bit_xor(F.xxhash64(*entries.columns)))
+    checksums = dict(entries.where(F.col("file_year").isin(*years)).groupBy("file_year").agg(checksum).collect())
+    finished = next((version.notes for version in complete_versions(spark, ledger)), {})
+    due = [year for year in years if finished.get(str(year)) != checksums.get(year, "empty")]
+    for year in due:
+        finished[str(year)] = checksums.get(year, "empty")
+        with new_version(spark, ledger, **finished):
+            merge_delivery(entries, year, output)
+    return due
+
+
 def merge_delivery(delivery: DataFrame, file_year: int, output: str) -> None:
     """Merge all clean entries of one file year into the table of ``runners``.
 

@@ -20,7 +20,7 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class MatrixStore:
-    """The clean ``entries`` received so far and their ``matrix``, whose rows note the delivery that last changed them."""
+    """The clean ``entries`` so far and their ``matrix``, whose rows note the delivery that last changed them."""
 
     spark: SparkSession
     folder: str

@@ -65,11 +65,12 @@ def score_cards(model: BoostedModel, cards: DataFrame, entries: DataFrame, outpu
     """
     spark = cards.sparkSession
     unusable = with_card_reason(cards).where(F.col("reason") != KEPT)
-    KeyedTable(spark, f"{output}/set_aside", ["card_id"]).update(unusable)
+    KeyedTable(spark, f"{output}/set_aside", ["card_id"]).update(unusable, replacing=cards)
 
     scored = materialize(model.score(card_features(cards, entries)).select(*CARD_IDS, "score"))
     order = [-F.col("score"), F.col("horse_no").isNull(), "horse_no", "card_id"]
     ranked = with_row_number(scored, ["race_id"], order, "pick_rank")
+    ranked = ranked.withColumn("pick_rank", F.col("pick_rank").cast("int"))
     picks = KeyedTable(spark, f"{output}/picks", ["race_id"])
-    picks.update(ranked.withColumn("pick_rank", F.col("pick_rank").cast("int")), cards.dropna(subset="race_id"))
+    picks.update(ranked, replacing=cards.dropna(subset="race_id"))
     return picks.read()

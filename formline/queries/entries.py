@@ -9,7 +9,6 @@ from formline.operators import profile
 from formline.plans import feature_tables, loading
 from formline.queries import inputs
 from formline.sources import entry_files
-from formline.workspace import materialize
 
 
 def load_entry_files(
@@ -64,9 +63,7 @@ def entries_upsert(
 ) -> DataFrame:
     """Merge the clean entries, one file year at a time, into a table with one current row per runner."""
     output = inputs.output_folder(spark, output)
-    entries = materialize(inputs.entries(spark, data_dir, config))
-    for year in config.years:
-        loading.merge_delivery(entries, year, output)
+    loading.merge_new_deliveries(inputs.entries(spark, data_dir, config), config.years, output)
     return loading.current_runners(spark, output)
 
 

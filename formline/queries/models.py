@@ -149,7 +149,8 @@ def feature_importance(
     """Each feature's share of the gain of the boosted model's splits."""
     matrix = _matrix(spark, data_dir, config)
     train_rows = F.lit(split(matrix, "train").count()).cast("bigint").alias("train_rows")
-    return training.fit_model(matrix, settings).importances().select("feature", train_rows, "importance", "feature_rank")
+    importances = training.fit_model(matrix, settings).importances()
+    return importances.select("feature", train_rows, "importance", "feature_rank")
 
 
 def shuffled_feature_importance(

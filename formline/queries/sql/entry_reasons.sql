@@ -5,7 +5,8 @@ WITH spelled AS (
     SELECT
         entry_id, file_year, race_id, horse_no,
         CASE WHEN horse NOT IN nulls THEN horse END AS horse,
-        try_strptime(regexp_extract(race_date, '[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日'), '%Y年%m月%d日')::DATE AS race_date,
+        try_strptime(regexp_extract(race_date, '[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日'), '%Y年%m月%d日')::DATE
+            AS race_date,
         CASE WHEN regexp_full_match(finish, '[0-9０-９]{1,9}')
             THEN translate(finish, '０１２３４５６７８９', '0123456789')::INT END AS finish,
         CASE WHEN regexp_full_match(odds, ' *[0-9]+(\.[0-9]+)? *') THEN trim(odds)::DOUBLE END AS odds,

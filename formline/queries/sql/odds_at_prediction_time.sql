@@ -6,6 +6,7 @@ WITH matched AS (
     QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY collected_at DESC, snapshot_id DESC) = 1
 )
 SELECT
-    prediction_id, snapshot_id, win_odds, ln(CASE WHEN isfinite(win_odds) AND win_odds > 0 THEN win_odds END) AS log_odds
+    prediction_id, snapshot_id, win_odds,
+    ln(CASE WHEN isfinite(win_odds) AND win_odds > 0 THEN win_odds END) AS log_odds
 FROM matched
 LEFT JOIN snapshot_prices USING (snapshot_id, horse_no)

@@ -5,7 +5,6 @@ file and cuts it into blocks of records. The blocks are shuffled, which lets man
 their cells are split, matched and typed in the JVM.
 """
 
-import csv
 import re
 from collections.abc import Iterator, Sequence
 
@@ -162,7 +161,8 @@ def _blocks(content: bytes) -> list[dict]:
     first = any_record.match(body)
     if first is None:
         raise _UnreadableError("unclosed_quote")
-    header = next(csv.reader([first[0]]))
+    header_cells = re.findall(f"({CELL}),", first[0].rstrip("\r\n") + ",")
+    header = [re.sub(r'\A"([^"]*)"', r"\1", cell) for cell in header_cells]
     positions = header_positions(header)
     if positions["surface"] is None:
         raise _UnreadableError("no_surface_header")

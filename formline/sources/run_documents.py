@@ -84,7 +84,8 @@ def as_documents(runs: DataFrame, run_time: datetime) -> DataFrame:
 
 def _numeric_items(section: Column) -> Column:
     def item(entry: Column) -> Column:
-        return F.struct(_unmarked(entry["key"]).alias("item_name"), entry["value"].try_cast("double").alias("item_value"))
+        name, number = _unmarked(entry["key"]), entry["value"].try_cast("double")
+        return F.struct(name.alias("item_name"), number.alias("item_value"))
 
     entries = let(F.from_json(F.when(section.startswith("{"), section), "map<string, string>"), last_entries)
     return F.coalesce(F.filter(F.transform(entries, item), lambda found: found["item_value"].isNotNull()), F.array())

@@ -1,6 +1,8 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +47,14 @@ class StreamingJob(ABC):
 
     def _table(self, name: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys)
+
+
+@contextmanager
+def cached(batch: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Keep a batch while several tables are written from it. Lost blocks are recomputed from the stream's state."""
+    # Spark 4.1 fails to cache a batch that still carries the sort order of its aggregation; the shuffle drops it.
+    rows = batch.repartition(key).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from formline.sources import odds, race_pages
-from formline.streaming.base import StreamingJob
-from formline.workspace import materialize
+from formline.streaming.base import StreamingJob, cached
 
 
 class RaceResultsJob(StreamingJob):
@@ -24,10 +23,10 @@ class RaceResultsJob(StreamingJob):
         return {"results": newest.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        pages = materialize(changed)
-        rows = race_pages.result_rows(pages).select("race_id", "row_no", "fetch_id", *race_pages.RUNNER_COLUMNS)
-        self._table("results", "race_id").update(rows, replacing=pages)
-        self._table("failed_pages", "race_id").update(race_pages.failed_pages(pages), replacing=pages)
+        with cached(changed, "race_id") as pages:
+            rows = race_pages.result_rows(pages).select("race_id", "row_no", "fetch_id", *race_pages.RUNNER_COLUMNS)
+            self._table("results", "race_id").update(rows, replacing=pages)
+            self._table("failed_pages", "race_id").update(race_pages.failed_pages(pages), replacing=pages)
 
 
 class OddsBoardJob(StreamingJob):
@@ -41,5 +40,5 @@ class OddsBoardJob(StreamingJob):
         return {"board": newest.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        snapshots = materialize(changed)
-        self._table("board", "race_id").update(odds.odds_rows(snapshots), replacing=snapshots)
+        with cached(changed, "race_id") as snapshots:
+            self._table("board", "race_id").update(odds.odds_rows(snapshots), replacing=snapshots)

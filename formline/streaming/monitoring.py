@@ -1,7 +1,6 @@
 """The stream of logged predictions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from formline.evaluation.predictions import daily_metrics

@@ -125,5 +125,7 @@ def read_output(spark, output, name):
 
 def scored_rows(spark, **groups):
     """Rows of ``group``, ``score`` and ``label`` from a list of scores and a list of labels per group."""
-    rows = [(name, float(score), int(label)) for name, lists in groups.items() for score, label in zip(*lists, strict=True)]
+    rows = [
+        (name, float(score), int(label)) for name, lists in groups.items() for score, label in zip(*lists, strict=True)
+    ]
     return small_table(spark, rows, "group string, score double, label int")

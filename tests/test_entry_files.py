@@ -63,8 +63,9 @@ def as_files(contents):
 
 def test_sample_files_equal_the_python_reader(spark, small_dir):
     files = [file for file in stored(small_dir, "entry_files").to_pylist() if file["file_year"] in YEARS]
+    expected = [row for file in files for row in read_with_python(file)]
 
-    assert_same_rows(entries.load_entry_files(spark, small_dir), [row for file in files for row in read_with_python(file)])
+    assert_same_rows(entries.load_entry_files(spark, small_dir), expected)
 
 
 def test_random_files_cut_into_small_blocks_equal_the_python_reader(spark, monkeypatch):
@@ -80,9 +81,10 @@ def test_random_files_cut_into_small_blocks_equal_the_python_reader(spark, monke
     ]
     files = as_files(contents)
     expected = [row for file in files for row in read_with_python(file)]
+    parsed = entry_files.parse_files(table(spark, "entry_files", files), YEARS)
 
     assert len(expected) > 1000
-    assert_same_rows(entry_files.flat_entries(entry_files.parse_files(table(spark, "entry_files", files), YEARS)), expected)
+    assert_same_rows(entry_files.flat_entries(parsed), expected)
 
 
 def test_broken_and_missing_files_are_reported(spark, output, caplog):
@@ -90,7 +92,7 @@ def test_broken_and_missing_files_are_reported(spark, output, caplog):
         "馬,芝・ダート\nあ,芝\nい,障\nう": ("loaded", None),
         "\r\n\n": ("empty", None),
         "芝・ダート\n": ("empty", None),
-        "馬\n": ("unreadable", "no_surface_header"),
+        "馬" * 200_000: ("unreadable", "no_surface_header"),
         '芝・ダート\n"芝': ("unreadable", "unclosed_quote"),
         "芝・ダート\n芝\n芝,": ("unreadable", "overlong_record"),
         b"\xff": ("unreadable", "invalid_bytes"),

@@ -67,8 +67,9 @@ def test_history_is_one_shuffle_of_the_needed_columns_without_python(spark, tiny
 
 def test_features_of_absent_optional_columns_are_left_out(spark):
     entries = clean_entries(raw_entries(spark, [{}]).drop("final_3f", "race_class", "sex", "age"))
+    left_out = set(FEATURE_SET_FEATURES) - set(feature_sets(entries).columns)
 
-    assert set(FEATURE_SET_FEATURES) - set(feature_sets(entries).columns) == {"best_final_3f", "race_class", "last_class"}
+    assert left_out == {"best_final_3f", "race_class", "last_class"}
     with pytest.raises(InputError, match="best_final_3f, race_class, sex, age_category, last_class"):
         model_matrix(entries)
 
@@ -117,6 +118,16 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, output):
     assert column(KeyedTable(spark, f"{output}/unnumbered", ["file_year"]).read(), "entry_id") == [5]
 
 
+def test_a_restart_merges_only_unfinished_and_changed_deliveries(spark, output):
+    lines = [{"file_year": 2019}, {"file_year": 2020}, {"file_year": 2021, "horse_no": 2}]
+    loading.merge_new_deliveries(clean_entries(raw_entries(spark, lines)), [2019, 2020], output)
+    lines[1]["jockey"] = "corrected"
+    merged = loading.merge_new_deliveries(clean_entries(raw_entries(spark, lines)), range(2019, 2022), output)
+
+    assert merged == [2020, 2021]
+    assert column(loading.current_runners(spark, output), "jockey") == ["corrected", "J"]
+
+
 def test_refresh_equals_a_rebuild_even_after_a_stop(spark, tiny_dir, output):
     raw = read_table(spark, tiny_dir, "race_entries")
     delivery = raw.where("file_year = 2022")
@@ -134,6 +145,7 @@ def test_refresh_equals_a_rebuild_even_after_a_stop(spark, tiny_dir, output):
     entries = stored(tiny_dir, "race_entries")
     before, after = features_by_id(entries.filter(pc.field("file_year") < 2022)), features_by_id(entries)
     kinds = dict.fromkeys(after, "inserted")
-    kinds |= {key: "unchanged" if row == pytest.approx(after[key], abs=1e-9) else "updated" for key, row in before.items()}
+    for key, row in before.items():
+        kinds[key] = "unchanged" if row == pytest.approx(after[key], abs=1e-9) else "updated"
     assert set(kinds.values()) == {"inserted", "updated", "unchanged"}
     assert_same_rows(store.changes("second"), [row | {"change_kind": kinds[key]} for key, row in after.items()])

@@ -119,7 +119,8 @@ def test_cards_are_ranked_and_a_race_scored_again_is_replaced(spark, small_dir,
     assert list(ordered["pick_rank"]) == list(ordered.groupby("race_id").cumcount() + 1)
 
     kept = picks[picks["pick_rank"] == 5].iloc[0]
-    after = training.score_cards(model, cards.where(F.col("card_id") == int(kept["card_id"])), entries, output).toPandas()
+    one_card = cards.where(F.col("card_id") == int(kept["card_id"]))
+    after = training.score_cards(model, one_card, entries, output).toPandas()
     assert list(after[after["race_id"] == kept["race_id"]]["pick_rank"]) == [1]
     assert len(after) == (picks["race_id"] != kept["race_id"]).sum() + 1
     with pytest.raises(InputError, match="jockey"):
@@ -143,7 +144,7 @@ def test_shuffling_hurts_only_features_that_the_model_uses(matrix, model, scores
     shares = model.importance_shares()
 
     assert sum(shares.values()) == pytest.approx(100)
-    assert {name for name, row in found.items() if row.loss_increase == 0} == {name for name in shares if not shares[name]}
+    assert all((found[name].loss_increase == 0) == (share == 0) for name, share in shares.items())
     assert found[max(shares, key=shares.get)].loss_increase > 0
     assert [row.base_loss for row in found.values()] == pytest.approx([quality(scores).log_loss] * len(MODEL_FEATURES))
 
@@ -166,7 +167,10 @@ def test_sampled_contributions_approach_the_exact_shapley_values(spark, matrix):
     schema = "entry_id bigint, " + ", ".join(f"{name} double" for name in features)
     start, goal = (12.0, 18.0, 39.0), (1.0, 8.0, 33.0)
     coalitions = [frozenset(chosen) for size in range(4) for chosen in combinations(range(3), size)]
-    mixed = [(number, *[(goal if at in chosen else start)[at] for at in range(3)]) for number, chosen in enumerate(coalitions)]
+    mixed = [
+        (number, *[(goal if at in chosen else start)[at] for at in range(3)])
+        for number, chosen in enumerate(coalitions)
+    ]
     margins = column(small.with_margin(small.encode(small_table(spark, mixed, schema))), "margin")
     worth = dict(zip(coalitions, margins, strict=True))
     exact = {
@@ -227,7 +231,8 @@ def test_odds_are_worth_more_than_the_other_features(spark, matrix, output):
     compared = assessment.compare_feature_sets(matrix, output, datetime(2024, 5, 1, tzinfo=UTC), QUICK, sets)
     runs = run_documents.parse_runs(spark.read.json(f"{current_version(spark, output)}/runs"))
 
-    assert compared.orderBy("roc_auc").select("feature_set", "feature_count").collect() == [("no_time", 13), ("with_odds", 18)]
+    assert column(compared, "feature_set", "roc_auc") == ["no_time", "with_odds"]
+    assert column(compared, "feature_count", "roc_auc") == [13, 18]
     assert sorted(runs.select("experiment", F.size("metrics"), F.size("feature_importance"), "problem").collect()) == [
         ("no_time", 10, 13, None),
         ("with_odds", 10, 18, None),

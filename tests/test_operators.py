@@ -30,7 +30,8 @@ def events(spark):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    return spark.range(0, 120_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9973))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 9973)
+    return spark.range(0, 120_000, 1, 8).withColumn("key", key)
 
 
 @pytest.mark.parametrize("segment_rows", ["8", "40", "1000000"])

@@ -41,7 +41,8 @@ def test_csv_round_trip_changes_only_characters_that_shift_jis_lacks(spark, odd_
     def carried(cell):
         return cell.encode("shift_jis", "replace").decode("shift_jis") if isinstance(cell, str) else cell
 
-    lines = [{name: carried(cell) for name, cell in line.items()} for line in stored(odd_dir, "race_entries").to_pylist()]
+    given = stored(odd_dir, "race_entries").to_pylist()
+    lines = [{name: carried(cell) for name, cell in line.items()} for line in given]
     expected = run_sql("yearly_csv_round_trip", race_entries=table(spark, "race_entries", lines).toArrow())
 
     assert_same_rows(entries.yearly_csv_round_trip(spark, odd_dir), expected)

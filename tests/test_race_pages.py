@@ -83,9 +83,10 @@ def page(*rows, head="<p>2020年1月5日</p>", opening='<table class="race_table
 
 def fetches(pages):
     plain = {"circuit": 0, "crawl_year": 2020, "url": "", "fetched_at": datetime(2020, 2, 1, tzinfo=UTC)}
+    changes = [page if isinstance(page, dict) else {"html": page} for page in pages]
     return [
-        plain | {"fetch_id": -index, "race_id": index, "http_status": 200} | (page if isinstance(page, dict) else {"html": page})
-        for index, page in enumerate(pages, start=1)
+        plain | {"fetch_id": -index, "race_id": index, "http_status": 200} | change
+        for index, change in enumerate(changes, start=1)
     ]
 
 
@@ -197,11 +198,9 @@ def test_a_crawl_has_8640_candidates(spark):
 
 
 def test_reconciliation_compares_the_last_rows_of_shared_races(spark):
-    pages = small_table(
-        spark,
-        [(1, 1, 1, 9, 9.0), (1, 1, 2, 1, 2.5), (1, 2, 3, 1, 2.5), (1, 3, 4, 99, 2.5), (2, 1, 1, 1, 2.5), (4, 1, 1, 1, 2.5)],
-        "race_id bigint, horse_no int, row_no int, finish int, odds double",
-    )
+    first_race = [(1, 1, 1, 9, 9.0), (1, 1, 2, 1, 2.5), (1, 2, 3, 1, 2.5), (1, 3, 4, 99, 2.5)]
+    schema = "race_id bigint, horse_no int, row_no int, finish int, odds double"
+    pages = small_table(spark, [*first_race, (2, 1, 1, 1, 2.5), (4, 1, 1, 1, 2.5)], schema)
     lines = [{}, {"horse_no": 2}, {"horse_no": 2, "odds": None}, {"horse_no": 4}, {"race_id": 3}]
     entries = clean_entries(raw_entries(spark, [*lines, {"race_id": 4, "horse_no": None}]))
 
