@@ -25,33 +25,29 @@ def visible(html: Column) -> Column:
     return F.regexp_replace(html, _HIDDEN, "")
 
 
-def after_start_tag(html: Column, tag: str, class_name: str) -> Column:
-    """Everything after the first start tag that has ``class_name`` among its classes; null when there is none."""
-    token = re.escape(class_name)
-    quoted = [rf"{quote}(?:[^{quote}]*\s)?{token}(?:\s[^{quote}]*)?{quote}" for quote in "\"'"]
-    start_tag = rf"{_up_to_value(tag, 'class')}(?:{'|'.join(quoted)}|{token}(?=[\s>])){_REST_OF_TAG}"
-    return F.get(F.split(html, start_tag, 2), 1)
+def first_with_class(html: Column, tag: str, class_name: str) -> Column:
+    """The first ``tag`` element that has ``class_name`` among its classes, to its first end tag; else empty."""
+    return F.regexp_extract(html, _start_tag_with_class(tag, class_name) + _up_to(f"/(?i:{tag})"), 0)
 
 
-def before_end_tag(html: Column, tag: str) -> Column:
-    """Everything before the first end tag of that name."""
-    return F.split(html, rf"</(?i:{tag})\s*>", 2)[0]
+def first_inside(html: Column, tag: str, parent: str, parent_class: str) -> Column:
+    """The inner markup of the first ``tag`` element within the first ``parent`` of that class; null without one."""
 
+    def child(stretch: Column) -> Column:
+        lead = F.regexp_extract(stretch, rf"\A{_start_tag(parent)}({_up_to(f'(?i:{tag})')})", 1)
+        open_parents = F.aggregate(
+            F.regexp_extract_all(lead, F.lit(rf"<(/?)(?i:{parent})[\s>]"), 1),
+            F.lit(1),
+            lambda depth, slash: F.when(depth == 0, 0).when(slash == "/", depth - 1).otherwise(depth + 1),
+        )
+        return F.when(open_parents > 0, F.get(contents(stretch, tag), 0))
 
-def contents(html: Column, tag: str) -> Column:
-    """The inner markup of all elements of a kind that does not nest, such as rows, cells or paragraphs."""
-    inner = rf"(?:[^<]++|<(?!/?(?i:{tag})[\s/>]))*+"
-    return F.regexp_extract_all(html, F.lit(f"{_start_tag(tag)}({inner})"), 1)
+    return let(F.regexp_extract(html, _start_tag_with_class(parent, parent_class) + _up_to(f"/(?i:{tag})"), 0), child)
 
 
-def first_child(after_parent: Column, parent: str, tag: str) -> Column:
-    """The inner markup of the first ``tag`` element that starts before an open ``parent`` element ends."""
-    lead = F.split(after_parent, _start_tag(tag), 2)[0]
-    slashes = F.regexp_extract_all(lead, F.lit(rf"<(/?)(?i:{parent})[\s>]"), 1)
-    open_parents = F.aggregate(
-        slashes, F.lit(1), lambda depth, slash: F.when(depth == 0, 0).when(slash == "/", depth - 1).otherwise(depth + 1)
-    )
-    return F.when(open_parents > 0, F.get(contents(before_end_tag(after_parent, tag), tag), 0))
+def contents(html: Column, tag: str) -> Column:
+    """The inner markup of all elements of a kind that does not nest, such as rows, cells or paragraphs."""
+    return F.regexp_extract_all(html, F.lit(f"{_start_tag(tag)}({_up_to(f'/?(?i:{tag})')})"), 1)
 
 
 def first_attribute(html: Column, tag: str, attribute: str) -> Column:
@@ -71,6 +67,17 @@ def _start_tag(tag: str) -> str:
     return rf"<(?i:{tag})(?=[\s/>]){_REST_OF_TAG}"
 
 
+def _start_tag_with_class(tag: str, class_name: str) -> str:
+    token = re.escape(class_name)
+    quoted = [rf"{quote}(?:[^{quote}]*\s)?{token}(?:\s[^{quote}]*)?{quote}" for quote in "\"'"]
+    return rf"{_up_to_value(tag, 'class')}(?:{'|'.join(quoted)}|{token}(?=[\s>])){_REST_OF_TAG}"
+
+
+def _up_to(tag_name: str) -> str:
+    """All markup before the next tag whose name, with any slash, matches the pattern."""
+    return rf"(?:[^<]++|<(?!{tag_name}[\s/>]))*+"
+
+
 def _up_to_value(tag: str, attribute: str) -> str:
     """A start tag from its beginning to where the value of ``attribute`` starts."""
     other_attribute = rf"[\s/]*+[^\s=/>]++(?:\s*+=\s*+{_VALUE})?+"

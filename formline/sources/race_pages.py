@@ -42,12 +42,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     anything is grouped, so the markup of a large log is never shuffled. Also works on streams.
     """
     fetched = F.col("http_status").eqNullSafe(HTTP_OK)
+    markup = F.col("markup")
     rows = with_computed(spread(pages, "fetch_id"), markup=html.visible(F.when(fetched, F.col("html"))))
-    rows = with_computed(rows, race_date=_race_date(F.col("markup")), found=_runners(F.col("markup")))
+    rows = with_computed(
+        rows,
+        race_date=text.whole_date(html.text(html.first_inside(markup, "p", "div", DATE_BOX_CLASS))),
+        results=html.first_with_class(markup, "table", RESULT_TABLE_CLASS),
+    )
+    rows = with_computed(rows, found=_runners(F.col("results")))
     first_bad_row = F.get(F.filter("found", lambda runner: ~_is_complete(runner)), 0)["row_no"]
     state = (
         F.when(~fetched, "http_error")
-        .when(F.col("found").isNull(), "no_table")
+        .when(F.col("results").isNull() | (F.col("results") == ""), "no_table")
         .when(F.col("race_date").isNull(), "bad_date")
         .when(first_bad_row.isNotNull(), "bad_row")
         .otherwise("ok")
@@ -125,14 +131,8 @@ def frontier(pages: DataFrame) -> DataFrame:
     return candidates.where(~F.col("settled").eqNullSafe(True)).drop("settled").fillna(0, "attempts")
 
 
-def _race_date(markup: Column) -> Column:
-    box = html.after_start_tag(markup, "div", DATE_BOX_CLASS)
-    return text.whole_date(html.text(let(box, lambda inside: html.first_child(inside, "div", "p"))))
-
-
-def _runners(markup: Column) -> Column:
-    """The runners of the result table, whose first row is its header; null when the page has no such table."""
-    table = html.before_end_tag(html.after_start_tag(markup, "table", RESULT_TABLE_CLASS), "table")
+def _runners(table: Column) -> Column:
+    """The runners of a result table, whose first row is its header."""
     cells_by_row = F.transform(html.contents(table, "tr"), lambda row: html.contents(row, "td"))
     return F.array_compact(F.transform(cells_by_row, _runner))
 
