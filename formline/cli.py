@@ -15,13 +15,14 @@ from formline.models.boosting import BoostingSettings
 from formline.operators.checks import InputError
 from formline.plans.assessment import read_best_settings
 from formline.queries import collection, entries, experiments, features, forecasters, models, streams
-from formline.session import build_session
+from formline.session import build_session, size_shuffles
+from formline.sources import files
 from formline.sources.versions import publish
 
 Query = Callable[..., DataFrame]
 
 _PLAIN_OPTIONS = {
-    "from_csv": {"action": "store_true", "help": "read files YEAR.csv below the data folder instead of a table"},
+    "from_files": {"action": "store_true", "help": "read the plain files below the data folder instead of a table"},
     "features": {"nargs": "+", "metavar": "NAME", "help": "the feature columns to keep"},
     "trials": {"type": int, "help": "how many settings to try"},
     "model_dir": {"metavar": "DIR", "help": "the output folder of a job that saved a model"},
@@ -46,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("formline").setLevel(logging.INFO)
     spark = build_session()
     try:
+        if not files.exists(spark, options.data):
+            raise InputError(f"there is no data folder {options.data}")
+        size_shuffles(spark, files.total_bytes(spark, options.data))
         parameters = _parameters(spark, options)
         result = options.query(spark, options.data, **parameters)
     except InputError as error:

@@ -5,6 +5,7 @@ neither a model with one score nor one with billions of them ends up in a single
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from formline.functions.metrics import ROW_METRICS, f1_score, ratio, row_metrics
 from formline.operators.joins import rows_with_keys
 from formline.operators.ranking import latest
 from formline.operators.running import Span, running_sum, with_running
-from formline.operators.segments import order_groups
+from formline.operators.segments import OrderedGroups, order_groups
 from formline.workspace import materialize
 
 _HISTOGRAM_BINS = 4096
 
 
+@cache
 def label_counts() -> list[Column]:
     """The aggregates ``positives`` and ``negatives``."""
     return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]
@@ -31,7 +33,8 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each distinct score: its counts, and the calls and row metrics when scores at or above it predict 1."""
-    return _accumulated(score_counts(scored, by), by, sampled=scored)
+    single_rows = scored.withColumns({"positives": F.col("label"), "negatives": 1 - F.col("label")})
+    return _accumulated(score_counts(scored, by), _from_the_top(scored, by), single_rows)
 
 
 def curve_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -42,33 +45,20 @@ def curve_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def best_cut(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The score that gives the highest F1 as a cut, the lowest such, with ``row_count`` and the row metrics there."""
-    return _best_point(curve(scored, by), by)
+    """The score that gives the highest F1 as a cut, the lowest such, with ``row_count`` and the row metrics there.
 
-
-def near_best_cut(scored: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
-    """Like ``best_cut`` without sorting all scores: the cut's true F1 is within ``tolerance`` of the best.
-
-    Cuts are tried between the bins of a histogram. No cut inside a bin can do better than taking all its positives
-    and none of its negatives, so only the bins where that would beat the leader by the tolerance are opened.
+    When some group has very many distinct scores, only those that a histogram cannot rule out are sorted.
     """
-    rows = scored.withColumn("bin_no", F.floor(F.col("score") * _HISTOGRAM_BINS))
-    histogram = rows.groupBy(*by, "bin_no").agg(
-        F.min("score").alias("score"), F.max("score").alias("highest_score"), *label_counts()
-    )
-    group = Window.partitionBy(*by)
-    from_top = group.orderBy(F.desc("bin_no"))
-    tp, fp = F.sum("positives").over(from_top), F.sum("negatives").over(from_top)
-    fn = F.sum("positives").over(group) - tp
-    bounded = histogram.withColumns({"f1": f1_score(tp, fp, fn), "limit": f1_score(tp, fp - F.col("negatives"), fn)})
-    is_open = (F.col("score") < F.col("highest_score")) & (F.col("limit") >= F.max("f1").over(group) + tolerance)
-    bins = materialize(bounded.withColumn("is_open", is_open))
+    groups = _from_the_top(scored, by)
+    if groups.cuts:
+        return near_best_cut(scored, by, tolerance=0.0)
+    return _best_point(_accumulated(score_counts(scored, by), groups), by)
 
-    counts = bins.where(~F.col("is_open")).select(*by, "score", "positives", "negatives")
-    open_bins = bins.where("is_open").select(*by, "bin_no")
-    if not open_bins.isEmpty():
-        counts = materialize(counts.unionByName(score_counts(rows_with_keys(rows, open_bins), by)))
-    return _best_point(_accumulated(counts, by, sampled=counts), by)
+
+def near_best_cut(scored: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
+    """Like ``best_cut``, mostly from a histogram alone: the cut's true F1 is within ``tolerance`` of the best."""
+    counts = _contending_counts(scored, by, tolerance)
+    return _best_point(_accumulated(counts, _from_the_top(counts, by)), by)
 
 
 def cut_free_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,18 +79,47 @@ def cut_free_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _accumulated(counts: DataFrame, by: Sequence[str], sampled: DataFrame) -> DataFrame:
-    """Sum counts from the top. The segments are planned on ``sampled``, which spares aggregating twice."""
+def _contending_counts(scored: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
+    """``score_counts`` in which each histogram bin that cannot hold the best cut is one row, at its lowest score.
+
+    No cut inside a bin can do better than taking all its positives and none of its negatives, so only the bins where
+    that would reach the best cut between bins are opened. A bin with one score or one label has nothing to gain.
+    """
+    rows = scored.withColumn("bin_no", F.floor(F.col("score") * _HISTOGRAM_BINS))
+    histogram = rows.groupBy(*by, "bin_no").agg(
+        F.min("score").alias("score"), F.max("score").alias("highest_score"), *label_counts()
+    )
+    group = Window.partitionBy(*by)
+    from_top = group.orderBy(F.desc("bin_no"))
+    tp, fp = F.sum("positives").over(from_top), F.sum("negatives").over(from_top)
+    fn = F.sum("positives").over(group) - tp
+    bounded = histogram.withColumns({"f1": f1_score(tp, fp, fn), "limit": f1_score(tp, fp - F.col("negatives"), fn)})
+    is_mixed = (F.col("score") < F.col("highest_score")) & (F.least("positives", "negatives") > 0)
+    may_lead = F.col("limit") >= F.max("f1").over(group) + tolerance
+    bins = materialize(bounded.withColumn("is_open", is_mixed & may_lead))
+
+    closed = bins.where(~F.col("is_open")).select(*by, "score", "positives", "negatives")
+    open_bins = bins.where("is_open").select(*by, "bin_no")
+    if open_bins.isEmpty():
+        return closed
+    return materialize(closed.unionByName(score_counts(rows_with_keys(rows, open_bins), by)))
+
+
+def _from_the_top(rows: DataFrame, by: Sequence[str]) -> OrderedGroups:
+    return order_groups(rows, by, [-F.col("score")])
+
+
+def _accumulated(counts: DataFrame, groups: OrderedGroups, details: DataFrame | None = None) -> DataFrame:
     totals = with_running(
         counts,
-        order_groups(sampled, by, [-F.col("score")]),
+        groups,
+        details,
         tp=running_sum(F.col("positives"), Span.SO_FAR),
         fp=running_sum(F.col("negatives"), Span.SO_FAR),
         all_positives=running_sum(F.col("positives"), Span.WHOLE),
         all_negatives=running_sum(F.col("negatives"), Span.WHOLE),
     )
-    missed = {"fn": F.col("all_positives") - F.col("tp"), "tn": F.col("all_negatives") - F.col("fp")}
-    return totals.withColumns(missed).withColumns(row_metrics())
+    return totals.selectExpr("*", "all_positives - tp AS fn", "all_negatives - fp AS tn").withColumns(row_metrics())
 
 
 def _best_point(points: DataFrame, by: Sequence[str]) -> DataFrame:

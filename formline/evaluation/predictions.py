@@ -1,5 +1,7 @@
 """The forecasters' prediction log as scored rows."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ def has_valid_score() -> Column:
     return F.col("score").between(0, 1)
 
 
+@cache
 def is_usable() -> Column:
     """Whether the prediction has a valid score and a settled outcome, neither void nor pending."""
     return has_valid_score() & F.col("outcome").isin(0, 1)

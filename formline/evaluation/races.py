@@ -1,7 +1,7 @@
 """Quality of a model's first picks within each race."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 from math import log2
 from operator import add
@@ -96,6 +96,7 @@ def market_quality(entries: DataFrame) -> DataFrame:
     return mean_over_races(races, ["race_year"])
 
 
+@cache
 def _judged_picks(k: int) -> Column:
     labels = [F.col("picked_labels")[index] for index in range(k)]
     discounts = [1 / log2(place + 1) for place in range(1, k + 1)]

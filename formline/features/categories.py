@@ -1,13 +1,15 @@
 """Dictionaries, label rates and numeric codes of the categorical features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, split
+from formline.functions.literals import json_literal
 from formline.operators.joins import lookup
 from formline.operators.running import running_sum, with_running
 from formline.operators.segments import order_groups
@@ -19,16 +21,25 @@ DEFAULT_DICTIONARY_BYTES = 64 << 20
 # A generous estimate of what an entry takes in a hash table, besides its text.
 _ENTRY_BYTES = 128
 
+# A feature of up to this size, about 30 short categories, is searched faster in a constant than it is joined.
+_CONSTANT_BYTES = 4096
+
 # How many consecutive entry ids travel together in ``ordered_rates``.
 _BUNDLE_SIZE = 1024
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """A stored table of (``feature``, ``category``, ``value``), and the features measured small enough to broadcast."""
+    """A stored table of (``feature``, ``category``, ``value``), looked up in the way that suits each feature's size.
+
+    Attributes:
+        constants: the features with a handful of categories, each as a map that travels in the plan.
+        broadcast_features: further features that were measured to fit the broadcast budget together.
+    """
 
     table: DataFrame
-    small_features: Sequence[str]
+    constants: Mapping[str, Column]
+    broadcast_features: Sequence[str]
 
     @classmethod
     def measured(cls, table: DataFrame) -> "Dictionary":
@@ -37,29 +48,31 @@ class Dictionary:
         size = F.sum(F.octet_length("category") + _ENTRY_BYTES).alias("size")
         sizes = sorted(table.groupBy("feature").agg(size).collect(), key=lambda row: row.size)
         totals = accumulate(row.size for row in sizes)
-        return cls(table, [row.feature for row, total in zip(sizes, totals, strict=True) if total <= budget])
+        small = [row for row, total in zip(sizes, totals, strict=True) if total <= budget]
+
+        tiny = {row.feature: {} for row in small if row.size <= _CONSTANT_BYTES}
+        for entry in table.where(F.col("feature").isin(*tiny)).collect():
+            tiny[entry.feature][entry.category] = entry.value
+        map_type = f"map<string, {dict(table.dtypes)['value']}>"
+        constants = {feature: json_literal(entries, map_type) for feature, entries in tiny.items()}
+        return cls(table, constants, [row.feature for row in small if row.feature not in tiny])
 
     def attach(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``FEATURE_value`` for each feature; null for a category that the dictionary lacks.
 
-        The small features share one broadcast. Any other is joined by a shuffle that splits its hot categories.
+        A feature beyond the budget is joined by a shuffle that splits its hot categories.
         """
-        small = self.table.where(F.col("feature").isin(*self.small_features))
-        shared = F.broadcast(small.select(F.concat_ws("=", "feature", "category").alias("_entry"), "value"))
         for name in features:
-            if name in self.small_features:
-                matches = F.concat(F.lit(f"{name}="), name) == F.col("_entry")
-                rows = rows.join(shared.withColumnRenamed("value", f"{name}_value"), matches, "left").drop("_entry")
-            else:
-                own = self.table.where(F.col("feature") == name).select("category", "value")
-                rows = lookup(rows, own.toDF(name, f"{name}_value"), [name])
-        return rows
+            if name not in self.constants:
+                own = self.table.where(F.col("feature") == name).select("category", "value").toDF(name, f"{name}_value")
+                rows = lookup(rows, F.broadcast(own) if name in self.broadcast_features else own, [name])
+        found = {name: F.try_element_at(self.constants[name], name) for name in features if name in self.constants}
+        return rows.withColumns({f"{name}_value": value for name, value in found.items()})
 
 
 def by_category(rows: DataFrame, kept: Sequence[str], features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """One row per input row and feature, with ``feature``, ``category`` and the ``kept`` columns."""
-    pairs = F.map_from_arrays(F.lit(list(features)), F.array(*features)).cast("map<string, string>")
-    return rows.select(*kept, F.explode(pairs).alias("feature", "category"))
+    return rows.select(*kept, _category_cells(*features))
 
 
 def category_index(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -74,17 +87,14 @@ def category_index(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEAT
     return coded.select("feature", "category", code, "train_rows", "test_rows")
 
 
-def missing_value_floors(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """For each numeric feature, a stand-in for nulls below all training values, which one split can set apart."""
-    if not features:
-        return {}
-    floors = [F.coalesce(F.min(name).cast("double") - 1, F.lit(-1.0)).alias(name) for name in features]
-    return train.agg(*floors).first().asDict()
+def missing_value_floors(features: Sequence[str]) -> Column:
+    """An aggregate: for each numeric feature, a stand-in for nulls below all values, which one split sets apart."""
+    return F.struct(*[F.coalesce(F.min(name).cast("double") - 1, F.lit(-1.0)).alias(name) for name in features])
 
 
 def numeric_matrix(matrix: DataFrame, index: DataFrame) -> DataFrame:
     """The matrix without text or nulls: categories as the codes of a stored ``index``, missing numbers as floors."""
-    floors = missing_value_floors(split(matrix, "train"), NUMERIC_FEATURES)
+    floors = split(matrix, "train").agg(missing_value_floors(NUMERIC_FEATURES)).first()[0].asDict()
     codes = Dictionary.measured(index.select("feature", "category", F.col("category_code").alias("value")))
     return codes.attach(matrix, CATEGORICAL_FEATURES).select(
         "entry_id",
@@ -157,3 +167,9 @@ def ordered_rates(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATU
         .agg(*[F.max(F.when(F.col("feature") == name, F.col("rate"))).alias(f"{name}_rate") for name in features])
         .drop("bundle")
     )
+
+
+@cache
+def _category_cells(*features: str) -> Column:
+    pairs = F.map_from_arrays(F.lit(list(features)), F.array(*features)).cast("map<string, string>")
+    return F.explode(pairs).alias("feature", "category")

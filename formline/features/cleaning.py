@@ -1,12 +1,15 @@
 """Raw entry lines into typed rows of flat-race finishers. Row by row, so it also works on streams."""
 
+from functools import cache, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
 from formline.functions import text
 from formline.operators.checks import require_columns
-from formline.operators.layout import with_computed
+from formline.operators.layout import computed
 
 # Cell texts with a meaning: the surface of jump races, and the odds of a runner that could not be backed.
 JUMP_SURFACE = "障"
@@ -23,6 +26,7 @@ KEPT = "kept"
 DAMAGE_REASONS = ("bad_odds", "bad_date", "no_race")
 
 _PARSED = {"finish": "_finish", "odds": "_odds", "race_date": "_race_date"}
+_LENIENT_PARSERS = {"final_3f": text.to_decimal, "carried_weight": text.finite}
 
 
 def is_jump() -> Column:
@@ -35,31 +39,50 @@ def clean_entries(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> Dat
 
     Repeated lines stay, and text is neither trimmed nor case-folded.
     """
-    cleaned = {name: text.null_if_spelled(F.col(name)) for name, kind in raw.dtypes if kind == "string"}
-    cleaned |= {name: F.col(parsed) for name, parsed in _PARSED.items()}
-    cleaned |= {"final_3f": text.to_decimal(F.col("final_3f")), "carried_weight": text.finite(F.col("carried_weight"))}
-    kept = _with_parsed(raw)
-    for applies in _drop_rules(config).values():
-        kept = kept.where(~applies)
-    return kept.select(*[cleaned.get(name, F.col(name)).alias(name) for name in raw.columns])
+    kept = _with_parsed(raw).where(_is_kept(config))
+    return kept.select(*[_cleaned(name, data_type) for name, data_type in raw.dtypes])
 
 
 def with_drop_reason(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """The unchanged lines with ``reason``: the first rule that drops the line, or ``kept``."""
-    reasons = [F.when(applies, reason) for reason, applies in _drop_rules(config).items()]
-    return _with_parsed(raw).select(*raw.columns, F.coalesce(*reasons, F.lit(KEPT)).alias("reason"))
+    return _with_parsed(raw).withColumn("reason", _reason(config)).drop(*_PARSED.values())
 
 
 def _with_parsed(raw: DataFrame) -> DataFrame:
     require_columns(raw, REQUIRED_COLUMNS, "entries")
-    return with_computed(
-        raw,
+    return raw.select("*", _parsed_cells())
+
+
+@cache
+def _parsed_cells() -> Column:
+    return computed(
         _finish=text.to_int(text.fold_digits(F.col("finish"))),
         _odds=text.to_decimal(F.col("odds")),
         _race_date=text.first_date(F.col("race_date")),
     )
 
 
+@cache
+def _cleaned(name: str, data_type: str) -> Column:
+    if name in _PARSED:
+        return F.col(_PARSED[name]).alias(name)
+    if name in _LENIENT_PARSERS:
+        return _LENIENT_PARSERS[name](F.col(name)).alias(name)
+    return text.null_if_spelled(F.col(name)).alias(name) if data_type == "string" else F.col(name)
+
+
+@cache
+def _is_kept(config: FeatureConfig) -> Column:
+    """Unlike a test of the reason, this falls apart into conditions that Catalyst can push to the scan."""
+    return ~reduce(or_, _drop_rules(config).values())
+
+
+@cache
+def _reason(config: FeatureConfig) -> Column:
+    return F.coalesce(*[F.when(applies, reason) for reason, applies in _drop_rules(config).items()], F.lit(KEPT))
+
+
+@cache
 def _drop_rules(config: FeatureConfig) -> dict[str, Column]:
     """Why a line is dropped, in order of precedence. No condition is ever null."""
     year, date = F.col("file_year"), F.col("_race_date")

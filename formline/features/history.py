@@ -5,13 +5,14 @@ and Catalyst prunes the running values that a query does not use.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.functions.bins import rest_category
 from formline.operators.checks import available, require_columns
-from formline.operators.running import running_last, running_min, running_sum, with_running
+from formline.operators.running import Running, running_last, running_min, running_sum, with_running
 from formline.operators.segments import order_groups
 
 # The goings that count as a bad track: heavy and very heavy.
@@ -52,36 +53,15 @@ def with_history(
             "_nameless": F.when(F.col("horse").isNull(), F.concat_ws("/", *row_id)),
         }
     )
-    finish, bad = F.col("finish"), F.col("is_bad_track")
-    has_run = finish.isNotNull()
-    remembered = [F.col(name).alias(_PREVIOUS_START[name]) for name in available(entries, _PREVIOUS_START)]
-    running = {
-        "_previous": running_last(F.when(has_run, F.struct(*remembered))),
-        "start_count": running_sum(has_run.cast("int")),
-        "finish_total": running_sum(finish),
-        "bad_tracks_count": running_sum(F.when(has_run, bad)),
-        "bad_finish_total": running_sum(finish * bad),
-    }
-    if "final_3f" in entries.columns:
-        running["best_final_3f"] = running_min(F.col("final_3f"))
-
-    careers = order_groups(rows, ["horse", "_nameless"], ["race_date", has_run, "race_id", *row_id], sample_by=row_id)
+    order = ["race_date", _has_run(), "race_id", *row_id]
+    careers = order_groups(rows, ["horse", "_nameless"], order, sample_by=row_id)
+    running = _career_so_far(*available(entries, _PREVIOUS_START))
     return with_running(rows, careers, **running).select("*", "_previous.*").drop("_previous", "_nameless")
 
 
 def with_rest_features(history: DataFrame) -> DataFrame:
     """Add the days since the previous start, their class, and flags for what is known of that start."""
-    is_debut = F.col("last_race_date").isNull()
-    days = F.datediff("race_date", "last_race_date")
-    features = {
-        "has_prev_race_data": (~is_debut).cast("int"),
-        "is_debut": is_debut.cast("int"),
-        "days_since_last_race": days,
-        "interval_category": rest_category(days),
-    }
-    if "last_final_3f" in history.columns:
-        features["has_last_final_3f"] = F.col("last_final_3f").isNotNull().cast("int")
-    return history.withColumns(features)
+    return history.withColumns(_rest_features(has_times="last_final_3f" in history.columns))
 
 
 def with_track_features(history: DataFrame, *, on_any_going: bool = False) -> DataFrame:
@@ -90,18 +70,7 @@ def with_track_features(history: DataFrame, *, on_any_going: bool = False) -> Da
     The bad-track mean is given only to starts that are on a bad track themselves, unless ``on_any_going``. Means
     without a history stay null here; see ``fill_track_means``.
     """
-    overall = F.try_divide("finish_total", "start_count")
-    on_bad = F.try_divide("bad_finish_total", "bad_tracks_count")
-    if not on_any_going:
-        on_bad = F.when(F.col("is_bad_track") == 1, on_bad)
-    return history.withColumns(
-        {
-            "has_bad_track_exp": (F.col("bad_tracks_count") >= EXPERIENCED_STARTS).cast("int"),
-            "all_tracks_avg_rank": overall,
-            "bad_tracks_avg_rank": on_bad,
-            "diff_rank_bad_vs_overall": F.coalesce(on_bad - overall, F.lit(0.0)),
-        }
-    )
+    return history.withColumns(_track_features(on_any_going=on_any_going))
 
 
 def fill_track_means(features: DataFrame, *, before_year: int | None = None) -> DataFrame:
@@ -135,3 +104,52 @@ def horse_state(entries: DataFrame) -> DataFrame:
         )
         .select("horse", "start_count", "last_start.*", *totals)
     )
+
+
+def _has_run() -> Column:
+    return F.col("finish").isNotNull()
+
+
+@cache
+def _career_so_far(*remembered: str) -> dict[str, Running]:
+    finish, bad, has_run = F.col("finish"), F.col("is_bad_track"), _has_run()
+    start = F.struct(*[F.col(name).alias(_PREVIOUS_START[name]) for name in remembered])
+    running = {
+        "_previous": running_last(F.when(has_run, start)),
+        "start_count": running_sum(has_run.cast("int")),
+        "finish_total": running_sum(finish),
+        "bad_tracks_count": running_sum(F.when(has_run, bad)),
+        "bad_finish_total": running_sum(finish * bad),
+    }
+    if "final_3f" in remembered:
+        running["best_final_3f"] = running_min(F.col("final_3f"))
+    return running
+
+
+@cache
+def _rest_features(*, has_times: bool) -> dict[str, Column]:
+    is_debut = F.col("last_race_date").isNull()
+    days = F.datediff("race_date", "last_race_date")
+    features = {
+        "has_prev_race_data": (~is_debut).cast("int"),
+        "is_debut": is_debut.cast("int"),
+        "days_since_last_race": days,
+        "interval_category": rest_category(days),
+    }
+    if has_times:
+        features["has_last_final_3f"] = F.col("last_final_3f").isNotNull().cast("int")
+    return features
+
+
+@cache
+def _track_features(*, on_any_going: bool) -> dict[str, Column]:
+    overall = F.try_divide("finish_total", "start_count")
+    on_bad = F.try_divide("bad_finish_total", "bad_tracks_count")
+    if not on_any_going:
+        on_bad = F.when(F.col("is_bad_track") == 1, on_bad)
+    return {
+        "has_bad_track_exp": (F.col("bad_tracks_count") >= EXPERIENCED_STARTS).cast("int"),
+        "all_tracks_avg_rank": overall,
+        "bad_tracks_avg_rank": on_bad,
+        "diff_rank_bad_vs_overall": F.coalesce(on_bad - overall, F.lit(0.0)),
+    }

@@ -1,6 +1,7 @@
 """The features that models see, with label and split."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def with_features(entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, fields:
 def with_runner_features(entries: DataFrame, row_id: Sequence[str] = ENTRY_ID) -> DataFrame:
     """Add the features that do not depend on the other runners of the race."""
     features = with_track_features(with_rest_features(with_history(entries, row_id)))
-    return features.withColumn("age_category", age_category(F.col("age"))) if "age" in entries.columns else features
+    return features.withColumn("age_category", _age_category()) if "age" in entries.columns else features
 
 
 def with_field_size(rows: DataFrame, fields: DataFrame | None = None) -> DataFrame:
@@ -77,18 +78,12 @@ def with_field_size(rows: DataFrame, fields: DataFrame | None = None) -> DataFra
 
 def with_odds_features(entries: DataFrame) -> DataFrame:
     """Add log odds, the training weight that favours long shots, and the scaled carried weight."""
-    return entries.withColumns(
-        {
-            "log_odds": F.log("odds"),
-            "sample_weight": F.log1p("odds"),
-            "weight_scaled": (F.col("carried_weight") - BASE_WEIGHT) * 2,
-        }
-    )
+    return entries.withColumns(_odds_features())
 
 
 def typed_features(names: Sequence[str] = MODEL_FEATURES) -> list[Column]:
     """The named features as models take them: categories as text that is never null, numbers as they are."""
-    return [category_text(F.col(name)).alias(name) if name in CATEGORICAL_FEATURES else F.col(name) for name in names]
+    return [_typed(name) for name in names]
 
 
 def feature_sets(
@@ -122,5 +117,25 @@ def split(matrix: DataFrame, split_name: str) -> DataFrame:
     return matrix.where(F.col("split_name") == split_name)
 
 
+@cache
 def _split_and_label(config: FeatureConfig) -> list[Column]:
     return [config.split_name().alias("split_name"), config.label().alias("label")]
+
+
+@cache
+def _typed(name: str) -> Column:
+    return category_text(F.col(name)).alias(name) if name in CATEGORICAL_FEATURES else F.col(name)
+
+
+@cache
+def _age_category() -> Column:
+    return age_category(F.col("age"))
+
+
+@cache
+def _odds_features() -> dict[str, Column]:
+    return {
+        "log_odds": F.log("odds"),
+        "sample_weight": F.log1p("odds"),
+        "weight_scaled": (F.col("carried_weight") - BASE_WEIGHT) * 2,
+    }

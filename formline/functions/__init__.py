@@ -1 +1,6 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All are built from Spark's own functions and run in the JVM.
+
+Building a ``Column`` costs several calls into the JVM per operator, which adds up to seconds for a parser. A finished
+one belongs to no DataFrame and never changes, so throughout the library the builders of large expressions are marked
+``@cache``. They hold no data.
+"""

@@ -1,5 +1,7 @@
 """Formulas of classification quality."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ def confusion_counts(predicted: Column, label: Column) -> list[Column]:
     ]
 
 
+@cache
 def row_metrics() -> dict[str, Column]:
     """Accuracy, precision, recall and F1 of a row that holds ``tp``, ``fp``, ``fn`` and ``tn``."""
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))

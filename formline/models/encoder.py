@@ -41,18 +41,18 @@ class FeatureEncoder:
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "FeatureEncoder":
         """Learn from rows with ``race_id``, ``label`` and the features. Text columns count as categorical."""
         types = dict(train.dtypes)
-        floors = missing_value_floors(train, [name for name in features if types[name] != "string"])
-        base_rate = train.agg(F.avg("label")).first()[0]
+        numeric = [name for name in features if types[name] != "string"]
+        floors, base_rate = train.agg(missing_value_floors(numeric), F.avg("label")).first()
 
         def rate_without(fold: int) -> Column:
             is_used = F.col("fold") != fold
             positives = F.count_if(is_used & (F.col("label") == 1))
             return (positives + SMOOTHING_ROWS * base_rate) / (F.count_if(is_used) + SMOOTHING_ROWS)
 
-        categorical = [name for name in features if name not in floors]
+        categorical = [name for name in features if name not in numeric]
         cells = by_category(train.withColumn("fold", _fold()), ["fold", "label"], categorical)
         rates = cells.groupBy("feature", "category").agg(F.array(*map(rate_without, range(_FOLDS + 1))).alias("value"))
-        return cls(tuple(features), floors, base_rate, Dictionary.measured(materialize(rates)))
+        return cls(tuple(features), floors.asDict(), base_rate, Dictionary.measured(materialize(rates)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.checks import require_unique
+from formline.operators.layout import computed
 from formline.operators.running import running_last, with_running
 from formline.operators.segments import order_groups
 
@@ -17,7 +18,7 @@ def lookup(
 
     Adaptive execution broadcasts ``right`` when it measures small and otherwise splits the partitions of hot left
     keys. It can only split a join whose two sides come straight from a shuffle, which a ``right`` that was just
-    grouped by ``keys`` does not. Joining on the keys packed into a struct gives it that shuffle.
+    grouped by ``keys`` does not. Computing its keys anew gives it that shuffle.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -26,8 +27,9 @@ def lookup(
     right = right.dropna(subset=list(keys))
     if check_unique:
         require_unique(right, keys, "lookup table")
-    packed = right.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return left.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    values = [name for name in right.columns if name not in keys]
+    joined = left.join(right.select(computed(**{name: F.col(name) for name in keys}), *values), list(keys), how)
+    return joined.select(*left.columns, *(values if how in ("left", "inner") else ()))
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -4,13 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row even when a later filter tests them.
+def computed(**columns: Column) -> Column:
+    """Columns for a ``select`` that are evaluated once per row even when a later filter tests them.
 
     Catalyst pushes a filter through ``withColumn`` by copying the column's expression into it, which would run every
-    regular expression of a parser again. It does not push a filter through a generator.
+    regular expression of a parser again. It does not look through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``computed`` columns."""
+    return rows.select("*", computed(**columns))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -45,7 +45,7 @@ class Running:
 
 def running_sum(value: Column, span: Span = Span.EARLIER) -> Running:
     """The sum, 0 over no values."""
-    return Running(value, span, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+    return Running(value, span, F.sum, lambda earlier, later: _or_zero(earlier) + _or_zero(later))
 
 
 def running_min(value: Column, span: Span = Span.EARLIER) -> Running:
@@ -69,19 +69,25 @@ def running_last(value: Column, span: Span = Span.EARLIER) -> Running:
     )
 
 
-def with_running(rows: DataFrame, groups: OrderedGroups, **columns: Running) -> DataFrame:
-    """Add running values. The order of ``groups`` must not have ties, or tied rows get their values at random."""
-    segmented = groups.with_segment(rows, _SEGMENT)
+def with_running(
+    rows: DataFrame, groups: OrderedGroups, details: DataFrame | None = None, /, **columns: Running
+) -> DataFrame:
+    """Add running values. The order of ``groups`` must not have ties, or tied rows get their values at random.
+
+    When ``rows`` are an aggregate, ``details`` may be the rows that it sums. The totals of the segments are then taken
+    from those, which spares shuffling the aggregate a second time.
+    """
     window = Window.partitionBy(*groups.keys, *([_SEGMENT] if groups.cuts else [])).orderBy(*groups.order)
-    local = segmented.withColumns({name: _over(window, item, item.value, item.span) for name, item in columns.items()})
+    within = {name: _over(window, item, item.value, item.span) for name, item in columns.items()}
     if not groups.cuts:
-        finished = {name: item.merge(F.lit(None), F.col(name)) for name, item in columns.items()}
-        return local.withColumns(finished).drop(_SEGMENT)
+        return rows.withColumns({name: item.merge(F.lit(None), within[name]) for name, item in columns.items()})
 
     # One row per segment of a long group, so no more than twice MAX_CUTS rows.
-    carried = F.broadcast(_carried_values(rows, groups, columns))
+    carried = F.broadcast(_carried_values(rows if details is None else details, groups, columns))
     return (
-        local.join(carried, F.struct(*groups.keys, _SEGMENT) == F.col("_stretch"), "left")
+        groups.with_segment(rows, _SEGMENT)
+        .withColumns(within)
+        .join(carried, F.struct(*groups.keys, _SEGMENT) == F.col("_stretch"), "left")
         .withColumns({name: _merged(item, F.col(f"_carried_{name}"), F.col(name)) for name, item in columns.items()})
         .drop(_SEGMENT, *carried.columns)
     )
@@ -92,6 +98,10 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return with_running(rows, order_groups(rows, keys, order), **{name: running_sum(F.lit(1), Span.SO_FAR)})
 
 
+def _or_zero(total: Column) -> Column:
+    return F.coalesce(total, F.lit(0))
+
+
 def _over(window: WindowSpec, item: Running, value: Column, span: Span) -> Column:
     return item.fold(value).over(window.rowsBetween(Window.unboundedPreceding, span.value))
 

@@ -8,7 +8,7 @@ work is divided: every row is processed, and any choice of cut points gives the
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -78,18 +78,19 @@ def order_groups(
     segment_rows = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     sample = (
         rows.select(uncut.position().alias("position"), F.xxhash64(*(sample_by or [*keys, *order])).alias("draw"))
-        .where(F.col("draw") % max(1, segment_rows // _SAMPLES_PER_SEGMENT) == 0)
+        .where(f"draw % {max(1, segment_rows // _SAMPLES_PER_SEGMENT)} = 0")
         .distinct()
         .coalesce(_SAMPLE_TASKS)
         .orderBy("draw")
         .limit(MAX_CUTS * _SAMPLES_PER_SEGMENT)
     )
-    sample_no = F.row_number().over(Window.partitionBy("position.p0").orderBy("position"))
-    cuts = F.transform(F.sort_array(F.collect_list("position")), lambda position: F.to_json(position))
     found = (
-        sample.withColumn("sample_no", sample_no)
-        .where(F.col("sample_no") % _SAMPLES_PER_SEGMENT == 0)
-        .agg(F.collect_set("position.p0").alias("long_groups"), cuts.alias("cuts"))
+        sample.selectExpr("position", "row_number() OVER (PARTITION BY position.p0 ORDER BY position) AS sample_no")
+        .where(f"sample_no % {_SAMPLES_PER_SEGMENT} = 0")
+        .selectExpr(
+            "collect_set(position.p0) AS long_groups",
+            "transform(sort_array(collect_list(position)), cut -> to_json(cut)) AS cuts",
+        )
         .first()
     )
     return replace(uncut, **found.asDict())

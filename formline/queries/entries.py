@@ -16,18 +16,18 @@ def load_entry_files(
     data_dir: str,
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
-    from_csv: bool = False,
+    from_files: bool = False,
 ) -> DataFrame:
     """Stack the yearly entry files into one table without jump races, skipping missing and broken files."""
-    files = inputs.entry_files(spark, data_dir, from_csv)
+    files = inputs.stored_files(spark, data_dir, "entry_files", from_files)
     return loading.load_files(files, config.years, inputs.output_folder(spark, output))
 
 
 def entry_files_audit(
-    spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, from_csv: bool = False
+    spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, from_files: bool = False
 ) -> DataFrame:
     """The state and the record count of every feed's file for every year."""
-    files = inputs.entry_files(spark, data_dir, from_csv)
+    files = inputs.stored_files(spark, data_dir, "entry_files", from_files)
     return entry_files.audit(files, entry_files.parse_files(files, config.years), config.years).drop("problem")
 
 

@@ -19,42 +19,49 @@ def record_evaluations(
     return run_records.record_evaluations(predictions, output, run_time or datetime.now(UTC))
 
 
-def load_run_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_run_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, from_files: bool = False
+) -> DataFrame:
     """Add the run documents to a long table of metrics and importances."""
-    return run_records.load_history(read_table(spark, data_dir, "evaluation_runs"), inputs.output_folder(spark, output))
+    documents = inputs.stored_files(spark, data_dir, "evaluation_runs", from_files)
+    return run_records.load_history(documents, inputs.output_folder(spark, output))
 
 
-def load_training_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_training_logs(
+    spark: SparkSession, data_dir: str, output: str | None = None, from_files: bool = False
+) -> DataFrame:
     """Write quality and time of every logged training iteration as one table."""
-    return run_records.load_logs(read_table(spark, data_dir, "training_logs"), inputs.output_folder(spark, output))
+    lines = inputs.stored_files(spark, data_dir, "training_logs", from_files)
+    return run_records.load_logs(lines, inputs.output_folder(spark, output))
 
 
-def model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_report(spark: SparkSession, data_dir: str, output: str | None = None, from_files: bool = False) -> DataFrame:
     """Write a Markdown report of each experiment's features, importances, metrics and history."""
-    documents = read_table(spark, data_dir, "evaluation_runs")
+    documents = inputs.stored_files(spark, data_dir, "evaluation_runs", from_files)
     return run_records.write_model_reports(documents, inputs.output_folder(spark, output))
 
 
-def run_metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metric_changes(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
     """How each metric of each experiment moved from run to run."""
-    return experiments.metric_changes(_runs(spark, data_dir))
+    return experiments.metric_changes(_runs(spark, data_dir, from_files))
 
 
-def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_ranking(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
     """The features of every run in order of importance."""
-    return experiments.ranked_importances(_runs(spark, data_dir))
+    return experiments.ranked_importances(_runs(spark, data_dir, from_files))
 
 
-def run_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feature_changes(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
     """The features that came or went between runs, next to the change in F1."""
-    return experiments.feature_changes(_runs(spark, data_dir))
+    return experiments.feature_changes(_runs(spark, data_dir, from_files))
 
 
-def early_stopping_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_points(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
     """Where each logged run would have stopped after 30 iterations without a better F1."""
-    lines = training_logs.parse_lines(read_table(spark, data_dir, "training_logs"))
+    lines = training_logs.parse_lines(inputs.stored_files(spark, data_dir, "training_logs", from_files))
     return experiments.stopping_points(training_logs.iterations(lines))
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_documents.valid_runs(run_documents.parse_runs(read_table(spark, data_dir, "evaluation_runs")))
+def _runs(spark: SparkSession, data_dir: str, from_files: bool) -> DataFrame:
+    documents = inputs.stored_files(spark, data_dir, "evaluation_runs", from_files)
+    return run_documents.valid_runs(run_documents.parse_runs(documents))

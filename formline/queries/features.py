@@ -25,10 +25,10 @@ def files_to_feature_sets(
     data_dir: str,
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
-    from_csv: bool = False,
+    from_files: bool = False,
 ) -> DataFrame:
     """Go from the raw yearly files all the way to the training and test tables."""
-    files = inputs.entry_files(spark, data_dir, from_csv)
+    files = inputs.stored_files(spark, data_dir, "entry_files", from_files)
     return feature_tables.feature_sets_from_files(files, inputs.output_folder(spark, output), config)
 
 

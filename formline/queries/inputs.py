@@ -8,16 +8,22 @@ from formline.config import FeatureConfig
 from formline.evaluation.predictions import usable_predictions
 from formline.features.cleaning import clean_entries
 from formline.features.matrix import model_matrix
-from formline.sources.entry_files import read_folder
+from formline.sources import entry_files, run_documents, training_logs
 from formline.sources.tables import read_table
 from formline.workspace import fresh_path
 
 log = logging.getLogger(__name__)
 
+_FOLDER_READERS = {
+    "entry_files": entry_files.read_folder,
+    "evaluation_runs": run_documents.read_folder,
+    "training_logs": training_logs.read_folder,
+}
 
-def entry_files(spark: SparkSession, data_dir: str, from_csv: bool) -> DataFrame:
-    """The raw entry files: the rows of their table, or with ``from_csv`` the files ``YEAR.csv`` below the folder."""
-    return read_folder(spark, data_dir) if from_csv else read_table(spark, data_dir, "entry_files")
+
+def stored_files(spark: SparkSession, data_dir: str, name: str, from_files: bool) -> DataFrame:
+    """A table that holds the contents of files or, with ``from_files``, such files themselves below the folder."""
+    return _FOLDER_READERS[name](spark, data_dir) if from_files else read_table(spark, data_dir, name)
 
 
 def raw_entries(spark: SparkSession, data_dir: str) -> DataFrame:

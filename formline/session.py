@@ -1,5 +1,6 @@
 """A Spark session set up for the library's jobs."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,14 +12,29 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lookups need no sort when every partition of the looked-up side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Tables are divided by year or split, which are so few that a task can write them all without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # These three shorten the time from calling a job to its first task.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Entries take about twenty times their Parquet size in memory, so this much input fills a task's share of an executor.
+_INPUT_BYTES_PER_PARTITION = 16 << 20
+
+# Beyond this, keeping track of the shuffle blocks costs more than letting sorts spill.
+_MAX_SHUFFLE_PARTITIONS = 131_072
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -26,6 +42,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input and the cluster, unless it has been set.
+
+    Adaptive execution merges partitions that turn out small, but it cannot divide those of a window or an aggregate.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the duration of a block."""

@@ -7,6 +7,7 @@ their cells are split, matched and typed in the JVM.
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from formline.features.cleaning import is_jump
 from formline.functions import text
 from formline.functions.csv import CELL, RECORD, cells, records
 from formline.operators.layout import with_computed
+from formline.sources.tables import read_files
 
 ENCODING = "shift_jis"
 
@@ -70,13 +72,10 @@ class _UnreadableError(Exception):
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``YEAR.csv`` anywhere below ``folder`` as an ``entry_files`` table. A file's folder is its feed."""
-    found = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="[0-9][0-9][0-9][0-9].csv"
-    )
-    return found.select(
+    return read_files(spark, folder, "[0-9][0-9][0-9][0-9].csv").select(
         F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("feed"),
-        F.regexp_extract("path", r"([0-9]{4})\.csv\z", 1).cast("int").alias("file_year"),
+        F.col("folder_name").alias("feed"),
+        F.substring("file_name", 1, 4).cast("int").alias("file_year"),
         F.col("content").alias("file_bytes"),
     )
 
@@ -94,7 +93,7 @@ def parse_files(files: DataFrame, years: Sequence[int]) -> DataFrame:
         "file_id",
         (F.col("records_before") + F.col("index") + 1).alias("record_no"),
         "file_year",
-        *[_typed(name, F.get("cells", F.get("positions", index))) for index, name in enumerate(HEADERS)],
+        *_typed_cells(),
         "feed",
         "problem",
     )
@@ -133,8 +132,12 @@ def header_positions(header: Sequence[str]) -> dict[str, int | None]:
     return {column: header.index(name) if name in header else None for column, name in names.items()}
 
 
-def _typed(name: str, cell: Column) -> Column:
-    return _NUMBER_PARSERS.get(name, text.null_if_spelled)(cell).alias(name)
+@cache
+def _typed_cells() -> list[Column]:
+    return [
+        _NUMBER_PARSERS.get(name, text.null_if_spelled)(F.get("cells", F.get("positions", index))).alias(name)
+        for index, name in enumerate(HEADERS)
+    ]
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

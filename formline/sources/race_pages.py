@@ -1,7 +1,7 @@
 """The crawler's log: runners from fetched result pages, and the race ids that are still to be tried."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formline.functions import html, text
 from formline.functions.arrays import let
 from formline.operators.joins import lookup
-from formline.operators.layout import spread, with_computed
+from formline.operators.layout import computed, spread
 from formline.operators.ranking import latest
 from formline.operators.running import running_last, with_running
 from formline.operators.segments import order_groups
@@ -41,31 +41,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     the whole page, since a race with a runner missing would distort every per-race figure. Pages are parsed before
     anything is grouped, so the markup of a large log is never shuffled. Also works on streams.
     """
-    fetched = F.col("http_status").eqNullSafe(HTTP_OK)
-    markup = F.col("markup")
-    rows = with_computed(spread(pages, "fetch_id"), markup=html.visible(F.when(fetched, F.col("html"))))
-    rows = with_computed(
-        rows,
-        race_date=text.whole_date(html.text(html.first_inside(markup, "p", "div", DATE_BOX_CLASS))),
-        results=html.first_with_class(markup, "table", RESULT_TABLE_CLASS),
-    )
-    rows = with_computed(rows, found=_runners(F.col("results")))
-    first_bad_row = F.get(F.filter("found", lambda runner: ~_is_complete(runner)), 0)["row_no"]
-    state = (
-        F.when(~fetched, "http_error")
-        .when(F.col("results").isNull() | (F.col("results") == ""), "no_table")
-        .when(F.col("race_date").isNull(), "bad_date")
-        .when(first_bad_row.isNotNull(), "bad_row")
-        .otherwise("ok")
-    )
-    return rows.withColumn("page_state", state).select(
+    rows = spread(pages, "fetch_id")
+    for step in _parsing_steps():
+        rows = rows.select("*", step)
+    return rows.select(
         "fetch_id",
         "race_id",
         "crawl_year",
         "fetched_at",
         "page_state",
         "race_date",
-        F.when(F.col("page_state") == "bad_row", first_bad_row).alias("first_bad_row"),
+        F.when(F.col("page_state") == "bad_row", F.col("first_bad_row")).alias("first_bad_row"),
         F.when(F.col("page_state") == "ok", F.col("found")).otherwise(F.array()).alias("runners"),
     )
 
@@ -131,6 +117,29 @@ def frontier(pages: DataFrame) -> DataFrame:
     return candidates.where(~F.col("settled").eqNullSafe(True)).drop("settled").fillna(0, "attempts")
 
 
+@cache
+def _parsing_steps() -> tuple[Column, ...]:
+    """From ``html`` to ``page_state``. Each step reads the columns that the steps before it added."""
+    fetched, markup, results = F.col("http_status").eqNullSafe(HTTP_OK), F.col("markup"), F.col("results")
+    state = (
+        F.when(~fetched, "http_error")
+        .when(results.isNull() | (results == ""), "no_table")
+        .when(F.col("race_date").isNull(), "bad_date")
+        .when(F.col("first_bad_row").isNotNull(), "bad_row")
+        .otherwise("ok")
+    )
+    return (
+        computed(markup=html.visible(F.when(fetched, F.col("html")))),
+        computed(
+            race_date=text.whole_date(html.text(html.first_inside(markup, "p", "div", DATE_BOX_CLASS))),
+            results=html.first_with_class(markup, "table", RESULT_TABLE_CLASS),
+        ),
+        computed(found=_runners(results)),
+        computed(first_bad_row=F.get(F.filter("found", lambda runner: ~_is_complete(runner)), 0)["row_no"]),
+        state.alias("page_state"),
+    )
+
+
 def _runners(table: Column) -> Column:
     """The runners of a result table, whose first row is its header."""
     cells_by_row = F.transform(html.contents(table, "tr"), lambda row: html.contents(row, "td"))

@@ -1,13 +1,15 @@
 """The JSON documents of evaluation runs: ``{"timestamp": ..., "metrics": {...}, "feature_importance": {...}}``."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.arrays import last_entries, let
 from formline.functions.times import run_stamp, run_stamp_time
-from formline.operators.layout import with_computed
+from formline.operators.layout import computed
+from formline.sources.tables import read_files
 
 SECTIONS = ("metrics", "feature_importance")
 
@@ -23,31 +25,23 @@ _ENVELOPE = (
 )
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``evaluation_*.json`` below ``folder`` as an ``evaluation_runs`` table, an experiment per folder."""
+    return read_files(spark, folder, "evaluation_*.json").select(
+        F.xxhash64("path").alias("run_id"),
+        F.col("folder_name").alias("experiment"),
+        "file_name",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("json_text"),
+    )
+
+
 def parse_runs(documents: DataFrame) -> DataFrame:
     """Add ``run_time``, each section as an array of (``item_name``, ``item_value``), and ``problem``.
 
     Sections are read as maps, so new names need no change of schema, and only their numbers are kept. ``problem`` is
     null, ``no_text``, ``not_a_json_object`` or ``bad_timestamp``.
     """
-    marked = F.regexp_replace("json_text", _STRING, _MARKED_STRING)
-    # Spark stops reading after the first value. Only a document with nothing behind it lets it reach the end mark.
-    enclosed = F.concat(F.lit('{"documents": ['), marked, F.lit('], "end": true}'))
-    parsed = with_computed(documents, envelope=F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
-    document = F.get("envelope.documents", 0)
-    is_one_object = (
-        F.col("envelope.broken").isNull()
-        & F.col("envelope.end")
-        & (F.size("envelope.documents") == 1)
-        & document.isNotNull()
-    )
-    run_time = run_stamp_time(_unmarked(document["_timestamp"]))
-    problem = (
-        F.when(F.col("json_text").isNull() | (F.col("json_text") == ""), "no_text")
-        .when(~is_one_object.eqNullSafe(True), "not_a_json_object")
-        .when(run_time.isNull(), "bad_timestamp")
-    )
-    sections = [_numeric_items(document[f"_{name}"]).alias(name) for name in SECTIONS]
-    return parsed.select(*documents.columns, run_time.alias("run_time"), *sections, problem.alias("problem"))
+    return documents.select("*", _envelope()).select(*documents.columns, *_contents())
 
 
 def valid_runs(parsed: DataFrame) -> DataFrame:
@@ -82,6 +76,33 @@ def as_documents(runs: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+@cache
+def _envelope() -> Column:
+    marked = F.regexp_replace("json_text", _STRING, _MARKED_STRING)
+    # Spark stops reading after the first value. Only a document with nothing behind it lets it reach the end mark.
+    enclosed = F.concat(F.lit('{"documents": ['), marked, F.lit('], "end": true}'))
+    return computed(envelope=F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
+
+
+@cache
+def _contents() -> list[Column]:
+    document = F.get("envelope.documents", 0)
+    is_one_object = (
+        F.col("envelope.broken").isNull()
+        & F.col("envelope.end")
+        & (F.size("envelope.documents") == 1)
+        & document.isNotNull()
+    )
+    run_time = run_stamp_time(_unmarked(document["_timestamp"]))
+    problem = (
+        F.when(F.col("json_text").isNull() | (F.col("json_text") == ""), "no_text")
+        .when(~is_one_object.eqNullSafe(True), "not_a_json_object")
+        .when(run_time.isNull(), "bad_timestamp")
+    )
+    sections = [_numeric_items(document[f"_{name}"]).alias(name) for name in SECTIONS]
+    return [run_time.alias("run_time"), *sections, problem.alias("problem")]
+
+
 def _numeric_items(section: Column) -> Column:
     def item(entry: Column) -> Column:
         name, number = _unmarked(entry["key"]), entry["value"].try_cast("double")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +44,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """One row per matching file anywhere below ``folder``: ``path``, ``folder_name``, ``file_name`` and ``content``."""
+    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    names = F.split("path", "/")
+    return found.select(
+        "path", F.element_at(names, -2).alias("folder_name"), F.element_at(names, -1).alias("file_name"), "content"
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that it has now or gains later."""
     # Spark's file stream reads every file of a batch several times when their paths look like patterns.

@@ -1,10 +1,13 @@
 """The two tab-separated logs that a run writes while it trains."""
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions import text
-from formline.operators.layout import with_computed
+from formline.operators.layout import computed
+from formline.sources.tables import read_files
 
 # The names of the two logs, and the header of the first.
 QUALITY_LOG = "learn_error.tsv"
@@ -12,19 +15,20 @@ TIME_LOG = "time_left.tsv"
 QUALITY_LOG_HEADER = ("iter", "F1", "Logloss")
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The logs anywhere below ``folder`` as a ``training_logs`` table. The logs in one folder are one run."""
+    body = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n\z", "")
+    return (
+        read_files(spark, folder, f"{{{QUALITY_LOG},{TIME_LOG}}}")
+        .withColumn("run_id", F.xxhash64(F.regexp_replace("path", r"/[^/]*\z", "")))
+        .select("run_id", "file_name", F.posexplode(F.split(body, r"\r?\n")).alias("index", "line_text"))
+        .select("run_id", "file_name", (F.col("index") + 1).alias("line_no"), "line_text")
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``iteration``, the line's two figures and ``is_valid``, which is false for headers and damaged lines."""
-    fields = F.split("line_text", "\t")
-    first, second = F.get(fields, 1), F.get(fields, 2)
-    is_quality, is_time = F.col("file_name") == QUALITY_LOG, F.col("file_name") == TIME_LOG
-    parsed = with_computed(
-        lines,
-        iteration=F.when(F.size(fields) == 3, text.to_int(F.get(fields, 0))),
-        f1=F.when(is_quality, text.to_float(first)),
-        log_loss=F.when(is_quality, text.to_float(second)),
-        passed_ms=F.when(is_time, text.to_long(first)),
-        remaining_ms=F.when(is_time, text.to_long(second)),
-    )
+    parsed = lines.select("*", _figures())
     has_quality = F.col("f1").isNotNull() & F.col("log_loss").isNotNull()
     has_times = F.col("passed_ms").isNotNull() & F.col("remaining_ms").isNotNull()
     return parsed.withColumn("is_valid", F.col("iteration").isNotNull() & (has_quality | has_times))
@@ -54,3 +58,17 @@ def iterations(parsed: DataFrame) -> DataFrame:
     step_ms = F.col("passed_ms") - F.when(F.col("iteration") == 0, 0).otherwise(F.col("passed_before"))
     logged = joined.where(F.col("f1").isNotNull() | F.col("passed_ms").isNotNull())
     return logged.select("run_id", "iteration", *figures, step_ms.alias("step_ms"))
+
+
+@cache
+def _figures() -> Column:
+    fields = F.split("line_text", "\t")
+    first, second = F.get(fields, 1), F.get(fields, 2)
+    is_quality, is_time = F.col("file_name") == QUALITY_LOG, F.col("file_name") == TIME_LOG
+    return computed(
+        iteration=F.when(F.size(fields) == 3, text.to_int(F.get(fields, 0))),
+        f1=F.when(is_quality, text.to_float(first)),
+        log_loss=F.when(is_quality, text.to_float(second)),
+        passed_ms=F.when(is_time, text.to_long(first)),
+        remaining_ms=F.when(is_time, text.to_long(second)),
+    )

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,14 @@ def read_years(spark: SparkSession, folder: str, years: Sequence[int]) -> DataFr
         log.warning("no entries for %d in %s", year, folder)
     if not present:
         return small_table(spark, [], SCHEMAS["race_entries"])
-    return reduce(DataFrame.unionByName, run_concurrently(spark, lambda year: _read_year(spark, folder, year), present))
+    parts = run_concurrently(spark, partial(_read_year, spark, folder), present)
+    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def typed(field: StructField) -> Column:
+        value = null_if_spelled(F.col(field.name)) if field.name in cells.columns else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return cells.select(*map(typed, StructType.fromDDL(SCHEMAS["race_entries"])))
 
 
 def _read_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
@@ -69,12 +76,4 @@ def _read_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
     header = spark.read.options(**options).csv(path).columns
     cells = spark.read.options(**options).csv(path, StructType([StructField(name, StringType()) for name in header]))
     sources = {name: header[at] for name, at in header_positions(header).items() if at is not None}
-    sources["entry_id"] = "entry_id"
-
-    def value(name: str) -> Column:
-        if name == "file_year":
-            return F.lit(year)
-        return null_if_spelled(F.col(sources[name])) if name in sources else F.lit(None)
-
-    fields = StructType.fromDDL(SCHEMAS["race_entries"])
-    return cells.select(*[value(field.name).cast(field.dataType).alias(field.name) for field in fields])
+    return cells.select("entry_id", F.lit(str(year)), *sources.values()).toDF("entry_id", "file_year", *sources)

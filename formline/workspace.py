@@ -44,7 +44,8 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table, so that later steps do not recompute them."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:

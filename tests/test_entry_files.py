@@ -120,7 +120,7 @@ def test_files_on_disk_are_found_by_year(spark, tmp_path):
     for name in ("2017.csv", "2019.csv", "notes.csv"):
         (tmp_path / "north" / name).write_bytes("芝・ダート\n芝\n".encode("shift_jis"))
 
-    audit = entries.entry_files_audit(spark, str(tmp_path), from_csv=True).where("file_state = 'loaded'")
+    audit = entries.entry_files_audit(spark, str(tmp_path), from_files=True).where("file_state = 'loaded'")
     assert audit.select("feed", "file_year", "record_count").collect() == [("north", 2019, 1)]
 
 
