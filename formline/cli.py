@@ -26,6 +26,7 @@ _PLAIN_OPTIONS = {
     "features": {"nargs": "+", "metavar": "NAME", "help": "the feature columns to keep"},
     "trials": {"type": int, "help": "how many settings to try"},
     "model_dir": {"metavar": "DIR", "help": "the output folder of a job that saved a model"},
+    "map_dirs": {"nargs": 2, "metavar": ("ISOTONIC", "SIGMOID"), "help": "the output folders of both calibrations"},
     "run_time": {"type": datetime.fromisoformat, "metavar": "ISO_TIME", "help": "the time to stamp on run documents"},
 }
 

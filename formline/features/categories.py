@@ -24,8 +24,8 @@ _ENTRY_BYTES = 128
 # A feature of up to this size, about 30 short categories, is searched faster in a constant than it is joined.
 _CONSTANT_BYTES = 4096
 
-# How many consecutive entry ids travel together in ``ordered_rates``.
-_BUNDLE_SIZE = 1024
+# How many consecutive entry ids travel together in ``ordered_rates``: one for each bit of a bigint.
+_BUNDLE_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -128,44 +128,57 @@ def yearly_label_rates(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_
 def ordered_rates(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES, prior: float = 0.5) -> DataFrame:
     """``FEATURE_rate``: the label rate of the row's category in earlier training races, with one row of ``prior``.
 
-    The runners of a race that share a category move as one bundle of ids. Each bundle appears twice along its
-    category: first to read the running totals, then to add its own labels. All bundles of a race read before any of
-    them adds, so runners of one race never inform each other.
+    The runners of a race that share a category move as one bundle. Each bundle appears twice along its category:
+    first to read the running totals, then to add its own labels. All bundles of a race read before any of them adds,
+    so runners of one race never inform each other.
     """
-    keys = ["feature", "category"]
-    rows = matrix.withColumns(
-        {
-            "bundle": F.expr(f"entry_id div {_BUNDLE_SIZE}"),
-            "train_label": F.when(F.col("split_name") == "train", F.col("label")),
-        }
-    )
-    bundles = materialize(
-        by_category(rows.repartition("bundle"), ["bundle", "entry_id", "race_date", "race_id", "train_label"], features)
-        .groupBy("bundle", *keys, "race_date", "race_id")
-        .agg(
-            F.collect_list("entry_id").alias("entry_ids"),
-            F.count("train_label").alias("train_rows"),
-            F.sum("train_label").alias("positives"),
-        )
-    )
     adds = F.col("adds")
+    bundles = materialize(_bundles(matrix, features))
     turns = bundles.withColumn("adds", F.explode(F.lit([False, True]))).where(~adds | (F.col("train_rows") > 0))
-    turns = turns.withColumn("entry_ids", F.when(~adds, F.col("entry_ids")))
     totals = with_running(
         turns,
-        order_groups(turns, keys, ["race_date", "race_id", "adds", "bundle"]),
+        order_groups(turns, ["category", "feature_no"], ["race_date", "race_id", "adds", "first_id"]),
         rows_before=running_sum(F.when(adds, F.col("train_rows"))),
         positives_before=running_sum(F.when(adds, F.col("positives"))),
     )
     rate = (F.col("positives_before") + prior) / (F.col("rows_before") + 1)
+    rates = [
+        F.max(F.when(F.col("feature_no") == feature_no, F.col("rate"))).alias(f"{name}_rate")
+        for feature_no, name in enumerate(features)
+    ]
     return (
         totals.where(~adds)
-        .select("bundle", "feature", rate.alias("rate"), "entry_ids")
-        .repartition("bundle")
-        .withColumn("entry_id", F.explode("entry_ids"))
-        .groupBy("bundle", "entry_id")
-        .agg(*[F.max(F.when(F.col("feature") == name, F.col("rate"))).alias(f"{name}_rate") for name in features])
-        .drop("bundle")
+        .withColumn("rate", rate)
+        .repartition("first_id")
+        .withColumn("offset", F.explode(F.sequence("low_offset", "high_offset")))
+        .where(F.getbit("members", "offset") == 1)
+        .groupBy("first_id", (F.col("first_id") + F.col("offset")).alias("entry_id"))
+        .agg(*rates)
+        .drop("first_id")
+    )
+
+
+def _bundles(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The entries with nearby ids that share a race and a category. Bit n of ``members`` is entry ``first_id + n``."""
+    offset = F.pmod("entry_id", F.lit(_BUNDLE_SIZE)).cast("int")
+    rows = matrix.withColumns(
+        {
+            "offset": offset,
+            "first_id": F.col("entry_id") - offset,
+            "train_label": F.when(F.col("split_name") == "train", F.col("label")),
+        }
+    )
+    return (
+        rows.repartition("first_id")
+        .select("*", F.posexplode(F.array(*features)).alias("feature_no", "category"))
+        .groupBy("first_id", "feature_no", "category", "race_date", "race_id")
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, offset)")).alias("members"),
+            F.min("offset").alias("low_offset"),
+            F.max("offset").alias("high_offset"),
+            F.count("train_label").alias("train_rows"),
+            F.sum("train_label").alias("positives"),
+        )
     )
 
 

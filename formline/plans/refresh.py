@@ -1,16 +1,15 @@
 """A stored model matrix that takes new deliveries without being rebuilt."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
 from formline.features.cleaning import clean_entries
-from formline.features.matrix import MODEL_FEATURES, NUMERIC_FEATURES, model_matrix
+from formline.features.matrix import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, model_matrix
 from formline.operators.joins import lookup, rows_with_keys
+from formline.operators.layout import with_computed
 from formline.sources.keyed_table import KeyedTable
 from formline.workspace import materialize
 
@@ -55,10 +54,10 @@ class MatrixStore:
         careers = rows_with_keys(entries, touched.select("horse")).unionByName(touched.where(F.col("horse").isNull()))
         fresh = model_matrix(materialize(careers), self.config, fields=entries)
 
-        stored = self.matrix.read().select("entry_id", F.struct(*MODEL_FEATURES).alias("stored"))
-        kind = F.when(F.col("stored").isNull(), "inserted").when(reduce(or_, map(_differs, MODEL_FEATURES)), "updated")
-        compared = lookup(fresh, stored, ["entry_id"]).withColumns({"delivery": F.lit(delivery), "change_kind": kind})
-        self.matrix.update(compared.where(F.col("change_kind").isNotNull()).drop("stored"))
+        stored = self.matrix.read().select("entry_id", _comparable().alias("stored"))
+        compared = with_computed(lookup(fresh, stored, ["entry_id"]), fresh=_comparable())
+        marked = compared.select(*fresh.columns, F.lit(delivery).alias("delivery"), _change_kind().alias("change_kind"))
+        self.matrix.update(marked.dropna(subset="change_kind"))
 
     def changes(self, delivery: str) -> DataFrame:
         """The whole matrix, each row ``inserted``, ``updated`` or ``unchanged`` by the latest ``delivery``."""
@@ -66,9 +65,16 @@ class MatrixStore:
         return self.matrix.read().select("entry_id", kind.alias("change_kind"), "label", *MODEL_FEATURES)
 
 
-def _differs(feature: str) -> Column:
-    fresh, stored = F.col(feature), F.col("stored")[feature]
-    unequal = ~fresh.eqNullSafe(stored)
-    if feature in NUMERIC_FEATURES:
-        return unequal & F.coalesce(F.abs(fresh - stored) > TOLERANCE, F.lit(True))
-    return unequal
+def _comparable() -> Column:
+    return F.struct(F.array(*CATEGORICAL_FEATURES).alias("texts"), F.array(*NUMERIC_FEATURES).alias("numbers"))
+
+
+def _change_kind() -> Column:
+    """How the ``fresh`` features of a row differ from the ``stored`` ones; null when they do not."""
+
+    def has_moved(fresh: Column, stored: Column) -> Column:
+        return ~fresh.eqNullSafe(stored) & F.coalesce(F.abs(fresh - stored) > TOLERANCE, F.lit(True))
+
+    numbers_differ = F.array_contains(F.zip_with("fresh.numbers", "stored.numbers", has_moved), True)
+    texts_differ = F.col("fresh.texts") != F.col("stored.texts")
+    return F.when(F.col("stored").isNull(), "inserted").when(texts_differ | numbers_differ, "updated")

@@ -11,13 +11,11 @@ from formline.evaluation.head_to_head import compare_models
 from formline.evaluation.predictions import BY_MODEL, has_valid_score
 from formline.features import runners
 from formline.functions.metrics import ROW_METRICS
-from formline.models.calibration import compare_calibrations
-from formline.models.isotonic import fit_isotonic, with_isotonic_score
-from formline.models.sigmoid import fit_sigmoid
+from formline.models.calibration import ScoreMaps, compare_calibrations
 from formline.operators.ranking import top_k
+from formline.plans import calibration
 from formline.queries import inputs
 from formline.sources.tables import read_table
-from formline.sources.versions import publish
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +111,29 @@ def predictions_with_entries(spark: SparkSession, data_dir: str, config: Feature
 def isotonic_calibration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each forecaster's monotone calibration map, and show its value at every score that was logged."""
     scored = inputs.scored_predictions(spark, data_dir)
-    steps = publish(fit_isotonic(scored, BY_MODEL), inputs.output_folder(spark, output), "isotonic_maps")
-    scores = scored.groupBy(*BY_MODEL, "score").agg(F.count("*").alias("row_count"))
-    return with_isotonic_score(scores, steps, BY_MODEL).withColumnRenamed("isotonic_score", "calibrated")
+    return calibration.write_isotonic_maps(scored, inputs.output_folder(spark, output))
 
 
 def sigmoid_calibration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the intercept and slope of each forecaster's sigmoid calibration map."""
-    maps = fit_sigmoid(inputs.scored_predictions(spark, data_dir), BY_MODEL)
-    return publish(maps, inputs.output_folder(spark, output), "sigmoid_maps")
+    scored = inputs.scored_predictions(spark, data_dir)
+    return calibration.write_sigmoid_maps(scored, inputs.output_folder(spark, output))
+
+
+def calibrate_pending_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, map_dirs: tuple[str, str] | None = None
+) -> DataFrame:
+    """Write calibrated chances for the predictions that have no outcome yet.
+
+    ``map_dirs`` are the output folders of ``isotonic_calibration`` and ``sigmoid_calibration``. Without them, both
+    maps are fitted now on the settled predictions.
+    """
+    if map_dirs:
+        maps = calibration.load_maps(spark, *map_dirs)
+    else:
+        maps = ScoreMaps.fit(inputs.scored_predictions(spark, data_dir), BY_MODEL)
+    predictions = read_table(spark, data_dir, "predictions")
+    return calibration.write_pending_scores(predictions, maps, inputs.output_folder(spark, output))
 
 
 def calibration_comparison(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,8 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These cannot be changed in a running session. The last three shorten the time from calling a job to its first task.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These apply unless the cluster or the caller has chosen another value.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,10 +29,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # These three shorten the time from calling a job to its first task.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -38,8 +42,11 @@ _MAX_SHUFFLE_PARTITIONS = 131_072
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("formline").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("formline").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        _set_unless_chosen(spark, name, value)
+    return spark
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
@@ -47,9 +54,8 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
     Adaptive execution merges partitions that turn out small, but it cannot divide those of a window or an aggregate.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
-        needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+    needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MAX_SHUFFLE_PARTITIONS)
+    _set_unless_chosen(spark, SHUFFLE_PARTITIONS_SETTING, str(max(needed, spark.sparkContext.defaultParallelism)))
 
 
 @contextmanager
@@ -64,3 +70,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def _set_unless_chosen(spark: SparkSession, name: str, value: str) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

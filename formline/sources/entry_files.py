@@ -89,7 +89,8 @@ def parse_files(files: DataFrame, years: Sequence[int]) -> DataFrame:
     wanted = files.where(F.col("file_year").isin(*years)).select("file_id", "feed", "file_year", "file_bytes")
     blocks = wanted.mapInArrow(_cut_files, from_arrow_schema(_BLOCK_SCHEMA)).repartition("file_id", "records_before")
     lines = blocks.select("*", F.posexplode_outer(records(F.col("block"))).alias("index", "record"))
-    parsed = with_computed(lines, cells=cells(F.col("record"))).select(
+    lines = with_computed(lines, cells=cells(F.col("record")))
+    parsed = with_computed(lines, matched=F.transform("positions", lambda position: F.get("cells", position))).select(
         "file_id",
         (F.col("records_before") + F.col("index") + 1).alias("record_no"),
         "file_year",
@@ -135,7 +136,7 @@ def header_positions(header: Sequence[str]) -> dict[str, int | None]:
 @cache
 def _typed_cells() -> list[Column]:
     return [
-        _NUMBER_PARSERS.get(name, text.null_if_spelled)(F.get("cells", F.get("positions", index))).alias(name)
+        _NUMBER_PARSERS.get(name, text.null_if_spelled)(F.get("matched", index)).alias(name)
         for index, name in enumerate(HEADERS)
     ]
 

@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
+from formline.evaluation.curves import score_counts
 from formline.models import isotonic
 from formline.models.calibration import compare_calibrations
 from formline.models.isotonic import fit_isotonic, with_isotonic_score
 from formline.models.sigmoid import fit_sigmoid
+from formline.queries import forecasters
 from formline.workspace import materialize
-from tests.support import scored_rows
+from tests.support import add_file, assert_same_rows, scored_rows, table
 
 BY = ["group"]
 
@@ -42,7 +44,7 @@ def isotonic_by_formula(scores, labels):
 
 def test_isotonic_maps_pooled_over_several_levels_equal_the_formula(spark, groups, short_segments, monkeypatch):
     monkeypatch.setattr(isotonic, "FAN_IN", 8)
-    steps = materialize(fit_isotonic(scored_rows(spark, **groups), BY))
+    steps = materialize(fit_isotonic(score_counts(scored_rows(spark, **groups), BY), BY))
     asked = {name: np.unique(np.append(scores, np.linspace(0, 1, 101))) for name, (scores, _) in groups.items()}
     rows = scored_rows(spark, unknown=([0.5], [0]), **{name: (scores, scores * 0) for name, scores in asked.items()})
 
@@ -54,7 +56,7 @@ def test_isotonic_maps_pooled_over_several_levels_equal_the_formula(spark, group
 
 
 def test_sigmoid_maps_have_no_gradient_left(spark, groups):
-    fits = fit_sigmoid(scored_rows(spark, **groups), BY).collect()
+    fits = fit_sigmoid(score_counts(scored_rows(spark, **groups), BY), BY).collect()
 
     assert {fit.group for fit in fits if fit.slope == 0} == {"one_score", "one_label", "one_row"}
     assert len(fits) == len(groups)
@@ -71,7 +73,7 @@ def test_comparison_judges_later_rows_with_maps_of_earlier_ones(spark, groups):
     scores, labels = groups["fine"]
     earlier = scored_rows(spark, both=(scores[:200], labels[:200]), earlier_only=([0.5], [1]))
     later = scored_rows(spark, both=(scores[200:], labels[200:]), later_only=([0.5], [1]))
-    line = fit_sigmoid(earlier, BY).where("group = 'both'").first()
+    line = fit_sigmoid(score_counts(earlier, BY), BY).where("group = 'both'").first()
     expected = {
         "raw": scores[200:],
         "isotonic": np.interp(scores[200:], *isotonic_by_formula(scores[:200], labels[:200])),
@@ -83,3 +85,26 @@ def test_comparison_judges_later_rows_with_maps_of_earlier_ones(spark, groups):
         loss = -np.log(np.maximum(np.where(labels[200:], mapped, 1 - mapped), 1e-15)).mean()
         assert (row.group, *row[2:]) == pytest.approx(("both", 200, 100, mapped.mean(), labels[200:].mean(), loss))
     assert not expected
+
+
+def test_pending_scores_are_mapped_alike_by_saved_and_by_new_maps(spark, groups, tmp_path, output):
+    scores, labels = groups["fine"]
+    asked = [0.0, 0.37, 0.37, 1.0]
+    logged = [("known", score, None) for score in asked] + [("new", 0.5, None)]
+    logged += [("known", score, None) for score in (None, float("nan"), 1.5)] + [("known", 0.5, -1)]
+    logged += [("known", float(score), int(label)) for score, label in zip(scores, labels, strict=True)]
+    records = [
+        {"prediction_id": number, "model_name": name, "score": score, "outcome": outcome}
+        for number, (name, score, outcome) in enumerate(logged)
+    ]
+    data_dir, map_dirs = str(tmp_path), (f"{output}/isotonic", f"{output}/sigmoid")
+    add_file(data_dir, "predictions", table(spark, "predictions", records))
+    forecasters.isotonic_calibration(spark, data_dir, map_dirs[0])
+    line = forecasters.sigmoid_calibration(spark, data_dir, map_dirs[1]).first()
+
+    expected = records[: len(asked) + 1]
+    for record, fitted in zip(expected, np.interp(asked, *isotonic_by_formula(scores, labels)), strict=False):
+        record["isotonic_score"] = fitted
+        record["sigmoid_score"] = 1 / (1 + np.exp(-line.intercept - line.slope * record["score"]))
+    assert_same_rows(forecasters.calibrate_pending_scores(spark, data_dir, map_dirs=map_dirs), expected)
+    assert_same_rows(forecasters.calibrate_pending_scores(spark, data_dir), expected)

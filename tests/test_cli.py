@@ -26,3 +26,8 @@ def test_an_unknown_feature_ends_with_its_name(spark, tiny_dir, output, capsys):
 def test_a_job_that_stores_something_needs_an_output_folder(tiny_dir):
     with pytest.raises(SystemExit):
         main(["horse_state", "--data", tiny_dir])
+
+
+def test_a_missing_data_folder_is_named(spark, tmp_path, capsys):
+    assert main(["binary_metrics", "--data", str(tmp_path / "nowhere")]) == 1
+    assert "nowhere" in capsys.readouterr().err

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,25 @@ def test_the_lowest_of_equally_good_cuts_wins(spark):
     assert best.collect() == [(0.35, 0.8), (0.6, 2 / 3)]
 
 
+def test_ruling_out_bins_finds_the_same_cut_as_trying_every_score(spark, short_segments):
+    source = random.Random(10)
+    groups = {}
+    for number in range(150):
+        scores = [source.choice([0.0, 0.25, 0.5]) + source.randrange(9) / 1e6 for _ in range(source.randint(1, 30))]
+        rate = source.choice([0, 0.2, 0.5, 1])
+        groups[f"group {number}"] = (scores, [int(source.random() < rate) for _ in scores])
+
+    def by_trying(scores, labels):
+        def f1_at(cut):
+            called = [label for score, label in zip(scores, labels, strict=True) if score >= cut]
+            return Fraction(2 * sum(called), len(called) + sum(labels))
+
+        return max(sorted(scores), key=f1_at)
+
+    found = curves.best_cut(scored_rows(spark, **groups), ["group"]).select("group", "best_threshold")
+    assert dict(found.collect()) == {name: by_trying(*lists) for name, lists in groups.items()}
+
+
 def test_near_best_cut_keeps_its_tolerance_when_scores_crowd_into_one_bin(spark):
     source = random.Random(6)
     chances = [source.random() for _ in range(20_000)]

@@ -135,7 +135,7 @@ def test_the_curve_passes_through_shorter_fits_and_ends_at_the_model(spark, matr
     assert curve[2].train_log_loss == pytest.approx(quality(shorter).log_loss, abs=1e-12)
     assert curve[-1].test_log_loss == pytest.approx(quality(scores).log_loss, abs=1e-12)
     assert curve[-1].test_f1 == metrics_at_cut(scores, []).first().f1_score
-    log = next(Path(current_version(spark, output), "learn_error.tsv").glob("part-*")).read_text().splitlines()
+    log = Path(current_version(spark, output), "learn_error.tsv").read_text().splitlines()
     assert log[:2] == ["iter\tF1\tLogloss", f"0\t{curve[0].train_f1}\t{curve[0].train_log_loss}"]
 
 
