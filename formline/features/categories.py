@@ -45,7 +45,7 @@ class Dictionary:
     def measured(cls, table: DataFrame) -> "Dictionary":
         """Fill the broadcast budget with the smallest features."""
         budget = int(table.sparkSession.conf.get(DICTIONARY_BYTES_SETTING, str(DEFAULT_DICTIONARY_BYTES)))
-        size = F.sum(F.octet_length("category") + _ENTRY_BYTES).alias("size")
+        size = F.sum(F.zeroifnull(F.octet_length("category")) + _ENTRY_BYTES).alias("size")
         sizes = sorted(table.groupBy("feature").agg(size).collect(), key=lambda row: row.size)
         totals = accumulate(row.size for row in sizes)
         small = [row for row, total in zip(sizes, totals, strict=True) if total <= budget]

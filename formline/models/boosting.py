@@ -20,7 +20,7 @@ from formline.sources.tables import small_table
 from formline.workspace import shared_folder
 
 # Every tree level is a Spark job, so a task should have enough rows to be worth starting, and few enough to be cached.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 # The trees of ``pyspark.ml`` add up to half the log odds.

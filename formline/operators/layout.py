@@ -18,9 +18,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", computed(**columns))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores, *unique_key)

@@ -41,7 +41,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     the whole page, since a race with a runner missing would distort every per-race figure. Pages are parsed before
     anything is grouped, so the markup of a large log is never shuffled. Also works on streams.
     """
-    rows = spread(pages, "fetch_id")
+    rows = spread(pages)
     for step in _parsing_steps():
         rows = rows.select("*", step)
     return rows.select(

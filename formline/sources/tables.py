@@ -38,6 +38,9 @@ SCHEMAS = {
     "training_logs": "run_id bigint, file_name string, line_no int, line_text string",
 }
 
+# A backlog is streamed in batches of this much input per core, so that a stop loses minutes of work and not days.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns it really has, so that jobs can name those it lacks."""
@@ -59,7 +62,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if re.search(r"[\\*?\[\]{}]", str(data_dir)):
         raise ValueError(f"cannot stream from a folder with pattern characters in its path: {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
     # A plain path must be a folder, while a pattern may also match a single file.

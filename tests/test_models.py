@@ -15,7 +15,7 @@ from formline.evaluation.cuts import metrics_at_cut
 from formline.evaluation.races import with_top_pick
 from formline.features.cleaning import clean_entries
 from formline.features.matrix import MODEL_FEATURES, NUMERIC_FEATURES, split
-from formline.models import explain, linear
+from formline.models import explain, linear, tuning
 from formline.models.boosting import BoostingSettings, TrainingSet
 from formline.models.encoder import FeatureEncoder
 from formline.models.tuning import SearchSpace, best_round
@@ -206,7 +206,8 @@ def test_a_gain_after_the_patience_comes_too_late(f1_by_round, expected):
     assert best_round(f1_by_round, patience=2) == expected
 
 
-def test_the_best_trial_can_be_refitted_and_judged(spark, matrix, output):
+def test_the_best_trial_can_be_refitted_and_judged(spark, matrix, output, monkeypatch):
+    monkeypatch.setattr(tuning, "WAVE_TRIALS", 3)
     space = SearchSpace(learning_rate=(0.1, 0.5), tree_depth=(1, 3), iterations=(3, 6))
     trials = assessment.tune(matrix, f"{output}/search", trials=4, space=space).orderBy("trial").collect()
     best = max(trials, key=lambda trial: trial.valid_f1)
