@@ -1,9 +1,10 @@
 """The gradient-boosted classifier together with its feature handling."""
 
 import math
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,48 +15,49 @@ from formline.features.matrix import MODEL_FEATURES
 from formline.functions.metrics import DEFAULT_CUT, sigmoid
 from formline.functions.text import finite
 from formline.models.encoder import FeatureEncoder
+from formline.models.nodes import Tree, read_trees
 from formline.operators.checks import InputError, require_columns
 from formline.operators.splits import DEFAULT_SEED
 from formline.sources.tables import small_table
-from formline.workspace import shared_folder
+from formline.workspace import materialize, scratch_path, shared_folder
 
 # Every tree level is a Spark job, so a task should have enough rows to be worth starting, and few enough to be cached.
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# Until the next checkpoint, every task carries all trees grown since the last one, which is slow for deep trees.
+_CHECKPOINT_AFTER_LEAVES = 2048
+_MAX_CHECKPOINT_INTERVAL = 10
+
 # The trees of ``pyspark.ml`` add up to half the log odds.
 _MARGIN_SCALE = 2
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. The defaults are the base model.
-
-    ``pyspark.ml`` has no L2 penalty on leaves, so the last two settings keep deep trees from fitting noise.
-
-    Attributes:
-        min_leaf_share: the least share of the training weight in a leaf.
-        min_split_gain: a split must lower the variance of its rows' gradients by this much divided by the number of
-            training rows. More data therefore supports more splits, and a round that finds none adds a constant.
-    """
+    """How the trees are grown. The defaults are the base model. ``pyspark.ml`` has no penalty on leaves."""
 
     learning_rate: float = 0.1
     tree_depth: int = 3
     iterations: int = 100
     seed: int = DEFAULT_SEED
-    min_leaf_share: float = 0.002
-    min_split_gain: float = 0.0
 
-    @classmethod
-    def deep(cls, learning_rate: float, tree_depth: int, iterations: int) -> "BoostingSettings":
-        """Settings with the restraint that deep trees and many rounds need."""
-        return cls(learning_rate, tree_depth, iterations, min_leaf_share=0.01, min_split_gain=4.0)
+    def learner(self) -> GBTClassifier:
+        """The estimator. Nothing but the depth limits a tree."""
+        return GBTClassifier(
+            weightCol="weight",
+            stepSize=self.learning_rate,
+            maxDepth=self.tree_depth,
+            maxIter=self.iterations,
+            seed=self.seed,
+            checkpointInterval=min(max(_CHECKPOINT_AFTER_LEAVES >> self.tree_depth, 1), _MAX_CHECKPOINT_INTERVAL),
+        )
 
 
 BASE_SETTINGS = BoostingSettings()
 
 # The learning rate, depth and number of rounds chosen by an earlier search.
-CHOSEN_SETTINGS = BoostingSettings.deep(learning_rate=0.1817321323824161, tree_depth=10, iterations=688)
+CHOSEN_SETTINGS = BoostingSettings(learning_rate=0.1817321323824161, tree_depth=10, iterations=688)
 
 
 @dataclass(frozen=True)
@@ -100,13 +102,14 @@ class BoostedModel:
         walked = self.trees.transform(_with_vector(encoded), {self.trees.leafCol: "leaves"})
         return walked.select(*encoded.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
 
-    def leaf_margins(self) -> list[list[float]]:
-        """What each leaf of each tree adds to the margin, in the numbering of ``with_leaves``."""
-        described_trees = re.split(r"(?m)^ +Tree \d+ ", self.trees.toDebugString)[1:]
-        return [
-            [_MARGIN_SCALE * weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(described_trees, self.trees.treeWeights, strict=True)
-        ]
+    @cached_property
+    def node_arrays(self) -> list[Tree]:
+        """The nodes of every tree, whose leaves are in the order that ``with_leaves`` numbers them in."""
+        spark = self.encoder.rates.table.sparkSession
+        with scratch_path(spark) as path:
+            self.trees.save(path)
+        weights = [_MARGIN_SCALE * weight for weight in self.trees.treeWeights]
+        return read_trees(spark.read.parquet(f"{path}/data"), weights)
 
     def importance_shares(self) -> dict[str, float]:
         """Each feature's share, in percent, of the gain of all splits."""
@@ -127,6 +130,7 @@ class TrainingSet:
     encoder: FeatureEncoder
     rows: DataFrame
     row_count: int
+    is_laid_out: bool = False
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str] = MODEL_FEATURES, weight: str | None = None) -> "TrainingSet":
@@ -141,23 +145,29 @@ class TrainingSet:
         return cls(encoder, rows, row_count)
 
     def fit(self, settings: BoostingSettings = BASE_SETTINGS) -> BoostedModel:
-        """Grow the trees. Rows are laid out by id, so the model does not depend on how the input was divided."""
-        spark = self.rows.sparkSession
+        """Grow the trees."""
         # Boosting checkpoints its residuals to the shared folder, which keeps its lineage short.
-        shared_folder(spark)
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
+        shared_folder(self.rows.sparkSession)
+        return BoostedModel(self.encoder, settings.learner().fit(self._laid_out()))
+
+    @contextmanager
+    def for_many_fits(self) -> Iterator["TrainingSet"]:
+        """The same set, encoded and laid out once. Cached blocks that are lost are made again from a stored table."""
+        rows = replace(self, rows=materialize(self.rows))._laid_out().persist()
+        try:
+            yield replace(self, rows=rows, is_laid_out=True)
+        finally:
+            rows.unpersist()
+
+    def _laid_out(self) -> DataFrame:
+        """The rows divided and ordered by id, so that a model does not depend on how the input was divided."""
+        if self.is_laid_out:
+            return self.rows
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
         tasks = max(worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
-        learner = GBTClassifier(
-            weightCol="weight",
-            stepSize=settings.learning_rate,
-            maxDepth=settings.tree_depth,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            minWeightFractionPerNode=settings.min_leaf_share,
-            minInfoGain=settings.min_split_gain / self.row_count,
-        )
-        laid_out = self.rows.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
-        return BoostedModel(self.encoder, learner.fit(_with_vector(laid_out)))
+        ordered = self.rows.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
+        return _with_vector(ordered).select("label", "weight", "features")
 
 
 def _with_vector(encoded: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ on executors alone, so losing one costs only its running tasks.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="formline-")
+        files.remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -48,12 +50,18 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*rows.columns) if partition_by else stored
 
 
+@contextmanager
+def scratch_path(spark: SparkSession) -> Iterator[str]:
+    """An unused path for the block to write to. What it writes is removed when the application ends."""
+    path = fresh_path(spark, "scratch")
+    yield path
+    files.remove_at_exit(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which is removed when the application ends."""
-    path = fresh_path(rows.sparkSession, "scratch")
-    stored = write_and_read(rows, path)
-    files.remove_at_exit(rows.sparkSession, path)
-    return stored
+    """Compute ``rows`` once into a scratch table."""
+    with scratch_path(rows.sparkSession) as path:
+        return write_and_read(rows, path)
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -15,10 +15,10 @@ from formline.evaluation.cuts import metrics_at_cut
 from formline.evaluation.races import with_top_pick
 from formline.features.cleaning import clean_entries
 from formline.features.matrix import MODEL_FEATURES, NUMERIC_FEATURES, split
-from formline.models import explain, linear, tuning
-from formline.models.boosting import BoostingSettings, TrainingSet
+from formline.models import explain, linear, shapley, tuning
+from formline.models.boosting import CHOSEN_SETTINGS, BoostingSettings, TrainingSet
 from formline.models.encoder import FeatureEncoder
-from formline.models.tuning import SearchSpace, best_round
+from formline.models.tuning import DEFAULT_SPACE, SearchSpace, best_round
 from formline.operators.checks import InputError
 from formline.plans import assessment, explanation, training
 from formline.sources import run_documents
@@ -71,6 +71,28 @@ def test_the_model_ranks_held_out_rows_well(matrix, scores):
     assert scores.where("score not between 0 and 1 or predicted != int(score > 0.5)").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        (CHOSEN_SETTINGS, (0.1817321323824161, 10, 688)),
+        (DEFAULT_SPACE.settings_at((0, 0, 0)), (0.001, 4, 100)),
+        (DEFAULT_SPACE.settings_at((1, 1, 1)), (0.3, 10, 1000)),
+    ],
+)
+def test_the_learner_gets_the_stated_settings_and_no_other_limit(spark, settings, expected):
+    learner = settings.learner()
+
+    assert (learner.getStepSize(), learner.getMaxDepth(), learner.getMaxIter(), learner.getSeed()) == (*expected, 42)
+    assert (learner.getMinInfoGain(), learner.getMinWeightFractionPerNode()) == (0, 0)
+    assert (learner.getMinInstancesPerNode(), learner.getSubsamplingRate()) == (1, 1)
+
+
+def test_the_chosen_settings_keep_growing_deep_trees(matrix):
+    deep = training.fit_model(matrix, replace(CHOSEN_SETTINGS, iterations=33))
+
+    assert [len(tree.leaves) > 100 for tree in deep.node_arrays] == [True] * 33
+
+
 def test_a_fit_on_another_layout_and_other_test_labels_equals_the_saved_model(matrix, scores):
     hidden = matrix.withColumn("label", F.when(F.col("split_name") == "train", F.col("label")).otherwise(0))
     again = training.fit_model(hidden.repartition(5), QUICK).score(split(matrix, "test"))
@@ -161,26 +183,31 @@ def test_contributions_add_up_to_each_rows_log_odds(spark, matrix, model, scores
         assert (row.mean_abs_contribution == 0) == (model.importance_shares()[row.feature] == 0)
 
 
-def test_sampled_contributions_approach_the_exact_shapley_values(spark, matrix):
-    features = ["last_finish_order", "field_size", "best_final_3f"]
-    small = TrainingSet.of(split(matrix, "train"), features).fit(replace(QUICK, tree_depth=3))
-    schema = "entry_id bigint, " + ", ".join(f"{name} double" for name in features)
-    start, goal = (12.0, 18.0, 39.0), (1.0, 8.0, 33.0)
-    coalitions = [frozenset(chosen) for size in range(4) for chosen in combinations(range(3), size)]
-    mixed = [
-        (number, *[(goal if at in chosen else start)[at] for at in range(3)])
-        for number, chosen in enumerate(coalitions)
+def test_contributions_equal_the_definition_over_all_coalitions(spark, matrix):
+    features = ["last_finish_order", "field_size", "best_final_3f", "carried_weight", "jockey"]
+    small = TrainingSet.of(split(matrix, "train"), features).fit(replace(QUICK, tree_depth=8, iterations=3))
+    encoded = np.array(column(small.encode(split(matrix, "test")), "encoded")[:40])
+    rows, background = encoded[:10], encoded[10:]
+    coalitions = [frozenset(chosen) for size in range(6) for chosen in combinations(range(5), size)]
+    mixed = [np.where([at in it for at in range(5)], row, background) for it in coalitions for row in rows]
+    mixes = small_table(spark, list(enumerate(np.vstack(mixed).tolist())), "entry_id bigint, encoded array<double>")
+    margins = np.reshape(column(small.with_margin(mixes), "margin"), (len(coalitions), len(rows), -1))
+    worth = dict(zip(coalitions, margins.mean(axis=2), strict=True))
+    exact = [
+        sum((worth[it | {at}] - worth[it]) / 5 / math.comb(4, len(it)) for it in coalitions if at not in it)
+        for at in range(5)
     ]
-    margins = column(small.with_margin(small.encode(small_table(spark, mixed, schema))), "margin")
-    worth = dict(zip(coalitions, margins, strict=True))
-    exact = {
-        name: sum((worth[it | {at}] - worth[it]) / 3 / math.comb(2, len(it)) for it in coalitions if at not in it)
-        for at, name in enumerate(features)
-    }
-
-    background = small_table(spark, [(number, *start) for number in range(2000)], schema)
-    found = explain.shapley_values(small, small_table(spark, [(1, *goal)], schema), background, background_rows=2000)
-    assert {row.feature: row.contribution for row in found.collect()} == pytest.approx(exact, abs=0.02)
+
+    np.testing.assert_allclose(shapley.contributions(small.node_arrays, rows, background).T, exact, atol=1e-12)
+
+
+def test_another_background_of_the_default_size_hardly_moves_the_contributions(matrix, model):
+    def contributions(seed):
+        parts = shapley.shapley_values(model, split(matrix, "test"), split(matrix, "train"), seed=seed)
+        return parts.orderBy("entry_id", "feature").toPandas()["contribution"]
+
+    first, second = contributions(42), contributions(43)
+    assert 0 < (first - second).abs().mean() < 0.1 * first.abs().mean()
 
 
 def test_calibrated_evaluation_follows_from_its_written_scores(spark, matrix, output):
