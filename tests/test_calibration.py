@@ -2,11 +2,12 @@ import numpy as np
 import pytest
 
 from formline.evaluation.curves import score_counts
-from formline.models import isotonic
+from formline.models import isotonic, sigmoid
 from formline.models.calibration import compare_calibrations
 from formline.models.isotonic import fit_isotonic, with_isotonic_score
 from formline.models.sigmoid import fit_sigmoid
 from formline.queries import forecasters
+from formline.session import session_setting
 from formline.workspace import materialize
 from tests.support import add_file, assert_same_rows, scored_rows, table
 
@@ -55,6 +56,21 @@ def test_isotonic_maps_pooled_over_several_levels_equal_the_formula(spark, group
         np.testing.assert_allclose(mapped[name]["isotonic_score"], expected, atol=1e-12, err_msg=name)
 
 
+def test_isotonic_steps_are_pooled_across_batches(spark, groups):
+    counts = materialize(score_counts(scored_rows(spark, **groups), BY))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        in_small_batches = fit_isotonic(counts, BY).toArrow()
+
+    assert_same_rows(fit_isotonic(counts, BY), in_small_batches)
+
+
+def test_a_sigmoid_fit_that_has_not_converged_fails(spark, groups, monkeypatch):
+    monkeypatch.setattr(sigmoid, "_MAX_STEPS", 1)
+
+    with pytest.raises(RuntimeError, match="still moving"):
+        fit_sigmoid(score_counts(scored_rows(spark, **groups), BY), BY)
+
+
 def test_sigmoid_maps_have_no_gradient_left(spark, groups):
     fits = fit_sigmoid(score_counts(scored_rows(spark, **groups), BY), BY).collect()
 
