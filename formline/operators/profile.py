@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from formline.operators.running import with_row_number
@@ -15,6 +15,12 @@ ALL = "all"
 # 2^14 registers give distinct counts a standard error below 1%.
 _DISTINCT_SKETCH_BITS = 14
 
+# A quantile sketch of this size errs by about 0.01% of the rows.
+_QUANTILE_SKETCH_SIZE = 32_768
+
+# The sketches of so many tasks are merged first, so that no single task has to merge those of all.
+_FAN_IN = 256
+
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Coverage, minimum, mean and maximum of each column, per value of ``by`` and for ``all``."""
@@ -52,19 +58,21 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_row_number(counts, ["column_name"], order, "value_rank")
 
 
-def approx_percentiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 1e-4) -> DataFrame:
-    """Percentiles 1 to 99 of each column that has values, each off by at most ``rank_error`` of the rows."""
-    shares = [percent / 100 for percent in range(1, 100)]
+def approx_percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Percentiles 1 to 99 of each column that has values, each off by about 0.01% of the rows at most."""
 
     def statistics(value: Column) -> list[Column]:
-        percentiles = F.percentile_approx(value, shares, math.ceil(1 / rank_error))
-        return [F.count(value).alias("filled_count"), percentiles.alias("percentiles")]
+        return [F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch"), F.count(value).alias("filled")]
 
+    percentiles = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in range(1, 100)]))
     return (
-        _in_few_tasks(rows)
+        _by_neighbouring_tasks(rows)
         .agg(_per_feature(columns, statistics).alias("features"))
         .select(F.inline("features"))
-        .select("feature", "filled_count", F.posexplode("percentiles"))
+        .where("filled > 0")
+        .groupBy("feature")
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("filled").alias("filled_count"))
+        .select("feature", "filled_count", F.posexplode(percentiles))
         .select("feature", (F.col("pos") + 1).alias("percent_no"), "filled_count", F.col("col").alias("quantile_value"))
     )
 
@@ -95,26 +103,26 @@ def approx_frequent_values(rows: DataFrame, columns: Sequence[str], share: float
     Values down to half that share may appear too. The sketch errs by less than a quarter of the share, so cutting
     its estimates at three quarters keeps both promises.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(tracked)).alias("items"),
-        )
-        for name in columns
-    ]
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
+
+    def estimates(name: str) -> Column:
+        items = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", name, tracked), listed)
+        return F.struct(F.lit(name).alias("column_name"), items.alias("items"))
+
+    sketches = [F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in columns]
     return (
-        _in_few_tasks(rows)
-        .agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
+        _by_neighbouring_tasks(rows)
+        .agg(F.count("*").alias("total_rows"), *sketches)
+        .groupBy(F.lit(ALL))
+        .agg(F.sum("total_rows").alias("total_rows"), F.array(*map(estimates, columns)).alias("sketches"))
         .select("total_rows", F.inline("sketches"))
         .select("column_name", F.inline("items").alias("cell_value", "estimated_rows"), "total_rows")
         .where(F.col("cell_value").isNotNull() & (F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")))
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges the sketches of all the others, so their number follows the cluster's size, not the table's."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+def _by_neighbouring_tasks(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_tasks", F.floor(F.spark_partition_id() / _FAN_IN)).groupBy("_tasks")
 
 
 def _per_feature(columns: Sequence[str], statistics: Callable[[Column], list[Column]]) -> Column:

@@ -5,6 +5,7 @@ A thin sample shows which groups are long and supplies cut points along their or
 work is divided: every row is processed, and any choice of cut points gives the same results.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from formline.operators.ranking import top_k
+
 SEGMENT_ROWS_SETTING = "spark.formline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 131_072
 
@@ -19,7 +22,9 @@ DEFAULT_SEGMENT_ROWS = 131_072
 MAX_CUTS = 32_768
 
 _SAMPLES_PER_SEGMENT = 8
-_SAMPLE_TASKS = 8
+
+# The sample is thinned to its bound in independent parts of this size, so that many tasks can share a large one.
+_SAMPLES_PER_PART = 512
 
 
 @dataclass(frozen=True)
@@ -76,14 +81,14 @@ def order_groups(
     """
     uncut = OrderedGroups(keys, order)
     segment_rows = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    sample = (
+    parts = math.ceil(MAX_CUTS * _SAMPLES_PER_SEGMENT / _SAMPLES_PER_PART)
+    drawn = (
         rows.select(uncut.position().alias("position"), F.xxhash64(*(sample_by or [*keys, *order])).alias("draw"))
         .where(f"draw % {max(1, segment_rows // _SAMPLES_PER_SEGMENT)} = 0")
         .distinct()
-        .coalesce(_SAMPLE_TASKS)
-        .orderBy("draw")
-        .limit(MAX_CUTS * _SAMPLES_PER_SEGMENT)
+        .selectExpr("*", f"pmod(xxhash64(draw), {parts}) AS part")
     )
+    sample = top_k(drawn, ["part"], ["draw"], MAX_CUTS * _SAMPLES_PER_SEGMENT // parts, "nth").repartition(1)
     found = (
         sample.selectExpr("position", "row_number() OVER (PARTITION BY position.p0 ORDER BY position) AS sample_no")
         .where(f"sample_no % {_SAMPLES_PER_SEGMENT} = 0")

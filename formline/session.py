@@ -32,6 +32,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_FITTED_SETTING = "spark.formline.fittedShufflePartitions"
 
 # Entries take about twenty times their Parquet size in memory, so this much input fills a task's share of an executor.
 _INPUT_BYTES_PER_PARTITION = 16 << 20
@@ -49,13 +50,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def shuffles_are_chosen(spark: SparkSession) -> bool:
+    """Whether the caller or the cluster, and not ``size_shuffles``, has set the number of shuffle partitions."""
+    return spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) not in (None, spark.conf.get(_FITTED_SETTING, None))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Fit the number of shuffle partitions to the input and the cluster, unless it has been set.
+    """Fit the number of shuffle partitions to the cluster and the largest input so far, unless it has been chosen.
 
     Adaptive execution merges partitions that turn out small, but it cannot divide those of a window or an aggregate.
     """
-    needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MAX_SHUFFLE_PARTITIONS)
-    _set_unless_chosen(spark, SHUFFLE_PARTITIONS_SETTING, str(max(needed, spark.sparkContext.defaultParallelism)))
+    if not shuffles_are_chosen(spark):
+        needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MAX_SHUFFLE_PARTITIONS)
+        so_far = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+        for name in (SHUFFLE_PARTITIONS_SETTING, _FITTED_SETTING):
+            spark.conf.set(name, str(max(needed, so_far)))
 
 
 @contextmanager

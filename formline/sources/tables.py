@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formline.session import shuffles_are_chosen, size_shuffles
 from formline.sources import files
 
 SCHEMAS = {
@@ -44,15 +45,25 @@ _BATCH_BYTES_PER_CORE = 256 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns it really has, so that jobs can name those it lacks."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    _size_shuffles_for(spark, f"{data_dir}/{name}.parquet")
+    return table
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per matching file anywhere below ``folder``: ``path``, ``folder_name``, ``file_name`` and ``content``."""
+    """One row per matching file anywhere below ``folder``, with its ``path``, ``length`` and ``content``.
+
+    ``relative_path``, ``folder_name`` and ``file_name`` stay the same when ``folder`` is moved.
+    """
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    _size_shuffles_for(spark, folder)
     names = F.split("path", "/")
-    return found.select(
-        "path", F.element_at(names, -2).alias("folder_name"), F.element_at(names, -1).alias("file_name"), "content"
+    return found.drop("modificationTime").withColumns(
+        {
+            "relative_path": F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2)),
+            "folder_name": F.element_at(names, -2),
+            "file_name": F.element_at(names, -1),
+        }
     )
 
 
@@ -76,3 +87,8 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _size_shuffles_for(spark: SparkSession, path: str) -> None:
+    if not shuffles_are_chosen(spark):
+        size_shuffles(spark, files.total_bytes(spark, path))

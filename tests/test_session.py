@@ -1,6 +1,7 @@
 import pytest
 
 from formline.session import SHUFFLE_PARTITIONS_SETTING, build_session, session_setting, size_shuffles
+from formline.sources.tables import read_table
 
 
 @pytest.mark.parametrize(("input_bytes", "partitions"), [(0, 0), (1 << 40, 65_536), (100 << 40, 131_072)])
@@ -13,6 +14,17 @@ def test_shuffles_grow_with_the_input_and_use_every_core(spark, input_bytes, par
     assert chosen == max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def test_reading_a_table_sizes_the_shuffles_for_the_largest_so_far(spark, tiny_dir):
+    with session_setting(spark, SHUFFLE_PARTITIONS_SETTING, "1"):
+        spark.conf.unset(SHUFFLE_PARTITIONS_SETTING)
+        read_table(spark, tiny_dir, "race_cards")
+        assert int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)) == spark.sparkContext.defaultParallelism
+
+        size_shuffles(spark, 1 << 40)
+        read_table(spark, tiny_dir, "race_cards")
+        assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == "65536"
+
+
 def test_settings_that_were_chosen_stay(spark):
     with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
         size_shuffles(build_session(), 1 << 40)

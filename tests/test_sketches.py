@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.operators import profile
+from tests.support import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +20,11 @@ def rows(spark):
     )
 
 
+@pytest.fixture(autouse=True)
+def merges_in_two_levels(monkeypatch):
+    monkeypatch.setattr(profile, "_FAN_IN", 3)
+
+
 @pytest.fixture(scope="module")
 def exact(rows):
     return rows.toPandas()
@@ -54,3 +60,11 @@ def test_frequent_values_keep_their_bounds(rows, exact):
         assert (row.column_name, row.total_rows) == ("name", total)
         assert counts[row.cell_value] >= 0.001 * total
         assert row.estimated_rows == pytest.approx(counts[row.cell_value], abs=0.001 * total)
+
+
+@pytest.mark.parametrize(
+    ("sketch", "name"), [(profile.approx_percentiles, "number"), (profile.approx_frequent_values, "name")]
+)
+def test_sketches_are_made_at_the_full_width_of_the_scan(rows, sketch, name):
+    assert "Coalesce" not in executed_plan(sketch(rows, [name]))
+    assert sketch(rows.where("part = 'none'"), [name]).collect() == []
