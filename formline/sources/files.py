@@ -1,5 +1,9 @@
 """Listings and small marker files on whatever file system a path names (local, HDFS or an object store)."""
 
+import re
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none when it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def child_names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, last first; none when it does not exist. Each is fetched when asked for."""
+    # Unlike a listing, the matches of a pattern come sorted.
+    file_system, pattern = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/*")
+    children = file_system.globStatus(pattern) or ()
+    return (children[index].getPath().getName() for index in reversed(range(len(children))))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -66,6 +70,13 @@ def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def for_tasks(qualified_path: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system, and the path on it, through which Python tasks reach a ``qualified`` path."""
+    if qualified_path.startswith("file:"):
+        return LocalFileSystem(), qualified_path.removeprefix("file:")
+    return FileSystem.from_uri(qualified_path.replace("s3a://", "s3://", 1))
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -30,8 +30,7 @@ class Version(NamedTuple):
 @contextmanager
 def new_version(spark: SparkSession, folder: str, **notes: object) -> Iterator[str]:
     """Yield the path of the next version, and mark it complete when the block ends without an error."""
-    numbers = _version_numbers(spark, folder)
-    path = _version_path(folder, max(numbers, default=0) + 1)
+    path = _version_path(folder, next(_numbers_descending(spark, folder), 0) + 1)
     yield path
     files.write_text(spark, f"{path}/{_MARKER}", json.dumps(notes))
 
@@ -44,10 +43,15 @@ def publish(rows: DataFrame, folder: str, name: str, *partition_by: str) -> Data
 
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The complete versions, newest first."""
-    for number in reversed(_version_numbers(spark, folder)):
+    for number in _numbers_descending(spark, folder):
         path = _version_path(folder, number)
         if files.exists(spark, f"{path}/{_MARKER}"):
-            yield Version(path, json.loads(files.read_text(spark, f"{path}/{_MARKER}")))
+            yield read_version(spark, path)
+
+
+def read_version(spark: SparkSession, path: str) -> Version:
+    """The complete version at ``path``."""
+    return Version(path, json.loads(files.read_text(spark, f"{path}/{_MARKER}")))
 
 
 def has_version(spark: SparkSession, folder: str) -> bool:
@@ -62,9 +66,9 @@ def current_version(spark: SparkSession, folder: str) -> str:
     raise FileNotFoundError(f"no complete output in {folder}")
 
 
-def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, files.child_names(spark, folder))
-    return [int(match[1]) for match in matches if match]
+def _numbers_descending(spark: SparkSession, folder: str) -> Iterator[int]:
+    matches = map(_VERSION_NAME.fullmatch, files.child_names_descending(spark, folder))
+    return (int(match[1]) for match in matches if match)
 
 
 def _version_path(folder: str, number: int) -> str:

@@ -67,6 +67,28 @@ def test_many_updates_are_folded_into_one_version(spark, output):
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, output):
+    stored = KeyedTable(spark, output, ["key"], max_updates=4)
+    stored.write(spark.range(200_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    first_files = set(stored.read().inputFiles())
+    for batch in range(30):
+        stored.update(pairs(spark, (batch % 7, f"batch {batch}")), pairs(spark, (batch % 7, None), (100 + batch, None)))
+
+    assert first_files < set(stored.read().inputFiles())
+    assert len({Path(file).parents[1] for file in stored.read().inputFiles()}) <= 4
+    assert stored.read().count() == 200_000 - 30
+    assert dict(stored.read().where("key < 7").collect()) == {batch % 7: f"batch {batch}" for batch in range(30)}
+
+
+def test_versions_are_found_in_a_folder_whose_name_looks_like_a_pattern(spark, tmp_path):
+    folder = str(tmp_path / "a [b] {c,d}*")
+    for _ in range(12):
+        with new_version(spark, folder):
+            pass
+
+    assert current_version(spark, folder) == f"{folder}/v00000012"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
