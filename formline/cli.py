@@ -5,13 +5,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.config import DEFAULT_CONFIG, TARGETS, FeatureConfig
-from formline.models.boosting import BoostingSettings
+from formline.config import TARGETS, FeatureConfig
+from formline.models.boosting import BASE_SETTINGS, BoostingSettings
 from formline.operators.checks import InputError
 from formline.plans.assessment import read_best_settings
 from formline.queries import collection, entries, experiments, features, forecasters, models, streams
@@ -26,6 +26,12 @@ _PLAIN_OPTIONS = {
     "features": {"nargs": "+", "metavar": "NAME", "help": "the feature columns to keep"},
     "trials": {"type": int, "help": "how many settings to try"},
     "model_dir": {"metavar": "DIR", "help": "the output folder of a job that saved a model"},
+    "matrix_dir": {"metavar": "DIR", "help": "start from the model matrix in this output folder"},
+    "model_name": {"metavar": "NAME", "help": "the forecaster name to log the scores under"},
+    "champion": {"metavar": "NAME", "help": "the forecaster to compare the others with"},
+    "experiment": {"metavar": "NAME", "help": "the experiment to record the run in"},
+    "evaluation": {"choices": list(models.EVALUATIONS), "help": "the evaluation to run"},
+    "background_rows": {"type": int, "metavar": "ROWS", "help": "how many training rows to explain against"},
     "map_dirs": {"nargs": 2, "metavar": ("ISOTONIC", "SIGMOID"), "help": "the output folders of both calibrations"},
     "run_time": {"type": datetime.fromisoformat, "metavar": "ISO_TIME", "help": "the time to stamp on run documents"},
 }
@@ -81,31 +87,33 @@ def _add_options(command: argparse.ArgumentParser, query: Query) -> None:
         if name in accepted:
             command.add_argument(_flag(name), default=accepted[name].default, **option)
     if "config" in accepted:
-        years = command.add_argument_group("years and target")
-        years.add_argument("--start-year", type=int, default=DEFAULT_CONFIG.start_year, help="first year to load")
-        years.add_argument("--end-year", type=int, default=DEFAULT_CONFIG.end_year, help="first year not to load")
-        years.add_argument("--test-year", type=int, default=DEFAULT_CONFIG.test_year, help="the year held out")
-        years.add_argument("--target", choices=TARGETS, default=DEFAULT_CONFIG.target, help="what label 1 means")
+        usual, group = accepted["config"].default, command.add_argument_group("years, target and goings")
+        group.add_argument("--start-year", type=int, help=f"first year to load; default {usual.start_year}")
+        group.add_argument("--end-year", type=int, help=f"first year not to load; default {usual.end_year}")
+        group.add_argument("--test-year", type=int, help=f"the year held out; default {usual.test_year}")
+        group.add_argument("--target", choices=TARGETS, help=f"what label 1 means; default {usual.target}")
+        group.add_argument("--bad-goings", nargs="+", metavar="GOING", help=f"default {' '.join(usual.bad_goings)}")
     if "settings" in accepted:
         boosting = command.add_argument_group("boosting")
         boosting.add_argument("--tuned", metavar="DIR", help="use the best settings in this output of a search")
         for field in fields(BoostingSettings):
-            default = getattr(accepted["settings"].default, field.name)
-            boosting.add_argument(_flag(field.name), type=field.type, default=default, help=f"default {default}")
+            default = getattr(accepted["settings"].default or BASE_SETTINGS, field.name)
+            boosting.add_argument(_flag(field.name), type=field.type, help=f"default {default}")
 
 
 def _parameters(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
     """The query's keyword arguments."""
 
-    def filled(kind: type) -> object:
-        return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
+    def given(kind: type) -> dict[str, object]:
+        return {field.name: value for field in fields(kind) if (value := getattr(options, field.name)) is not None}
 
     accepted = inspect.signature(options.query).parameters
     parameters = {name: getattr(options, name) for name in ("output", *_PLAIN_OPTIONS) if name in accepted}
     if "config" in accepted:
-        parameters["config"] = filled(FeatureConfig)
-    if "settings" in accepted:
-        parameters["settings"] = read_best_settings(spark, options.tuned) if options.tuned else filled(BoostingSettings)
+        parameters["config"] = replace(accepted["config"].default, **given(FeatureConfig))
+    if "settings" in accepted and (options.tuned or given(BoostingSettings)):
+        start = read_best_settings(spark, options.tuned) if options.tuned else accepted["settings"].default
+        parameters["settings"] = replace(start or BASE_SETTINGS, **given(BoostingSettings))
     return parameters
 
 

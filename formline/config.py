@@ -1,5 +1,6 @@
 """Settings shared by the feature and model jobs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 TARGETS = ("top3", "win")
 
+# The goings that count as a bad track by default: heavy and very heavy.
+BAD_GOINGS = ("重", "不良")
+
 
 @dataclass(frozen=True)
 class FeatureConfig:
@@ -17,14 +21,17 @@ class FeatureConfig:
         end_year: first file year not to load.
         test_year: races of this calendar year are the test split, earlier ones the training split.
         target: ``top3`` for a place among the first three, ``win`` for first place.
+        bad_goings: the goings that count as a bad track, spelled exactly as in the entries.
     """
 
     start_year: int = 2018
     end_year: int = 2023
     test_year: int = 2022
     target: str = "top3"
+    bad_goings: Sequence[str] = BAD_GOINGS
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "bad_goings", tuple(self.bad_goings))
         if self.target not in TARGETS:
             raise ValueError(f"target must be one of {', '.join(TARGETS)}, not {self.target!r}")
         if self.start_year >= self.end_year:

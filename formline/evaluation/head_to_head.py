@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.evaluation.races import STANDARD_PICKS
-from formline.operators.joins import with_group_size
+from formline.operators.joins import lookup, with_group_size
 from formline.workspace import materialize
 
 MODELS_PER_PANEL = 256
@@ -38,6 +38,26 @@ def compare_models(races: DataFrame, models_per_panel: int = MODELS_PER_PANEL) -
     )
 
 
+def compare_with_champion(races: DataFrame, champion: str | None = None) -> DataFrame:
+    """Every other model against one, on the races they share. Without a name, that is the one with the most races.
+
+    Unlike ``compare_models``, the work and the result grow only in proportion to the number of models.
+    """
+    results = materialize(races.select("race_id", "model_name", "hits"))
+    busiest = results.groupBy("model_name").count().agg(F.min_by("model_name", F.struct(-F.col("count"), "model_name")))
+    is_champion = F.col("model_name") == (champion or busiest.first()[0])
+    standard = results.where(is_champion).toDF("race_id", "champion", "champion_hits")
+    shared, lead = lookup(results.where(~is_champion), standard, ["race_id"], "inner"), F.expr("hits - champion_hits")
+    return shared.groupBy("model_name", "champion").agg(
+        F.count("*").alias("races"),
+        (F.avg("hits") / STANDARD_PICKS).alias("model_precision"),
+        (F.avg("champion_hits") / STANDARD_PICKS).alias("champion_precision"),
+        F.count_if(lead > 0).alias("model_better"),
+        F.count_if(lead < 0).alias("champion_better"),
+        (F.stddev_samp(lead) / F.sqrt(F.count("*")) / STANDARD_PICKS).alias("std_error"),
+    )
+
+
 def _scoreboards(races: DataFrame, models_per_panel: int) -> DataFrame:
     """In how many ``races`` the panel ``home`` met the panel ``away``, or met itself when that is null."""
     results = with_group_size(materialize(races.select("race_id", "model_name", "hits")), ["race_id"], "models")

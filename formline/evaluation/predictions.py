@@ -5,9 +5,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formline.evaluation.races import pick_order
+from formline.features.runners import with_horse_name
 from formline.functions.metrics import DEFAULT_CUT, confusion_counts, row_metrics
 from formline.functions.times import utc_date
 from formline.operators.checks import require_columns
+from formline.operators.ranking import top_k
 
 BY_MODEL = ("model_name",)
 
@@ -29,6 +32,18 @@ def usable_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_usable()).withColumn("label", F.col("outcome"))
 
 
+def first_picks(predictions: DataFrame, count: int) -> DataFrame:
+    """Each forecaster's ``count`` highest scores in every race, run or not, numbered as ``pick_rank``."""
+    scored = predictions.where(has_valid_score() & F.col("race_id").isNotNull())
+    return top_k(scored, [*BY_MODEL, "race_id"], pick_order("prediction_id"), count, "pick_rank")
+
+
+def most_confident(usable: DataFrame, entries: DataFrame, count: int = 10) -> DataFrame:
+    """Each forecaster's highest scores, numbered as ``list_rank``, with the horse and what happened."""
+    named = with_horse_name(top_k(usable, BY_MODEL, [F.desc("score"), "prediction_id"], count, "list_rank"), entries)
+    return named.select(*BY_MODEL, "list_rank", "prediction_id", "race_id", "horse_no", "horse", "score", "outcome")
+
+
 def daily_metrics(predictions: DataFrame) -> DataFrame:
     """Volume, calibration and row metrics of each forecaster per UTC day. Also works on streams."""
     score, label = F.when(is_usable(), F.col("score")), F.when(is_usable(), F.col("outcome"))

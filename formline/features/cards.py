@@ -1,10 +1,19 @@
 """Features of declared runners, from the results known before race day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formline.config import BAD_GOINGS
 from formline.features.cleaning import KEPT, is_jump
-from formline.features.matrix import MODEL_FEATURES, typed_features, with_field_size, with_runner_features
+from formline.features.matrix import (
+    MODEL_FEATURES,
+    RUNNER_FEATURES,
+    typed_features,
+    with_field_size,
+    with_runner_features,
+)
 from formline.functions.text import finite
 from formline.operators.checks import require_columns
 from formline.operators.joins import rows_with_keys
@@ -46,20 +55,19 @@ def usable_cards(cards: DataFrame) -> DataFrame:
     return kept.withColumn("carried_weight", finite(F.col("carried_weight")))
 
 
-def card_runner_features(cards: DataFrame, entries: DataFrame) -> DataFrame:
-    """Ids and typed features of the usable cards, all but ``field_size``.
+def card_runner_features(declared: DataFrame, results: DataFrame, bad_goings: Sequence[str] = BAD_GOINGS) -> DataFrame:
+    """Ids and typed features of usable cards, all but ``field_size``.
 
     The cards are placed among their horses' results and go through the same code as the training rows, so the
     features of training and scoring cannot drift apart.
     """
-    declared = usable_cards(cards)
-    results = rows_with_keys(entries.select(*RESULT_COLUMNS), declared.select("horse"))
-    careers = declared.unionByName(results, allowMissingColumns=True)
-    features = with_runner_features(careers, row_id=("entry_id", "card_id")).where(F.col("finish").isNull())
-    return features.select(*CARD_IDS, *typed_features([name for name in MODEL_FEATURES if name != "field_size"]))
+    careers = declared.unionByName(results.select(*RESULT_COLUMNS), allowMissingColumns=True)
+    features = with_runner_features(careers, ("entry_id", "card_id"), bad_goings).where(F.col("finish").isNull())
+    return features.select(*CARD_IDS, *typed_features(RUNNER_FEATURES))
 
 
-def card_features(cards: DataFrame, entries: DataFrame) -> DataFrame:
+def card_features(cards: DataFrame, entries: DataFrame, bad_goings: Sequence[str] = BAD_GOINGS) -> DataFrame:
     """Ids and all model features of the usable cards. The field is the race's usable cards."""
-    features = with_field_size(card_runner_features(cards, entries), usable_cards(cards))
-    return features.select(*CARD_IDS, *MODEL_FEATURES)
+    declared = usable_cards(cards)
+    features = card_runner_features(declared, rows_with_keys(entries, declared.select("horse")), bad_goings)
+    return with_field_size(features, declared).select(*CARD_IDS, *MODEL_FEATURES)

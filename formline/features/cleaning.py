@@ -48,6 +48,14 @@ def with_drop_reason(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) ->
     return _with_parsed(raw).withColumn("reason", _reason(config)).drop(*_PARSED.values())
 
 
+def sorted_lines(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each line's ``reason``, with its ``clean`` form when it is kept and its ``raw`` form when it is damaged."""
+    clean, reason = F.struct(*[_cleaned(name, data_type) for name, data_type in raw.dtypes]), F.col("reason")
+    judged = _with_parsed(raw).withColumn("reason", _reason(config))
+    damaged = F.when(reason.isin(*DAMAGE_REASONS), F.struct(*raw.columns))
+    return judged.select(reason, F.when(reason == KEPT, clean).alias("clean"), damaged.alias("raw"))
+
+
 def _with_parsed(raw: DataFrame) -> DataFrame:
     require_columns(raw, REQUIRED_COLUMNS, "entries")
     return raw.select("*", _parsed_cells())

@@ -10,19 +10,20 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formline.config import BAD_GOINGS
 from formline.functions.bins import rest_category
 from formline.operators.checks import available, require_columns
 from formline.operators.running import Running, running_last, running_min, running_sum, with_running
 from formline.operators.segments import order_groups
 
-# The goings that count as a bad track: heavy and very heavy.
-BAD_GOINGS = ("重", "不良")
-
 # Earlier starts on bad tracks that make a horse experienced there.
 EXPERIENCED_STARTS = 2
 
 ENTRY_ID = ("entry_id",)
 
+# The column that sums up the starts of a horse that are not among the rows at hand.
+CAREER = "career"
+
 # What is remembered of the previous start, and the features that hold it.
 _PREVIOUS_START = {
     "race_date": "last_race_date",
@@ -34,7 +35,7 @@ _PREVIOUS_START = {
 
 def is_bad_track(bad_goings: Sequence[str] = BAD_GOINGS) -> Column:
     """Whether the row's going is bad; false when it is unknown."""
-    return F.coalesce(F.col("going").isin(*bad_goings), F.lit(False))
+    return F.coalesce(F.col("going").isin(list(bad_goings)), F.lit(False))
 
 
 def with_history(
@@ -44,7 +45,8 @@ def with_history(
 
     Starts are ordered by date, race and ``row_id``. A row without a horse has no history. A row without a ``finish``
     is a declared runner: it sees the starts of earlier days only and is nobody's history. Features of the optional
-    columns ``race_class`` and ``final_3f`` are left out when those are absent.
+    columns ``race_class`` and ``final_3f`` are left out when those are absent. Where the rows have a ``CAREER``, their
+    history goes on from it.
     """
     require_columns(entries, [*row_id, "horse", "race_date", "race_id", "finish", "going"], "clean entries")
     rows = entries.withColumns(
@@ -56,7 +58,25 @@ def with_history(
     order = ["race_date", _has_run(), "race_id", *row_id]
     careers = order_groups(rows, ["horse", "_nameless"], order, sample_by=row_id)
     running = _career_so_far(*available(entries, _PREVIOUS_START))
-    return with_running(rows, careers, **running).select("*", "_previous.*").drop("_previous", "_nameless")
+    history = with_running(rows, careers, **running)
+    if CAREER in entries.columns:
+        history = history.withColumns(_after_career(running))
+    return history.select("*", "_previous.*").drop("_previous", "_nameless", CAREER)
+
+
+def career_totals(entries: DataFrame, bad_goings: Sequence[str] = BAD_GOINGS) -> DataFrame:
+    """Each horse's ``last_date`` and its ``CAREER`` after all its entries, which may themselves go on from one."""
+    running, place = _career_so_far(*available(entries, _PREVIOUS_START)), F.struct("race_date", "race_id", "entry_id")
+    totals = [
+        (F.max_by(item.value, place) if item.needs_order else item.fold(item.value)).alias(name)
+        for name, item in running.items()
+    ]
+    earlier = [F.first(name).alias(name) for name in available(entries, [CAREER])]
+    starts = entries.dropna(subset="horse").withColumn("is_bad_track", is_bad_track(bad_goings).cast("int"))
+    horses = starts.groupBy("horse").agg(F.max("race_date").alias("last_date"), *totals, *earlier)
+    if earlier:
+        horses = horses.withColumns(_after_career(running))
+    return horses.select("horse", "last_date", F.struct(*running).alias(CAREER))
 
 
 def with_rest_features(history: DataFrame) -> DataFrame:
@@ -85,13 +105,13 @@ def fill_track_means(features: DataFrame, *, before_year: int | None = None) ->
     return filled.withColumn("bad_tracks_avg_rank", F.coalesce("bad_tracks_avg_rank", "all_tracks_avg_rank"))
 
 
-def horse_state(entries: DataFrame) -> DataFrame:
+def horse_state(entries: DataFrame, bad_goings: Sequence[str] = BAD_GOINGS) -> DataFrame:
     """One row per horse with its history after its last start. A plain aggregate, so it also works on streams."""
     last_start = F.struct(*[F.col(source).alias(name) for source, name in _PREVIOUS_START.items()])
     totals = {
         "all_tracks_avg_rank": F.avg("finish"),
-        "bad_tracks_count": F.count_if(is_bad_track()),
-        "bad_tracks_avg_rank": F.avg(F.when(is_bad_track(), F.col("finish"))),
+        "bad_tracks_count": F.count_if(is_bad_track(bad_goings)),
+        "bad_tracks_avg_rank": F.avg(F.when(is_bad_track(bad_goings), F.col("finish"))),
         "best_final_3f": F.min("final_3f"),
     }
     return (
@@ -106,6 +126,10 @@ def horse_state(entries: DataFrame) -> DataFrame:
     )
 
 
+def _after_career(running: dict[str, Running]) -> dict[str, Column]:
+    return {name: item.merge(F.col(CAREER)[name], F.col(name)) for name, item in running.items()}
+
+
 def _has_run() -> Column:
     return F.col("finish").isNotNull()
 

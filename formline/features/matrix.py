@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formline.config import DEFAULT_CONFIG, FeatureConfig
+from formline.config import BAD_GOINGS, DEFAULT_CONFIG, FeatureConfig
 from formline.features.history import ENTRY_ID, with_history, with_rest_features, with_track_features
 from formline.functions.bins import age_category
 from formline.functions.text import category_text
@@ -34,6 +34,7 @@ FEATURE_MEANINGS = {
     "field_size": "number of runners in the race",
 }
 MODEL_FEATURES = tuple(FEATURE_MEANINGS)
+RUNNER_FEATURES = tuple(name for name in MODEL_FEATURES if name != "field_size")
 
 CATEGORICAL_FEATURES = (
     "interval_category",
@@ -53,21 +54,25 @@ NUMERIC_FEATURES = tuple(name for name in MODEL_FEATURES if name not in CATEGORI
 # The training and test tables hold the features in their natural types and without the horse's sex and age.
 FEATURE_SET_FEATURES = tuple(name for name in MODEL_FEATURES if name not in ("sex", "age_category"))
 
+# Columns that are no features, but that calibration, weighted training and the comparison with the odds need.
+TRAINING_AIDS = ("horse", "sample_weight", "log_odds")
+
 # Carried weight is scaled to half kilograms above this weight.
 BASE_WEIGHT = 48
 
 
-def with_features(entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, fields: DataFrame | None = None) -> DataFrame:
-    """Add every feature to clean entries.
-
-    ``entries`` must hold whole careers. When it does not hold whole races too, ``fields`` supplies the rows to count.
-    """
-    return with_field_size(with_runner_features(entries, row_id), entries if fields is None else fields)
+def with_features(
+    entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, bad_goings: Sequence[str] = BAD_GOINGS
+) -> DataFrame:
+    """Add every feature to clean entries, which must hold whole careers and whole races."""
+    return with_field_size(with_runner_features(entries, row_id, bad_goings), entries)
 
 
-def with_runner_features(entries: DataFrame, row_id: Sequence[str] = ENTRY_ID) -> DataFrame:
+def with_runner_features(
+    entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, bad_goings: Sequence[str] = BAD_GOINGS
+) -> DataFrame:
     """Add the features that do not depend on the other runners of the race."""
-    features = with_track_features(with_rest_features(with_history(entries, row_id)))
+    features = with_track_features(with_rest_features(with_history(entries, row_id, bad_goings)))
     return features.withColumn("age_category", _age_category()) if "age" in entries.columns else features
 
 
@@ -90,23 +95,21 @@ def feature_sets(
     entries: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, row_id: Sequence[str] = ENTRY_ID
 ) -> DataFrame:
     """The labelled training and test rows with those features whose source columns exist."""
-    features = with_features(entries, row_id)
+    features = with_features(entries, row_id, config.bad_goings)
     return features.where(F.year("race_date") <= config.test_year).select(
         *row_id, "race_id", *_split_and_label(config), *available(features, FEATURE_SET_FEATURES)
     )
 
 
 def model_matrix(
-    entries: DataFrame,
-    config: FeatureConfig = DEFAULT_CONFIG,
-    features: Sequence[str] = MODEL_FEATURES,
-    fields: DataFrame | None = None,
+    entries: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
     """Runner ids, split, label and typed features of every clean entry.
 
     ``features`` may name any entry column or derived feature, those of the odds included. An unknown name is an error.
     """
-    rows = with_odds_features(with_features(entries, fields=fields))
+    add_features = with_features if "field_size" in features else with_runner_features
+    rows = with_odds_features(add_features(entries, bad_goings=config.bad_goings))
     require_columns(rows, features, "the feature table")
     ids = available(rows, ("entry_id", "race_id", "horse_no", "race_date"))
     return rows.select(*ids, *_split_and_label(config), *typed_features([name for name in features if name not in ids]))

@@ -45,6 +45,20 @@ def first_inside(html: Column, tag: str, parent: str, parent_class: str) -> Colu
     return let(F.regexp_extract(html, _start_tag_with_class(parent, parent_class) + _up_to(f"/(?i:{tag})"), 0), child)
 
 
+def inside(html: Column, tag: str, class_name: str) -> Column:
+    """The inner markup of the first ``tag`` element of that class, with those of its kind that it holds; else empty."""
+
+    def add(so_far: Column, piece: Column) -> Column:
+        step = F.when(piece.rlike(rf"\A</(?i:{tag})[\s/>]"), -1).when(piece.rlike(rf"\A<(?i:{tag})[\s/>]"), 1)
+        depth = F.when(so_far["depth"] > 0, so_far["depth"] + step.otherwise(0)).otherwise(0)
+        markup = F.when(depth > 0, F.concat(so_far["markup"], piece)).otherwise(so_far["markup"])
+        return F.struct(depth.alias("depth"), markup.alias("markup"))
+
+    rest = F.regexp_extract(html, _start_tag_with_class(tag, class_name) + "((?s).*)", 1)
+    start = F.struct(F.lit(1).alias("depth"), F.lit("").alias("markup"))
+    return F.aggregate(F.split(rest, rf"(?=</?(?i:{tag})[\s/>])"), start, add)["markup"]
+
+
 def contents(html: Column, tag: str) -> Column:
     """The inner markup of all elements of a kind that does not nest, such as rows, cells or paragraphs."""
     return F.regexp_extract_all(html, F.lit(f"{_start_tag(tag)}({_up_to(f'/?(?i:{tag})')})"), 1)

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.sources import odds, race_pages
+from formline.sources import odds, race_pages, yearly_csv
+from formline.sources.entry_files import HEADERS, typed_cell
 from formline.sources.keyed_table import KeyedTable
 from formline.sources.tables import small_table
-from formline.sources.versions import publish
-from formline.workspace import materialize
+from formline.sources.versions import has_version, new_version, publish
+from formline.workspace import materialize, run_concurrently
 
 # The odds files are divided into this many folders by race id. It is prime because race ids end in a few patterns.
 ODDS_FOLDERS = 31
@@ -35,9 +36,10 @@ def failures_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/failed_pages", ["crawl_year"])
 
 
-def current_pages(pages: DataFrame, years: Sequence[int]) -> DataFrame:
+def current_pages(pages: DataFrame, years: Sequence[int], *, for_entries: bool = False) -> DataFrame:
     """The parsed page that counts for each race crawled in ``years``, stored for repeated use."""
-    return materialize(race_pages.newest_pages(race_pages.parse_pages(pages.where(F.col("crawl_year").isin(*years)))))
+    parsed = race_pages.parse_pages(pages.where(F.col("crawl_year").isin(*years)), for_entries=for_entries)
+    return materialize(race_pages.newest_pages(parsed))
 
 
 def collect_results(pages: DataFrame, years: Sequence[int], output: str) -> DataFrame:
@@ -51,6 +53,29 @@ def collect_results(pages: DataFrame, years: Sequence[int], output: str) -> Data
     return results.read().where(F.col("crawl_year").isin(*years))
 
 
+def export_entry_files(pages: DataFrame, years: Sequence[int], output: str) -> DataFrame:
+    """Replace the entry files and the ``failed_pages`` of the given years, and return the lines with typed cells.
+
+    Each year with runners has a folder of Shift-JIS CSV files. ``entry_files.read_folder`` accepts ``output``.
+    """
+    spark, current = pages.sparkSession, current_pages(pages, years, for_entries=True)
+    replaced = small_table(spark, [(year,) for year in years], "crawl_year int")
+    failures_table(spark, output).update(race_pages.failed_pages(current), replaced)
+    cells = race_pages.entry_cells(current)
+    with_runners = {row.file_year for row in cells.select("file_year").distinct().collect()}
+
+    def replace_year(year: int) -> None:
+        if year in with_runners or has_version(spark, f"{output}/{year}"):
+            with new_version(spark, f"{output}/{year}") as path:
+                if year in with_runners:
+                    yearly_csv.write_entry_file_parts(cells.where(F.col("file_year") == year), path)
+
+    with yearly_csv.shift_jis_allowed(spark):
+        run_concurrently(spark, replace_year, years)
+    typed = [typed_cell(name, F.col(name)) for name in HEADERS if name not in ("race_id", "horse_no")]
+    return cells.select("race_id", "row_no", "file_year", "horse_no", *typed)
+
+
 def collect_odds(snapshots: DataFrame, output: str) -> DataFrame:
     """Replace the stored odds of the races in ``snapshots`` by their newest ones, and return all stored odds."""
     newest = odds.newest_snapshots(snapshots).drop("collected_at")

@@ -1,25 +1,40 @@
 """The feature jobs: raw entries in; clean rows, training and test tables or the model matrix out."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
 from formline.features import history, matrix
-from formline.features.cleaning import DAMAGE_REASONS, KEPT, clean_entries, with_drop_reason
-from formline.operators.checks import require_columns, require_rows
+from formline.features.cleaning import (
+    DAMAGE_REASONS,
+    KEPT,
+    REQUIRED_COLUMNS,
+    clean_entries,
+    sorted_lines,
+    with_drop_reason,
+)
+from formline.operators.checks import InputError, require_columns, require_rows
 from formline.plans.loading import load_files
 from formline.plans.reporting import RunReport
 from formline.sources.entry_files import RECORD_ID
-from formline.sources.versions import new_version, publish
-from formline.workspace import run_together, write_and_read
+from formline.sources.versions import complete_versions, new_version
+from formline.workspace import materialize, run_together, write_and_read
+
+
+def clean_once(raw: DataFrame, config: FeatureConfig, report: RunReport) -> tuple[DataFrame, DataFrame]:
+    """The clean entries and the damaged lines, stored after a single pass that also counts them for ``report``."""
+    lines = materialize(report.observe(sorted_lines(_of_years(raw, config), config), **_line_counts()))
+    return lines.where(F.col("reason") == KEPT).select("clean.*"), lines.where(_is_damaged()).select("raw.*", "reason")
 
 
 def write_clean_entries(raw: DataFrame, output: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the clean ``entries``, divided by file year, and the damaged lines as ``quarantine``."""
     report = RunReport(raw.sparkSession)
-    return _write_with_quarantine(clean_entries(raw, config), "entries", "file_year", raw, output, config, report)
+    damaged = report.observe(with_drop_reason(_of_years(raw, config), config), **_line_counts()).where(_is_damaged())
+    return _write_with_quarantine(clean_entries(raw, config), "entries", "file_year", damaged, output, report)
 
 
 def write_feature_sets(
@@ -31,8 +46,9 @@ def write_feature_sets(
     """
     report = RunReport(raw.sparkSession)
     sizes = {f"{name}_rows": F.count_if(F.col("split_name") == name) for name in ("train", "test")}
-    sets = report.observe(matrix.feature_sets(clean_entries(raw, config), config, row_id), **sizes)
-    return _write_with_quarantine(sets, "feature_sets", "split_name", raw, output, config, report)
+    entries, damaged = clean_once(raw, config, report)
+    sets = report.observe(matrix.feature_sets(entries, config, row_id), **sizes)
+    return _write_with_quarantine(sets, "feature_sets", "split_name", damaged, output, report)
 
 
 def feature_sets_from_files(files: DataFrame, output: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -45,8 +61,19 @@ def feature_sets_from_files(files: DataFrame, output: str, config: FeatureConfig
 def write_model_matrix(
     raw: DataFrame, output: str, config: FeatureConfig = DEFAULT_CONFIG, features: Sequence[str] = matrix.MODEL_FEATURES
 ) -> DataFrame:
-    """Write the typed ``matrix``, divided by split."""
-    return publish(matrix.model_matrix(clean_entries(raw, config), config, features), output, "matrix", "split_name")
+    """Write the typed ``matrix``, divided by split. The stored table also has the ``TRAINING_AIDS``."""
+    aids = [name for name in matrix.TRAINING_AIDS if name not in features]
+    rows = matrix.model_matrix(materialize(clean_entries(raw, config)), config, [*features, *aids])
+    with new_version(raw.sparkSession, output, config=asdict(config)) as path:
+        return write_and_read(rows, f"{path}/matrix", "split_name").drop(*aids)
+
+
+def read_model_matrix(spark: SparkSession, output: str) -> tuple[DataFrame, FeatureConfig]:
+    """The matrix in the output folder of a job that stored one, and the settings that it was built with."""
+    version = next(complete_versions(spark, output), None)
+    if version is None or "config" not in version.notes:
+        raise InputError(f"there is no model matrix in {output}")
+    return spark.read.parquet(f"{version.path}/matrix"), FeatureConfig(**version.notes["config"])
 
 
 def write_closing_times(entries: DataFrame, output: str) -> DataFrame:
@@ -66,21 +93,28 @@ def write_closing_times(entries: DataFrame, output: str) -> DataFrame:
         return written
 
 
+def _of_years(raw: DataFrame, config: FeatureConfig) -> DataFrame:
+    require_columns(raw, REQUIRED_COLUMNS, "entries")
+    return raw.where(F.col("file_year").isin(*config.years))
+
+
+def _is_damaged() -> Column:
+    return F.col("reason").isin(*DAMAGE_REASONS)
+
+
+def _line_counts() -> dict[str, Column]:
+    clean, damaged = F.count_if(F.col("reason") == KEPT), F.count_if(_is_damaged())
+    return {"loaded_rows": F.count("*"), "clean_rows": clean, "quarantined_rows": damaged}
+
+
 def _write_with_quarantine(
-    rows: DataFrame, name: str, partition_by: str, raw: DataFrame, output: str, config: FeatureConfig, report: RunReport
+    rows: DataFrame, name: str, partition_by: str, damaged: DataFrame, output: str, report: RunReport
 ) -> DataFrame:
-    is_damaged = F.col("reason").isin(*DAMAGE_REASONS)
-    judged = report.observe(
-        with_drop_reason(raw.where(F.col("file_year").isin(*config.years)), config),
-        loaded_rows=F.count("*"),
-        clean_rows=F.count_if(F.col("reason") == KEPT),
-        quarantined_rows=F.count_if(is_damaged),
-    )
-    with new_version(raw.sparkSession, output) as path:
+    with new_version(rows.sparkSession, output) as path:
         written, _ = run_together(
-            raw.sparkSession,
+            rows.sparkSession,
             lambda: write_and_read(rows, f"{path}/{name}", partition_by),
-            lambda: judged.where(is_damaged).write.parquet(f"{path}/quarantine"),
+            lambda: damaged.write.parquet(f"{path}/quarantine"),
         )
         report.write(path)
         return written

@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
+from formline.features.careers import resume_careers
 from formline.features.cleaning import clean_entries
-from formline.features.matrix import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, model_matrix
+from formline.features.history import career_totals
+from formline.features.matrix import (
+    CATEGORICAL_FEATURES,
+    MODEL_FEATURES,
+    NUMERIC_FEATURES,
+    RUNNER_FEATURES,
+    model_matrix,
+)
 from formline.operators.joins import lookup, rows_with_keys
 from formline.operators.layout import with_computed
 from formline.sources.keyed_table import KeyedTable
-from formline.workspace import materialize
+from formline.workspace import materialize, run_together
 
 # A numeric feature that moved by no more than this has not changed.
 TOLERANCE = 1e-9
@@ -19,7 +27,7 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class MatrixStore:
-    """The clean ``entries`` so far and their ``matrix``, whose rows note the delivery that last changed them."""
+    """The clean ``entries``, the totals of their ``horses``, and the ``matrix``, whose rows note their last change."""
 
     spark: SparkSession
     folder: str
@@ -35,35 +43,72 @@ class MatrixStore:
         """The stored model matrix."""
         return KeyedTable(self.spark, f"{self.folder}/matrix", ["entry_id"])
 
+    @property
+    def horses(self) -> KeyedTable:
+        """The stored career totals."""
+        return KeyedTable(self.spark, f"{self.folder}/horses", ["horse"])
+
     def build(self, raw: DataFrame, delivery: str) -> None:
         """Compute and store the whole matrix of ``raw``."""
         self.entries.write(clean_entries(raw, self.config))
+        self.horses.write(career_totals(self.entries.read(), self.config.bad_goings))
         rows = model_matrix(self.entries.read(), self.config)
         self.matrix.write(rows.withColumns({"delivery": F.lit(delivery), "change_kind": F.lit("inserted")}))
 
     def refresh(self, raw: DataFrame, delivery: str) -> None:
         """Add new raw lines, and store only the matrix rows that are new or whose features they change.
 
-        A line affects the later starts of its horse and the field size of its race. So the careers of all horses in
-        the delivery's races are recomputed, and no others. Repeating a refresh, finished or not, is harmless.
+        A horse's new starts go on from its totals. Only a horse with a late line has its career replayed, and the other
+        runners of a race that gains a line only get their new field size. The totals are stored last, so repeating a
+        refresh, finished or not, is harmless.
         """
-        arrived = materialize(clean_entries(raw, self.config))
-        self.entries.update(arrived)
-        entries = self.entries.read()
-        touched = rows_with_keys(entries, arrived.select("race_id"))
-        careers = rows_with_keys(entries, touched.select("horse")).unionByName(touched.where(F.col("horse").isNull()))
-        fresh = model_matrix(materialize(careers), self.config, fields=entries)
-
-        stored = self.matrix.read().select("entry_id", _comparable().alias("stored"))
-        compared = with_computed(lookup(fresh, stored, ["entry_id"]), fresh=_comparable())
-        marked = compared.select(*fresh.columns, F.lit(delivery).alias("delivery"), _change_kind().alias("change_kind"))
-        self.matrix.update(marked.dropna(subset="change_kind"))
+        arrived, stored = materialize(clean_entries(raw, self.config)), self.matrix.read()
+        totals, results = self.horses.read(), self.entries.read()
+        careers, (rivals, sizes), _ = run_together(
+            self.spark,
+            lambda: _careers(arrived, totals, results),
+            lambda: _races(arrived, stored),
+            lambda: self.entries.update(arrived),
+        )
+        _, new_totals = run_together(
+            self.spark,
+            lambda: self.matrix.update(self._changed_rows(careers, rivals, sizes, stored, delivery)),
+            lambda: materialize(career_totals(careers, self.config.bad_goings)),
+        )
+        self.horses.update(new_totals)
 
     def changes(self, delivery: str) -> DataFrame:
         """The whole matrix, each row ``inserted``, ``updated`` or ``unchanged`` by the latest ``delivery``."""
         kind = F.when(F.col("delivery") == delivery, F.col("change_kind")).otherwise("unchanged")
         return self.matrix.read().select("entry_id", kind.alias("change_kind"), "label", *MODEL_FEATURES)
 
+    def _changed_rows(
+        self, careers: DataFrame, rivals: DataFrame, sizes: DataFrame, stored: DataFrame, delivery: str
+    ) -> DataFrame:
+        recomputed = model_matrix(careers, self.config, RUNNER_FEATURES)
+        replayed_ids = careers.where("is_replayed").select("entry_id")
+        before = stored.join(replayed_ids, "entry_id", "left_semi").union(rivals.join(replayed_ids, "entry_id", "anti"))
+        rows = recomputed.unionByName(rivals.join(careers, "entry_id", "anti").select(*recomputed.columns))
+        rows = rows.join(before.select("entry_id", "field_size", _comparable().alias("stored")), "entry_id", "left")
+        sized = lookup(rows, sizes, ["race_id"]).withColumn("field_size", F.coalesce("runners", "field_size"))
+        notes = F.lit(delivery).alias("delivery"), _change_kind().alias("change_kind")
+        marked = with_computed(sized, fresh=_comparable()).select(*recomputed.columns, "field_size", *notes)
+        return marked.dropna(subset="change_kind")
+
+
+def _careers(arrived: DataFrame, totals: DataFrame, results: DataFrame) -> DataFrame:
+    """The arrived entries with their horses' totals, and the earlier ones of horses with a late line."""
+    resumed, replayed = resume_careers(arrived, totals, results)
+    earlier = replayed.join(arrived, "entry_id", "anti").withColumn("is_replayed", F.lit(True))
+    return materialize(resumed.unionByName(earlier, allowMissingColumns=True))
+
+
+def _races(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored matrix rows of the races that have arrived entries, and each race's number of ``runners`` now."""
+    rivals = materialize(rows_with_keys(stored, arrived.select("race_id")))
+    lines = rivals.select("race_id", "entry_id").union(arrived.select("race_id", "entry_id"))
+    return rivals, materialize(lines.groupBy("race_id").agg(F.count_distinct("entry_id").alias("runners")))
+
 
 def _comparable() -> Column:
     return F.struct(F.array(*CATEGORICAL_FEATURES).alias("texts"), F.array(*NUMERIC_FEATURES).alias("numbers"))

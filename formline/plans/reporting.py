@@ -27,9 +27,12 @@ class RunReport:
         """Record figures that are already known."""
         self._figures |= figures
 
+    def figures(self) -> dict[str, object]:
+        """All figures. Call it after the observed rows were written."""
+        return {name: value for observed in self._observations for name, value in observed.get.items()} | self._figures
+
     def write(self, folder: str) -> None:
-        """Log the figures and store them as ``report.json``. Call it after the observed rows were written."""
-        figures = {name: value for observed in self._observations for name, value in observed.get.items()}
-        content = json.dumps(figures | self._figures, ensure_ascii=False)
+        """Log the ``figures`` and store them as ``report.json``."""
+        content = json.dumps(self.figures(), ensure_ascii=False)
         log.info("%s: %s", folder, content)
         files.write_text(self._spark, f"{folder}/report.json", content)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.config import DEFAULT_CONFIG, FeatureConfig
+from formline.config import BAD_GOINGS, DEFAULT_CONFIG, FeatureConfig
 from formline.features.cards import CARD_IDS, card_features, with_card_reason
 from formline.features.cleaning import KEPT, clean_entries
 from formline.features.matrix import MODEL_FEATURES, model_matrix, split
@@ -22,7 +22,7 @@ SCORE_IDS = ("entry_id", "race_id", "horse_no", "label")
 
 def prepare_matrix(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, extra: Sequence[str] = ()) -> DataFrame:
     """The model matrix of raw entries, with ``extra`` columns that are no features, computed once for many passes."""
-    matrix = materialize(model_matrix(clean_entries(raw, config), config, [*MODEL_FEATURES, *extra]))
+    matrix = materialize(model_matrix(materialize(clean_entries(raw, config)), config, [*MODEL_FEATURES, *extra]))
     require_rows(matrix, f"there is no data: no usable entry for {config.start_year} to {config.end_year - 1}")
     return matrix
 
@@ -58,7 +58,9 @@ def train_and_score(
         return write_and_read(scored.select(*columns), f"{path}/scores")
 
 
-def score_cards(model: BoostedModel, cards: DataFrame, entries: DataFrame, output: str) -> DataFrame:
+def score_cards(
+    model: BoostedModel, cards: DataFrame, entries: DataFrame, output: str, bad_goings: Sequence[str] = BAD_GOINGS
+) -> DataFrame:
     """Score and rank the declared runners, replace their races in the stored ``picks``, and return that table.
 
     ``cards`` must hold whole races, and ``entries`` are clean. Cards that cannot be scored go to ``set_aside``.
@@ -67,7 +69,7 @@ def score_cards(model: BoostedModel, cards: DataFrame, entries: DataFrame, outpu
     unusable = with_card_reason(cards).where(F.col("reason") != KEPT)
     KeyedTable(spark, f"{output}/set_aside", ["card_id"]).update(unusable, replacing=cards)
 
-    scored = materialize(model.score(card_features(cards, entries)).select(*CARD_IDS, "score"))
+    scored = materialize(model.score(card_features(cards, entries, bad_goings)).select(*CARD_IDS, "score"))
     order = [-F.col("score"), F.col("horse_no").isNull(), "horse_no", "card_id"]
     ranked = with_row_number(scored, ["race_id"], order, "pick_rank")
     ranked = ranked.withColumn("pick_rank", F.col("pick_rank").cast("int"))

@@ -19,6 +19,14 @@ def collect_race_results(
     return collection.collect_results(pages, config.years, inputs.output_folder(spark, output))
 
 
+def pages_to_entry_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: FeatureConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Write each race's runners from its newest page as yearly entry files that the loader reads."""
+    pages = read_table(spark, data_dir, "race_pages")
+    return collection.export_entry_files(pages, config.years, inputs.output_folder(spark, output))
+
+
 def collect_win_odds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the newest win odds of each race, one CSV row per horse number."""
     return collection.collect_odds(read_table(spark, data_dir, "odds_snapshots"), inputs.output_folder(spark, output))

@@ -1,24 +1,29 @@
 """Queries that build the features and describe them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.config import DEFAULT_CONFIG, FeatureConfig
+from formline.config import BAD_GOINGS, DEFAULT_CONFIG, FeatureConfig
 from formline.features import cards, categories, history, matrix
 from formline.models.calibration import with_horse_folds
 from formline.operators import profile
 from formline.operators.splits import holdout_side
 from formline.plans import feature_tables
+from formline.plans.backfill import backfill_bad_goings
 from formline.plans.refresh import MatrixStore
 from formline.queries import inputs
 from formline.sources.tables import read_table
-from formline.sources.versions import publish
+from formline.sources.versions import has_version, publish
 from formline.workspace import materialize
 
 _TRACK_MEANS = ("all_tracks_avg_rank", "bad_tracks_avg_rank", "diff_rank_bad_vs_overall")
 
+# Some feeds shorten the very heavy going to its first character.
+_WITH_SHORT_GOING = FeatureConfig(bad_goings=(*BAD_GOINGS, "不"))
+
 
 def files_to_feature_sets(
     spark: SparkSession,
@@ -64,6 +69,19 @@ def incremental_feature_refresh(
     return store.changes(delivery=str(last_year))
 
 
+def bad_going_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, config: FeatureConfig = _WITH_SHORT_GOING
+) -> DataFrame:
+    """Update the matrix stored in the output folder to other bad goings, and show what changed.
+
+    Without a stored matrix, one with the default goings is built first.
+    """
+    raw, output = inputs.raw_entries(spark, data_dir), inputs.output_folder(spark, output)
+    if not has_version(spark, output):
+        feature_tables.write_model_matrix(raw, output, replace(config, bad_goings=BAD_GOINGS))
+    return backfill_bad_goings(raw, output, config.bad_goings)
+
+
 def time_features(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each entry's previous start, the rest since, a debut flag and the size of its field."""
     return matrix.with_features(inputs.entries(spark, data_dir, config)).select(
@@ -83,14 +101,14 @@ def time_features(spark: SparkSession, data_dir: str, config: FeatureConfig = DE
 
 def track_features(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """How each entry's horse has done on bad tracks compared with all tracks, as the model sees it."""
-    features = history.with_track_features(history.with_history(inputs.entries(spark, data_dir, config)))
+    features = history.with_track_features(_history(spark, data_dir, config))
     columns = ("entry_id", "is_bad_track", "bad_tracks_count", "has_bad_track_exp", *_TRACK_MEANS)
     return history.fill_track_means(materialize(features.select(*columns)))
 
 
 def track_features_leak_free(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """The bad-track means on every going, with gaps filled from the training years only."""
-    careers = history.with_history(inputs.entries(spark, data_dir, config))
+    careers = _history(spark, data_dir, config)
     features = history.with_track_features(careers, on_any_going=True).select("entry_id", "race_date", *_TRACK_MEANS)
     return history.fill_track_means(materialize(features), before_year=config.test_year).drop("race_date")
 
@@ -113,14 +131,14 @@ def horse_state(
     spark: SparkSession, data_dir: str, output: str | None = None, config: FeatureConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Write one row per horse with its history up to now."""
-    horses = history.horse_state(inputs.entries(spark, data_dir, config))
+    horses = history.horse_state(inputs.entries(spark, data_dir, config), config.bad_goings)
     return publish(horses, inputs.output_folder(spark, output), "horses")
 
 
 def race_card_features(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """The model's features for the declared runners, from results before race day."""
     declared = read_table(spark, data_dir, "race_cards")
-    return cards.card_features(declared, inputs.entries(spark, data_dir, config)).drop("horse")
+    return cards.card_features(declared, inputs.entries(spark, data_dir, config), config.bad_goings).drop("horse")
 
 
 def feature_summary(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -169,6 +187,10 @@ def calibration_folds(spark: SparkSession, data_dir: str, config: FeatureConfig
     return with_horse_folds(_training_entries(spark, data_dir, config)).select("entry_id", "label", "fold")
 
 
+def _history(spark: SparkSession, data_dir: str, config: FeatureConfig) -> DataFrame:
+    return history.with_history(inputs.entries(spark, data_dir, config), bad_goings=config.bad_goings)
+
+
 def _training_entries(spark: SparkSession, data_dir: str, config: FeatureConfig) -> DataFrame:
     entries = inputs.entries(spark, data_dir, config)
     return entries.where(config.split_name() == "train").withColumn("label", config.label())

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
 from formline.evaluation import curves, cuts, races
-from formline.evaluation.head_to_head import compare_models
-from formline.evaluation.predictions import BY_MODEL, has_valid_score
+from formline.evaluation.betting import monthly_win_returns
+from formline.evaluation.head_to_head import compare_models, compare_with_champion
+from formline.evaluation.predictions import BY_MODEL, first_picks, most_confident
 from formline.features import runners
 from formline.functions.metrics import ROW_METRICS
 from formline.models.calibration import ScoreMaps, compare_calibrations
-from formline.operators.ranking import top_k
 from formline.plans import calibration
 from formline.queries import inputs
 from formline.sources.tables import read_table
@@ -86,19 +86,26 @@ def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(_judged_races(spark, data_dir))
 
 
+def champion_comparison(spark: SparkSession, data_dir: str, champion: str | None = None) -> DataFrame:
+    """Every forecaster against one champion on the races they share; by default the one that scored the most races."""
+    return compare_with_champion(_judged_races(spark, data_dir), champion)
+
+
+def win_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one unit to win on each forecaster's first pick in every race would have returned, month by month."""
+    picks = first_picks(read_table(spark, data_dir, "predictions"), 1)
+    return monthly_win_returns(picks, inputs.raw_entries(spark, data_dir))
+
+
 def top_picks_per_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's three highest-scored runners in every race, run or not."""
-    scored = read_table(spark, data_dir, "predictions").where(has_valid_score() & F.col("race_id").isNotNull())
-    picks = top_k(scored, [*BY_MODEL, "race_id"], races.pick_order("prediction_id"), races.STANDARD_PICKS, "pick_rank")
+    picks = first_picks(read_table(spark, data_dir, "predictions"), races.STANDARD_PICKS)
     return picks.select(*BY_MODEL, "race_id", "pick_rank", "prediction_id", "horse_no", "score")
 
 
 def top_predictions(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each forecaster's ten highest scores, with the horse and what happened."""
-    order = [F.desc("score"), "prediction_id"]
-    best = top_k(inputs.scored_predictions(spark, data_dir), BY_MODEL, order, 10, "list_rank")
-    named = runners.with_horse_name(best, inputs.entries(spark, data_dir, config))
-    return named.select(*BY_MODEL, "list_rank", "prediction_id", "race_id", "horse_no", "horse", "score", "outcome")
+    return most_confident(inputs.scored_predictions(spark, data_dir), inputs.entries(spark, data_dir, config))
 
 
 def predictions_with_entries(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Queries that fit, judge and explain models, starting from the raw entries."""
+"""Queries that fit, judge and explain models.
+
+They start from the raw entries or, with ``matrix_dir``, from the output of ``build_model_matrix`` or
+``files_to_evaluation``.
+"""
 
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -11,10 +15,21 @@ from formline.evaluation.races import with_top_pick
 from formline.features.matrix import split
 from formline.models import explain, linear
 from formline.models.boosting import BASE_SETTINGS, CHOSEN_SETTINGS, BoostedModel, BoostingSettings
-from formline.plans import assessment, explanation, training
+from formline.models.shapley import BACKGROUND_ROWS
+from formline.models.tuning import DEFAULT_SPACE, SearchSpace
+from formline.operators.checks import InputError
+from formline.plans import assessment, explanation, feature_tables, publishing, tracking, training
 from formline.queries import inputs
+from formline.sources.run_documents import RunName
 from formline.sources.tables import read_table
 from formline.sources.versions import publish
+from formline.workspace import materialize
+
+# The evaluation jobs by name, each with its usual settings.
+EVALUATIONS = {
+    "calibrated": (assessment.evaluate_calibrated, BASE_SETTINGS),
+    "fixed": (assessment.evaluate_settings, CHOSEN_SETTINGS),
+}
 
 
 def train_and_score(
@@ -23,9 +38,11 @@ def train_and_score(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save the boosted model, and write a probability and a call for every test entry."""
-    return training.train_and_score(_matrix(spark, data_dir, config), inputs.output_folder(spark, output), settings)
+    matrix = _matrix(spark, data_dir, config, matrix_dir)
+    return training.train_and_score(matrix, inputs.output_folder(spark, output), settings)
 
 
 def odds_weighted_scores(
@@ -34,9 +51,10 @@ def odds_weighted_scores(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Score the test year with a model in whose training the long shots weigh more."""
-    matrix, output = _matrix(spark, data_dir, config, "sample_weight"), inputs.output_folder(spark, output)
+    matrix, output = _matrix(spark, data_dir, config, matrix_dir, "sample_weight"), inputs.output_folder(spark, output)
     return training.train_and_score(matrix, output, settings, weight="sample_weight").drop("horse_no", "predicted")
 
 
@@ -46,9 +64,10 @@ def winner_scores(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Score the test year's chances of winning, and mark each race's most likely winner."""
-    scores = train_and_score(spark, data_dir, output, replace(config, target="win"), settings)
+    scores = train_and_score(spark, data_dir, output, replace(config, target="win"), settings, matrix_dir)
     return with_top_pick(scores.drop("predicted"), "entry_id")
 
 
@@ -59,14 +78,16 @@ def score_race_cards(
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
     model_dir: str | None = None,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Score and rank the declared runners with the model saved in ``model_dir``, or with one fitted and saved now."""
     output = inputs.output_folder(spark, output)
     if model_dir is None:
         model_dir = f"{output}/trained"
-        training.save_model(spark, training.fit_model(_matrix(spark, data_dir, config), settings), model_dir)
+        model = training.fit_model(_matrix(spark, data_dir, config, matrix_dir), settings)
+        training.save_model(spark, model, model_dir)
     cards, entries = read_table(spark, data_dir, "race_cards"), inputs.entries(spark, data_dir, config)
-    return training.score_cards(training.load_model(spark, model_dir), cards, entries, output)
+    return training.score_cards(training.load_model(spark, model_dir), cards, entries, output, config.bad_goings)
 
 
 def cross_calibrated_scores(
@@ -75,9 +96,10 @@ def cross_calibrated_scores(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Write an isotonic and a sigmoid calibrated probability for every test entry."""
-    scores = assessment.calibrated_test_scores(_matrix(spark, data_dir, config, "horse"), settings)
+    scores = assessment.calibrated_test_scores(_matrix(spark, data_dir, config, matrix_dir, "horse"), settings)
     return publish(scores, inputs.output_folder(spark, output), "scores")
 
 
@@ -87,9 +109,10 @@ def evaluate_calibrated_models(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole evaluation: features, both calibrated models, their best cuts, and row and race metrics."""
-    matrix = _matrix(spark, data_dir, config, "horse")
+    matrix = _matrix(spark, data_dir, config, matrix_dir, "horse")
     return assessment.evaluate_calibrated(matrix, inputs.output_folder(spark, output), settings)
 
 
@@ -99,9 +122,59 @@ def evaluate_fixed_model(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = CHOSEN_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save a model with the chosen settings, and judge it at the default and at the best cut."""
-    return assessment.evaluate_settings(_matrix(spark, data_dir, config), inputs.output_folder(spark, output), settings)
+    matrix = _matrix(spark, data_dir, config, matrix_dir)
+    return assessment.evaluate_settings(matrix, inputs.output_folder(spark, output), settings)
+
+
+def files_to_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: FeatureConfig = DEFAULT_CONFIG,
+    settings: BoostingSettings = BASE_SETTINGS,
+    from_files: bool = False,
+) -> DataFrame:
+    """Go from the raw yearly files all the way to both calibrated models and their row and race metrics."""
+    files = inputs.stored_files(spark, data_dir, "entry_files", from_files)
+    return tracking.evaluate_files(files, inputs.output_folder(spark, output), config, settings, RunName("calibrated"))
+
+
+def evaluation_to_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: FeatureConfig = DEFAULT_CONFIG,
+    settings: BoostingSettings | None = None,
+    evaluation: str = "calibrated",
+    experiment: str = "nightly",
+    run_time: datetime = datetime(2024, 1, 1, tzinfo=UTC),
+    matrix_dir: str | None = None,
+) -> DataFrame:
+    """Evaluate the model, record that as a run of an experiment, and compare its figures with the run before."""
+    (evaluate, usual_settings), run = EVALUATIONS[evaluation], RunName(experiment, run_time)
+    matrix, output = _matrix(spark, data_dir, config, matrix_dir, "horse"), inputs.output_folder(spark, output)
+    evaluate(matrix, f"{output}/evaluation", settings or usual_settings, run)
+    return tracking.add_to_history(read_table(spark, data_dir, "evaluation_runs"), f"{output}/evaluation", run, output)
+
+
+def publish_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: FeatureConfig = DEFAULT_CONFIG,
+    settings: BoostingSettings = BASE_SETTINGS,
+    model_dir: str | None = None,
+    model_name: str = publishing.OWN_MODEL,
+    matrix_dir: str | None = None,
+) -> DataFrame:
+    """Log a model's test scores as one more forecaster, and write the forecaster reports over that log."""
+    matrix, output = _matrix(spark, data_dir, config, matrix_dir), inputs.output_folder(spark, output)
+    model, entries = _saved_or_fitted(matrix, settings, model_dir), materialize(inputs.entries(spark, data_dir, config))
+    predictions = read_table(spark, data_dir, "predictions")
+    return publishing.publish_scores(model, matrix, entries, predictions, output, model_name)
 
 
 def tune_hyperparameters(
@@ -110,9 +183,12 @@ def tune_hyperparameters(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     trials: int = assessment.DEFAULT_TRIALS,
+    space: SearchSpace = DEFAULT_SPACE,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Try random boosting settings on a hold-out of the training years, and save the best."""
-    return assessment.tune(_matrix(spark, data_dir, config), inputs.output_folder(spark, output), trials)
+    matrix = _matrix(spark, data_dir, config, matrix_dir)
+    return assessment.tune(matrix, inputs.output_folder(spark, output), trials, space)
 
 
 def feature_ablation(
@@ -122,9 +198,10 @@ def feature_ablation(
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
     run_time: datetime | None = None,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Judge the model with the odds added and with each group of history features left out."""
-    matrix, output = _matrix(spark, data_dir, config, "log_odds"), inputs.output_folder(spark, output)
+    matrix, output = _matrix(spark, data_dir, config, matrix_dir, "log_odds"), inputs.output_folder(spark, output)
     return assessment.compare_feature_sets(matrix, output, run_time or datetime.now(UTC), settings)
 
 
@@ -134,9 +211,10 @@ def walk_forward_backtest(
     output: str | None = None,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Judge the model on every year but the first, each time fitted on the years before only."""
-    matrix = _matrix(spark, data_dir, config)
+    matrix = _matrix(spark, data_dir, config, matrix_dir)
     return assessment.walk_forward(matrix, inputs.output_folder(spark, output), config.years[1:], settings)
 
 
@@ -145,9 +223,10 @@ def feature_importance(
     data_dir: str,
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Each feature's share of the gain of the boosted model's splits."""
-    matrix = _matrix(spark, data_dir, config)
+    matrix = _matrix(spark, data_dir, config, matrix_dir)
     train_rows = F.lit(split(matrix, "train").count()).cast("bigint").alias("train_rows")
     importances = training.fit_model(matrix, settings).importances()
     return importances.select("feature", train_rows, "importance", "feature_rank")
@@ -159,9 +238,10 @@ def shuffled_feature_importance(
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
     model_dir: str | None = None,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """How much the test year's log loss rises when each feature is shuffled."""
-    matrix = _matrix(spark, data_dir, config)
+    matrix = _matrix(spark, data_dir, config, matrix_dir)
     return explain.shuffled_importance(_saved_or_fitted(matrix, settings, model_dir), split(matrix, "test"))
 
 
@@ -172,10 +252,13 @@ def shapley_contributions(
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = CHOSEN_SETTINGS,
     model_dir: str | None = None,
+    matrix_dir: str | None = None,
+    background_rows: int = BACKGROUND_ROWS,
 ) -> DataFrame:
     """Write what each feature adds to the log odds of every test entry."""
-    matrix, output = _matrix(spark, data_dir, config), inputs.output_folder(spark, output)
-    return explanation.write_contributions(_saved_or_fitted(matrix, settings, model_dir), matrix, output)
+    matrix, output = _matrix(spark, data_dir, config, matrix_dir), inputs.output_folder(spark, output)
+    model = _saved_or_fitted(matrix, settings, model_dir)
+    return explanation.write_contributions(model, matrix, output, background_rows)
 
 
 def training_curve(
@@ -185,9 +268,10 @@ def training_curve(
     config: FeatureConfig = DEFAULT_CONFIG,
     settings: BoostingSettings = BASE_SETTINGS,
     model_dir: str | None = None,
+    matrix_dir: str | None = None,
 ) -> DataFrame:
     """Write the F1 and log loss of the training and test splits after every boosting round."""
-    matrix, output = _matrix(spark, data_dir, config), inputs.output_folder(spark, output)
+    matrix, output = _matrix(spark, data_dir, config, matrix_dir), inputs.output_folder(spark, output)
     return explanation.write_training_curve(_saved_or_fitted(matrix, settings, model_dir), matrix, output)
 
 
@@ -201,8 +285,15 @@ def linear_attribution(spark: SparkSession, data_dir: str, config: FeatureConfig
     return linear.linear_contributions(inputs.matrix(spark, data_dir, config))
 
 
-def _matrix(spark: SparkSession, data_dir: str, config: FeatureConfig, *extra: str) -> DataFrame:
-    return training.prepare_matrix(inputs.raw_entries(spark, data_dir), config, extra)
+def _matrix(
+    spark: SparkSession, data_dir: str, config: FeatureConfig, matrix_dir: str | None, *extra: str
+) -> DataFrame:
+    if matrix_dir is None:
+        return training.prepare_matrix(inputs.raw_entries(spark, data_dir), config, extra)
+    matrix, built_with = feature_tables.read_model_matrix(spark, matrix_dir)
+    if built_with != config:
+        raise InputError(f"the matrix in {matrix_dir} was built with {built_with}, but this job needs {config}")
+    return matrix
 
 
 def _saved_or_fitted(matrix: DataFrame, settings: BoostingSettings, model_dir: str | None) -> BoostedModel:

@@ -1,13 +1,17 @@
 """Yearly entry files from outside feeds: Shift-JIS CSV whose columns differ from file to file.
 
 Spark's CSV reader cannot match headers per file or reject a file as a whole. So a Python task decodes and checks each
-file and cuts it into blocks of records. The blocks are shuffled, which lets many tasks share a very large file, and
-their cells are split, matched and typed in the JVM.
+file, a chunk at a time, and cuts it into blocks of records. The blocks are shuffled, which lets many tasks share a very
+large file, and their cells are split, matched and typed in the JVM.
 """
 
+import io
 import re
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial
+from itertools import batched, islice
+from typing import BinaryIO, TextIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from formline.features.cleaning import is_jump
 from formline.functions import text
 from formline.functions.csv import CELL, RECORD, cells, records
+from formline.operators.checks import available
+from formline.operators.joins import lookup
 from formline.operators.layout import with_computed
+from formline.operators.running import running_sum, with_running
+from formline.operators.segments import order_groups
+from formline.sources.files import child_names_descending, for_tasks
 from formline.sources.tables import read_files
+from formline.sources.versions import complete_versions
+from formline.workspace import materialize
 
 ENCODING = "shift_jis"
 
@@ -43,8 +54,18 @@ HEADERS = {
 }
 OTHER_RACE_ID_HEADER = "レースID"
 
+# The feed of the files that are exported from result pages.
+EXPORT_FEED = "pages"
+
 RECORD_ID = ("file_id", "record_no")
 RECORDS_PER_BLOCK = 2_000
+CHUNK_CHARACTERS = 1 << 20
+
+# Larger files are not loaded into a cell, which cannot exceed 2 GiB, but read by the task that decodes them.
+INLINE_FILE_BYTES = 32 << 20
+
+# A file is checked to its end before any of it is used. One with more blocks than this is read a second time for that.
+_BLOCKS_HELD = 64
 
 _NUMBER_PARSERS = {
     "race_id": text.to_long,
@@ -71,13 +92,24 @@ class _UnreadableError(Exception):
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``YEAR.csv`` anywhere below ``folder`` as an ``entry_files`` table. A file's folder is its feed."""
-    return read_files(spark, folder, "[0-9][0-9][0-9][0-9].csv").select(
-        F.xxhash64("path").alias("file_id"),
+    """The files ``YEAR.csv`` anywhere below ``folder`` as an ``entry_files`` table. A file's folder is its feed.
+
+    ``folder`` may also be the output of the page export, whose current files of each year are read. Ids follow from the
+    paths within ``folder``. A large file has its ``path`` in place of its bytes.
+    """
+    found = read_files(spark, folder, "[0-9][0-9][0-9][0-9].csv").withColumn("year", F.substring("file_name", 1, 4))
+    for year in filter(re.compile("[0-9]{4}").fullmatch, child_names_descending(spark, folder)):
+        for version in islice(complete_versions(spark, f"{folder}/{year}"), 1):
+            names = {"folder_name": F.lit(EXPORT_FEED), "year": F.lit(year)}
+            found = found.unionByName(read_files(spark, version.path, "part-*.csv").withColumns(names))
+    columns = (
+        F.xxhash64("relative_path").alias("file_id"),
         F.col("folder_name").alias("feed"),
-        F.substring("file_name", 1, 4).cast("int").alias("file_year"),
-        F.col("content").alias("file_bytes"),
+        F.col("year").cast("int").alias("file_year"),
     )
+    is_small = F.col("length") <= INLINE_FILE_BYTES
+    small = found.where(is_small).select(*columns, F.col("content").alias("file_bytes"))
+    return small.unionByName(found.where(~is_small).select(*columns, "path"), allowMissingColumns=True)
 
 
 def parse_files(files: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -86,7 +118,8 @@ def parse_files(files: DataFrame, years: Sequence[int]) -> DataFrame:
     ``record_kind`` is ``flat``, ``jump`` or ``none``. ``problem`` says why a file was skipped: ``invalid_bytes``,
     ``unclosed_quote``, ``overlong_record`` or ``no_surface_header``.
     """
-    wanted = files.where(F.col("file_year").isin(*years)).select("file_id", "feed", "file_year", "file_bytes")
+    columns = ("file_id", "feed", "file_year", "file_bytes", *available(files, ["path"]))
+    wanted = files.where(F.col("file_year").isin(*years)).select(*columns)
     blocks = wanted.mapInArrow(_cut_files, from_arrow_schema(_BLOCK_SCHEMA)).repartition("file_id", "records_before")
     lines = blocks.select("*", F.posexplode_outer(records(F.col("block"))).alias("index", "record"))
     lines = with_computed(lines, cells=cells(F.col("record")))
@@ -107,6 +140,19 @@ def flat_entries(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_kind") == "flat").select(*RECORD_ID, "file_year", *HEADERS)
 
 
+def with_entry_id(entries: DataFrame) -> DataFrame:
+    """Give stored records an ``entry_id`` that orders them as ``RECORD_ID`` does."""
+    sizes = materialize(entries.groupBy("file_id").agg(F.max("record_no").alias("last"), F.lit(0).alias("all")))
+    starts = with_running(sizes, order_groups(sizes, ["all"], ["file_id"]), start=running_sum(F.col("last")))
+    placed = lookup(entries, materialize(starts.select("file_id", "start")), ["file_id"], "inner")
+    return placed.select((F.col("start") + F.col("record_no")).alias("entry_id"), *entries.columns)
+
+
+def typed_cell(name: str, cell: Column) -> Column:
+    """The value of a cell of the column ``name``."""
+    return _NUMBER_PARSERS.get(name, text.null_if_spelled)(cell).alias(name)
+
+
 def audit(files: DataFrame, parsed: DataFrame, years: Sequence[int]) -> DataFrame:
     """For every feed and year, whether its file is ``missing``, ``empty``, ``unreadable`` or ``loaded``."""
     per_file = parsed.groupBy("feed", "file_year", "file_id", "problem").agg(
@@ -135,50 +181,64 @@ def header_positions(header: Sequence[str]) -> dict[str, int | None]:
 
 @cache
 def _typed_cells() -> list[Column]:
-    return [
-        _NUMBER_PARSERS.get(name, text.null_if_spelled)(F.get("matched", index)).alias(name)
-        for index, name in enumerate(HEADERS)
-    ]
+    return [typed_cell(name, F.get("matched", index)) for index, name in enumerate(HEADERS)]
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"], strict=True):
-            try:
-                blocks = _blocks(content.as_py())
-            except _UnreadableError as error:
-                blocks = [{"problem": str(error)}]
-            for block in blocks or [{}]:
+            for block in _checked_blocks(partial(_open, content, file.get("path"))):
                 yield pa.RecordBatch.from_pylist([file | block], _BLOCK_SCHEMA)
 
 
-def _blocks(content: bytes) -> list[dict]:
-    """Check a whole file and cut its records into blocks, each with the column positions of the header."""
+def _open(content: pa.Scalar, path: str | None) -> BinaryIO:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    file_system, location = for_tasks(path)
+    return file_system.open_input_file(location)
+
+
+def _checked_blocks(open_file: Callable[[], BinaryIO]) -> Iterable[dict]:
+    """All blocks of a file or, when it has none or must be skipped, one row that says so."""
     try:
-        body = content.decode(ENCODING).lstrip("\r\n")
+        blocks = _blocks(open_file())
+        held = list(islice(blocks, _BLOCKS_HELD))
+        has_more = deque(blocks, maxlen=1)
     except UnicodeDecodeError:
-        raise _UnreadableError("invalid_bytes") from None
-    if not body:
-        return []
-
-    any_record = re.compile(rf"{RECORD}[\r\n]*+")
-    first = any_record.match(body)
-    if first is None:
+        return [{"problem": "invalid_bytes"}]
+    except _UnreadableError as error:
+        return [{"problem": str(error)}]
+    return _blocks(open_file()) if has_more else held or [{}]
+
+
+def _blocks(file: BinaryIO) -> Iterator[dict]:
+    """Cut a file's records into blocks, each with the column positions of the header."""
+    with io.TextIOWrapper(file, ENCODING, newline="") as decoded:
+        lines = _records(decoded)
+        if (first := next(lines, None)) is None:
+            return
+        header = [re.sub(r'\A"([^"]*)"', r"\1", cell) for cell in re.findall(f"({CELL}),", first + ",")]
+        positions = header_positions(header)
+        if positions["surface"] is None:
+            raise _UnreadableError("no_surface_header")
+
+        fitting_records = re.compile(rf"(?:{CELL}(?:,{CELL}){{0,{len(header) - 1}}}\n)++")
+        for number, some in enumerate(batched(lines, RECORDS_PER_BLOCK)):
+            block = "\n".join(some) + "\n"
+            if not fitting_records.fullmatch(block):
+                raise _UnreadableError("overlong_record")
+            yield {"positions": list(positions.values()), "records_before": number * RECORDS_PER_BLOCK, "block": block}
+
+
+def _records(decoded: TextIO) -> Iterator[str]:
+    """The records of a text. Only a chunk is held, and the record that reaches into the next one."""
+    next_record, rest, chunk = re.compile(rf"[\r\n]*+({RECORD})[\r\n]"), "", None
+    while chunk != "":
+        chunk = decoded.read(max(CHUNK_CHARACTERS, len(rest)))
+        rest, start = rest + (chunk or "\n"), 0
+        while found := next_record.match(rest, start):
+            yield found[1]
+            start = found.end()
+        rest = rest[start:].lstrip("\r\n")
+    if rest:
         raise _UnreadableError("unclosed_quote")
-    header_cells = re.findall(f"({CELL}),", first[0].rstrip("\r\n") + ",")
-    header = [re.sub(r'\A"([^"]*)"', r"\1", cell) for cell in header_cells]
-    positions = header_positions(header)
-    if positions["surface"] is None:
-        raise _UnreadableError("no_surface_header")
-
-    fitting_record = rf"(?!\Z){CELL}(?:,{CELL}){{0,{len(header) - 1}}}(?:[\r\n]++|\Z)"
-    next_block = re.compile(f"(?:{fitting_record}){{1,{RECORDS_PER_BLOCK}}}")
-    blocks, start = [], first.end()
-    while start < len(body):
-        block = next_block.match(body, start)
-        if block is None:
-            raise _UnreadableError("overlong_record" if any_record.match(body, start) else "unclosed_quote")
-        before = len(blocks) * RECORDS_PER_BLOCK
-        blocks.append({"positions": list(positions.values()), "records_before": before, "block": block[0]})
-        start = block.end()
-    return blocks

@@ -23,6 +23,11 @@ RUNNER_CELLS = 12
 FINISH_CELL, FRAME_CELL, NUMBER_CELL, HORSE_CELL, ODDS_CELL = 0, 1, 2, 3, 12
 HORSE_LINK = "horse/([0-9]+)"
 
+# What an entry line takes from a page: cells of the runner, and groups of the heading and the course in the date's box.
+ENTRY_CELLS = {"finish": 0, "horse": 3, "sex_age": 4, "carried_weight": 5, "jockey": 6, "final_3f": 11, "odds": 12}
+HEADING = r"(?s)\A([^ ]*) (.*)\z"
+COURSE = r"(?s)\A(.)([0-9]+)m / (.*)\z"
+
 # The place given to a runner that did not finish.
 NO_FINISH = 99
 
@@ -32,17 +37,20 @@ RACE_ID_PARTS = {"track_no": 10, "meeting_no": 6, "day_no": 12, "race_no": 12}
 HTTP_OK, HTTP_NOT_FOUND = 200, 404
 
 RUNNER_COLUMNS = ("race_date", "finish", "frame_no", "horse_no", "horse_id", "odds")
+_COURSE_PARTS = ("surface", "distance", "going")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, *, for_entries: bool = False) -> DataFrame:
     """Replace each fetch's markup by ``page_state``, ``race_date``, ``first_bad_row`` and its array of ``runners``.
 
     ``page_state`` is ``http_error``, ``no_table``, ``bad_date``, ``bad_row`` or ``ok``. One unreadable runner fails
     the whole page, since a race with a runner missing would distort every per-race figure. Pages are parsed before
     anything is grouped, so the markup of a large log is never shuffled. Also works on streams.
+
+    ``for_entries`` also keeps the texts that ``entry_cells`` needs.
     """
     rows = spread(pages)
-    for step in _parsing_steps():
+    for step in _parsing_steps(for_entries):
         rows = rows.select("*", step)
     return rows.select(
         "fetch_id",
@@ -53,6 +61,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "race_date",
         F.when(F.col("page_state") == "bad_row", F.col("first_bad_row")).alias("first_bad_row"),
         F.when(F.col("page_state") == "ok", F.col("found")).otherwise(F.array()).alias("runners"),
+        *(("heading", "course") if for_entries else ()),
     )
 
 
@@ -80,6 +89,23 @@ def result_rows(parsed: DataFrame) -> DataFrame:
     return runners.withColumn("horse_id", horse_id).drop("horse_link")
 
 
+def entry_cells(parsed: DataFrame) -> DataFrame:
+    """One row per runner of pages parsed ``for_entries``: ``file_year``, ``row_no`` and the texts of its entry line."""
+    runners = parsed.select("race_id", "crawl_year", "race_date", "heading", "course", F.inline("runners"))
+    day = [part("race_date") for part in (F.year, F.month, F.day)]
+    return runners.withColumns(
+        {
+            **{name: F.col("cells")[name] for name in ENTRY_CELLS},
+            "file_year": F.col("crawl_year"),
+            "race_date": F.format_string("%04d年%d月%d日", *day),
+            "sex": F.substr("sex_age", F.lit(1), F.lit(1)),
+            "age": F.substr("sex_age", F.lit(2)),
+            **{name: F.regexp_extract("heading", HEADING, at) for at, name in enumerate(("meeting", "race_class"), 1)},
+            **{name: F.regexp_extract("course", COURSE, at) for at, name in enumerate(_COURSE_PARTS, 1)},
+        }
+    )
+
+
 def with_previous_race(results: DataFrame) -> DataFrame:
     """Add the date of the horse's previous race in the same crawl year, the days since, and a debut flag."""
     rows = results.withColumn("_unknown", F.when(F.col("horse_id").isNull(), F.concat_ws("/", "race_id", "row_no")))
@@ -118,7 +144,7 @@ def frontier(pages: DataFrame) -> DataFrame:
 
 
 @cache
-def _parsing_steps() -> tuple[Column, ...]:
+def _parsing_steps(for_entries: bool) -> tuple[Column, ...]:
     """From ``html`` to ``page_state``. Each step reads the columns that the steps before it added."""
     fetched, markup, results = F.col("http_status").eqNullSafe(HTTP_OK), F.col("markup"), F.col("results")
     state = (
@@ -134,25 +160,39 @@ def _parsing_steps() -> tuple[Column, ...]:
             race_date=text.whole_date(html.text(html.first_inside(markup, "p", "div", DATE_BOX_CLASS))),
             results=html.first_with_class(markup, "table", RESULT_TABLE_CLASS),
         ),
-        computed(found=_runners(results)),
+        computed(found=_runners(results, for_entries)),
         computed(first_bad_row=F.get(F.filter("found", lambda runner: ~_is_complete(runner)), 0)["row_no"]),
         state.alias("page_state"),
+        *(_race_texts() if for_entries else ()),
+    )
+
+
+def _race_texts() -> tuple[Column, ...]:
+    box = F.col("box")
+    return (
+        computed(box=html.inside(F.col("markup"), "div", DATE_BOX_CLASS)),
+        computed(heading_markup=F.get(html.contents(box, "h1"), 0), course_markup=F.get(html.contents(box, "p"), 1)),
+        computed(heading=html.text(F.col("heading_markup")), course=html.text(F.col("course_markup"))),
     )
 
 
-def _runners(table: Column) -> Column:
+def _runners(table: Column, for_entries: bool) -> Column:
     """The runners of a result table, whose first row is its header."""
     cells_by_row = F.transform(html.contents(table, "tr"), lambda row: html.contents(row, "td"))
-    return F.array_compact(F.transform(cells_by_row, _runner))
+    return F.array_compact(F.transform(cells_by_row, lambda cells, row_no: _runner(cells, row_no, for_entries)))
 
 
-def _runner(cells: Column, row_no: Column) -> Column:
+def _runner(cells: Column, row_no: Column, for_entries: bool) -> Column:
     def number(position: int, parse: Callable[[Column], Column] = text.to_int) -> Column:
         return let(html.text(F.get(cells, position)), lambda cell: parse(text.fold_digits(cell)))
 
     def to_odds(cell: Column) -> Column:
         return text.cast_if_matches(cell, r"[0-9]{1,9}(?:\.[0-9]+)?", "double")
 
+    def entry_texts() -> Column:
+        texts = F.transform(F.lit(list(ENTRY_CELLS.values())), lambda position: html.text(F.get(cells, position)))
+        return let(texts, lambda found: F.struct(*[found[at].alias(name) for at, name in enumerate(ENTRY_CELLS)]))
+
     runner = F.struct(
         row_no.alias("row_no"),
         F.coalesce(number(FINISH_CELL), F.lit(NO_FINISH)).alias("finish"),
@@ -160,6 +200,7 @@ def _runner(cells: Column, row_no: Column) -> Column:
         number(NUMBER_CELL).alias("horse_no"),
         html.first_attribute(F.get(cells, HORSE_CELL), "a", "href").alias("horse_link"),
         number(ODDS_CELL, to_odds).alias("odds"),
+        *([entry_texts().alias("cells")] if for_entries else []),
     )
     return F.when((row_no > 0) & (F.size(cells) >= RUNNER_CELLS), runner)
 

@@ -1,18 +1,26 @@
 """The JSON documents of evaluation runs: ``{"timestamp": ..., "metrics": {...}, "feature_importance": {...}}``."""
 
-from datetime import datetime
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.arrays import last_entries, let
+from formline.functions.literals import json_literal
 from formline.functions.times import run_stamp, run_stamp_time
+from formline.operators.checks import InputError
 from formline.operators.layout import computed
-from formline.sources.tables import read_files
+from formline.operators.ranking import latest
+from formline.sources import files
+from formline.sources.tables import SCHEMAS, read_files
 
 SECTIONS = ("metrics", "feature_importance")
 
+_RUN_NAME = ("experiment", "file_name")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # Spark reads 1 and "1" as the same string. To tell them apart, every string of a document, names included, gets an
@@ -25,14 +33,52 @@ _ENVELOPE = (
 )
 
 
+@dataclass(frozen=True)
+class RunName:
+    """The experiment and the time under which an evaluation is recorded."""
+
+    experiment: str
+    run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[^\W_][\w .+-]*", self.experiment):
+            raise InputError(f"{self.experiment!r} cannot name an experiment's folder")
+
+    def columns(self) -> dict[str, Column]:
+        """The run's ``run_id``, ``experiment`` and ``run_time`` as the history has them."""
+        experiment, stamp = F.lit(self.experiment), F.lit(run_stamp(self.run_time))
+        run_id = F.xxhash64(experiment, _file_name(self.run_time))
+        return {"run_id": run_id, "experiment": experiment, "run_time": run_stamp_time(stamp)}
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``evaluation_*.json`` below ``folder`` as an ``evaluation_runs`` table, an experiment per folder."""
-    return read_files(spark, folder, "evaluation_*.json").select(
-        F.xxhash64("path").alias("run_id"),
+    """The run documents anywhere below ``folder`` as an ``evaluation_runs`` table.
+
+    A document is a file ``evaluation_*.json`` in its experiment's folder, or one of the JSON lines that jobs write when
+    they record many runs at once. A run is known by its experiment and file name, so moving or copying a folder doubles
+    nothing. Of several documents of one run, that with the last path counts, which is that of the newest output.
+    """
+    single = read_files(spark, folder, "evaluation_*.json").select(
         F.col("folder_name").alias("experiment"),
         "file_name",
         F.make_valid_utf8(F.col("content").cast("string")).alias("json_text"),
+        "path",
     )
+    lines = spark.read.json(folder, SCHEMAS["evaluation_runs"], recursiveFileLookup=True, pathGlobFilter="part-*.json")
+    lines = lines.select("experiment", "file_name", "json_text", F.col("_metadata.file_path").alias("path"))
+    documents = latest(single.unionByName(lines).dropna(subset=_RUN_NAME), _RUN_NAME, ["path"])
+    return documents.select(_run_id(), *_RUN_NAME, "json_text")
+
+
+def write_document(metrics: DataFrame, importances: Mapping[str, float], run: RunName, folder: str) -> None:
+    """Store the columns of the one row of ``metrics`` and the importances as a file in the experiment's folder."""
+    sections = metrics.select(
+        F.lit(run.experiment).alias("experiment"),
+        F.struct(*metrics.columns).alias("metrics"),
+        json_literal(dict(importances), "map<string, double>").alias("feature_importance"),
+    )
+    for document in as_documents(sections, run.run_time).take(1):
+        files.write_text(metrics.sparkSession, f"{folder}/{run.experiment}/{document.file_name}", document.json_text)
 
 
 def parse_runs(documents: DataFrame) -> DataFrame:
@@ -66,14 +112,17 @@ def history_rows(runs: DataFrame) -> DataFrame:
 
 def as_documents(runs: DataFrame, run_time: datetime) -> DataFrame:
     """Rows of ``experiment`` and both sections, as structs or maps, in the shape of the ``evaluation_runs`` table."""
-    stamp = run_stamp(run_time)
-    content = F.struct(F.lit(stamp).alias("timestamp"), *SECTIONS)
-    return runs.select(
-        F.xxhash64("experiment", F.lit(stamp)).alias("run_id"),
-        "experiment",
-        F.lit(f"evaluation_{stamp}.json").alias("file_name"),
-        F.to_json(content, {"ignoreNullFields": "false"}).alias("json_text"),
-    )
+    content = F.struct(F.lit(run_stamp(run_time)).alias("timestamp"), *SECTIONS)
+    named = runs.withColumn("file_name", _file_name(run_time))
+    return named.select(_run_id(), *_RUN_NAME, F.to_json(content, {"ignoreNullFields": "false"}).alias("json_text"))
+
+
+def _file_name(run_time: datetime) -> Column:
+    return F.lit(f"evaluation_{run_stamp(run_time)}.json")
+
+
+def _run_id() -> Column:
+    return F.xxhash64(*_RUN_NAME).alias("run_id")
 
 
 @cache

@@ -20,7 +20,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     body = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\r?\n\z", "")
     return (
         read_files(spark, folder, f"{{{QUALITY_LOG},{TIME_LOG}}}")
-        .withColumn("run_id", F.xxhash64(F.regexp_replace("path", r"/[^/]*\z", "")))
+        .withColumn("run_id", F.xxhash64(F.regexp_replace("relative_path", r"[^/]*\z", "")))
         .select("run_id", "file_name", F.posexplode(F.split(body, r"\r?\n")).alias("index", "line_text"))
         .select("run_id", "file_name", (F.col("index") + 1).alias("line_no"), "line_text")
     )

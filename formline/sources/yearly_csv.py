@@ -45,6 +45,12 @@ def write_years(entries: DataFrame, folder: str, race_id_header: str = HEADERS["
     writer.partitionBy("file_year").mode("append").csv(folder)
 
 
+def write_entry_file_parts(cells: DataFrame, folder: str) -> None:
+    """Write the texts of entry lines as files that the loader of outside feeds reads."""
+    renamed = cells.select(*[F.col(name).alias(header) for name, header in HEADERS.items()])
+    renamed.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+
+
 def write_with_alternating_id_header(entries: DataFrame, folder: str) -> None:
     """Write all years, the odd ones with the Japanese header for race ids, as the receiving systems expect."""
     is_even = F.col("file_year") % 2 == 0

@@ -4,30 +4,34 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from formline.config import DEFAULT_CONFIG, FeatureConfig
-from formline.features.cards import RESULT_COLUMNS, card_runner_features
+from formline.features.cards import RESULT_COLUMNS, card_runner_features, usable_cards
+from formline.features.careers import resume_careers
 from formline.features.cleaning import clean_entries
+from formline.features.history import career_totals
 from formline.features.matrix import with_field_size
 from formline.models.boosting import BASE_SETTINGS, BoostedModel, BoostingSettings
 from formline.operators.joins import rows_with_keys
 from formline.plans.training import fit_model, load_model, prepare_matrix
-from formline.sources.versions import current_version, has_version, new_version
+from formline.sources.versions import complete_versions, has_version, new_version
 from formline.streaming.base import StreamingJob
+from formline.workspace import materialize, write_and_read
 
 
 @dataclass(frozen=True)
 class CardScoresJob(StreamingJob):
     """Keeps the ``scores`` of all declared runners.
 
-    A card's history is computed once, when it arrives, and kept in ``runners``. Only the field size depends on later
-    cards, so each batch scores again the stored runners of the races that it touches.
+    A card's history is taken from its horse's saved totals when it arrives, and kept in ``runners``. Only the field
+    size depends on later cards, so each batch scores again the stored runners of the races that it touches.
     """
 
     @property
     def basis(self) -> str:
-        """The folder with the saved model and past results. ``load_model`` accepts it."""
+        """The folder with the saved model, past results and career totals. ``load_model`` accepts it."""
         return f"{self.output}/basis"
 
     def prepare(
@@ -36,9 +40,10 @@ class CardScoresJob(StreamingJob):
         """Fit the model on raw entries and save it with their results, unless an earlier run already has."""
         if has_version(self.spark, self.basis):
             return
-        with new_version(self.spark, self.basis) as path:
+        with new_version(self.spark, self.basis, bad_goings=config.bad_goings) as path:
             fit_model(prepare_matrix(raw, config), settings).save(f"{path}/model")
-            clean_entries(raw, config).select(*RESULT_COLUMNS).write.parquet(f"{path}/results")
+            results = write_and_read(clean_entries(raw, config).select(*RESULT_COLUMNS), f"{path}/results")
+            career_totals(results, config.bad_goings).write.parquet(f"{path}/horses")
 
     def read(self) -> DataFrame:
         return self._table("scores", "race_id").read()
@@ -51,9 +56,13 @@ class CardScoresJob(StreamingJob):
         return {"scores": stream.writeStream.foreachBatch(self._score)}
 
     def _score(self, cards: DataFrame, batch_id: int) -> None:
-        results = self.spark.read.parquet(f"{current_version(self.spark, self.basis)}/results")
+        basis, declared = next(complete_versions(self.spark, self.basis)), materialize(usable_cards(cards))
+        totals, results = (self.spark.read.parquet(f"{basis.path}/{name}") for name in ("horses", "results"))
         runners = self._table("runners", "card_id")
-        runners.update(card_runner_features(cards, results))
-        fields = with_field_size(rows_with_keys(runners.read(), cards.select("race_id")))
+        runners.update(card_runner_features(*resume_careers(declared, totals, results), basis.notes["bad_goings"]))
+        # Races are declared roughly in order, so this range lets the scan skip most files of older runners.
+        first, last = declared.agg(F.min("race_id"), F.max("race_id")).first()
+        nearby = runners.read().where(F.col("race_id").between(first, last))
+        fields = with_field_size(materialize(rows_with_keys(nearby, declared.select("race_id"))))
         columns = ("card_id", "race_id", "horse_no", "last_finish_order", "field_size", "score")
         self._table("scores", "race_id").update(self._model.score(fields).select(*columns))

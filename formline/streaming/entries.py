@@ -45,7 +45,7 @@ class HorseStateJob(StreamingJob):
         return self._table("horses", "horse").read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        horses = horse_state(clean_entries(stream, self.config))
+        horses = horse_state(clean_entries(stream, self.config), self.config.bad_goings)
         return {"horses": horses.writeStream.outputMode("update").foreachBatch(self._store)}
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:

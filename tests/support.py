@@ -129,3 +129,18 @@ def scored_rows(spark, **groups):
         (name, float(score), int(label)) for name, lists in groups.items() for score, label in zip(*lists, strict=True)
     ]
     return small_table(spark, rows, "group string, score double, label int")
+
+
+def checked(rows, schema, *key):
+    """A result as pandas rows, after checking its columns, their types and that its key is unique."""
+    assert rows.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+    found = rows.toPandas()
+    assert len(found) and not found.duplicated(list(key)).any()
+    return found.sort_values(list(key), ignore_index=True)
+
+
+def data_folder(spark, folder, **tables):
+    """A data folder with the given tables, each a list of dictionaries."""
+    for name, records in tables.items():
+        add_file(folder, name, table(spark, name, records))
+    return str(folder)

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -68,7 +69,9 @@ def test_sample_files_equal_the_python_reader(spark, small_dir):
     assert_same_rows(entries.load_entry_files(spark, small_dir), expected)
 
 
-def test_random_files_cut_into_small_blocks_equal_the_python_reader(spark, monkeypatch):
+@pytest.mark.parametrize("chunk_characters", [1, 1000])
+def test_random_files_cut_into_small_blocks_equal_the_python_reader(spark, monkeypatch, chunk_characters):
+    monkeypatch.setattr(entry_files, "CHUNK_CHARACTERS", chunk_characters)
     monkeypatch.setattr(entry_files, "RECORDS_PER_BLOCK", 2)
     source = random.Random(3)
     titles = ["race_id", "レースID", "馬", "馬", '"騎手"', "斤量", "備考", ""]
@@ -124,6 +127,32 @@ def test_files_on_disk_are_found_by_year(spark, tmp_path):
     assert audit.select("feed", "file_year", "record_count").collect() == [("north", 2019, 1)]
 
 
+def test_a_large_file_is_read_by_its_task_and_still_skipped_as_a_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(entry_files, "INLINE_FILE_BYTES", 1000)
+    content = ("race_id,芝・ダート\n" + "".join(f'{number},"芝\n"\r\n' for number in range(1, 200_001))).encode("shift_jis")
+    (tmp_path / "2019.csv").write_bytes(content)
+    (tmp_path / "2020.csv").write_bytes(content + b"\xff")
+    files = entry_files.read_folder(spark, str(tmp_path))
+    loaded = entry_files.flat_entries(entry_files.parse_files(files, YEARS))
+
+    assert column(files, "file_bytes", "file_year") == [None, None]
+    assert loaded.where("race_id = record_no").groupBy("file_year").count().collect() == [(2019, 200_000)]
+
+
+def test_cutting_a_file_takes_less_memory_than_its_size(monkeypatch):
+    monkeypatch.setattr(entry_files, "CHUNK_CHARACTERS", 10_000)
+    monkeypatch.setattr(entry_files, "RECORDS_PER_BLOCK", 10)
+    content = ("馬,芝・ダート\n" + f"{'あ' * 200},芝\n" * 20_000).encode("shift_jis")
+    tracemalloc.start()
+    try:
+        blocks = sum(1 for _ in entry_files._checked_blocks(lambda: io.BytesIO(content)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert blocks == 2000 and peak < len(content) / 8
+
+
 def test_features_from_files_equal_those_of_the_stacked_records(spark, tiny_dir, output):
     def with_entry_id(rows):
         return rows.select((F.col("file_id") * 1_000_000 + F.col("record_no")).alias("entry_id"), *rows.columns[2:])
