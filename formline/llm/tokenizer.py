@@ -57,11 +57,12 @@ def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     raw = bytes_of(texts)
     data = raw.values
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_visible = data > ord(" ")
+    takes_space = data > ord(" ")
     for lead in _WHITE_SPACE_LEADS:
-        is_visible &= data != lead
+        takes_space &= data != lead
+    takes_space[raw.offsets[:-1][raw.lengths > 0]] = False
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & is_visible[1:]
+    cuts[:-2] = (data[:-1] == ord(" ")) & takes_space[1:]
     cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     cuts[raw.offsets] = True
     bounds = np.flatnonzero(cuts)
