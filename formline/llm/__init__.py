@@ -2,10 +2,3 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from formline.llm.tokenizer import BLOCK_BYTES, DocumentTokenizer
 from formline.llm.wavelet import Shard, write_shard
 from formline.operators.running import running_sum, with_running
 from formline.operators.segments import order_groups
-from formline.sources import files
+from formline.sources.files import for_tasks, qualified
 from formline.sources.versions import current_version, new_version
 from formline.workspace import materialize
 
@@ -53,7 +52,7 @@ class TokenStore:
         tasks = max(math.ceil(text_bytes(documents) / _TEXT_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
         texts = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         with new_version(spark, folder) as version:
-            written = _write_shards(texts, tokenizer, f"{files.qualified(spark, version)}/shards", shard_tokens)
+            written = _write_shards(texts, tokenizer, f"{qualified(spark, version)}/shards", shard_tokens)
             shards = materialize(written.withColumns({"stream": F.lit(0), "place": F.monotonically_increasing_id()}))
             in_order = order_groups(shards, ["stream"], ["place"])
             placed = with_running(shards, in_order, start=running_sum(F.col("n_tokens")))
@@ -64,7 +63,7 @@ class TokenStore:
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
         """The current version in ``folder``, which may have been moved since it was written."""
         version = current_version(spark, folder)
-        path = F.concat(F.lit(f"{files.qualified(spark, version)}/shards/"), "name")
+        path = F.concat(F.lit(f"{qualified(spark, version)}/shards/"), "name")
         return cls(spark.read.parquet(f"{version}/manifest").withColumn("path", path).drop("name"))
 
     def documents(self) -> DataFrame:
@@ -119,7 +118,7 @@ class TokenStore:
 
 def _write_shards(texts: DataFrame, tokenizer: DocumentTokenizer, folder: str, shard_tokens: int) -> DataFrame:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _locate(folder)
+        file_system, path = for_tasks(folder)
         file_system.create_dir(path)
         for doc_ids, tokens in _in_shards(tokenizer.encode(batches), shard_tokens):
             name = f"{uuid.uuid4().hex}.wavelet"
@@ -142,17 +141,12 @@ def _in_shards(encoded: Iterable[tuple[pa.RecordBatch, Ragged]], size: int) -> I
         yield pa.concat_arrays(doc_ids), Ragged.stacked(parts)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Spark writes local paths without escapes, which PyArrow would refuse in a URI."""
-    return (LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else FileSystem.from_uri(uri)
-
-
 def _from_shards(manifest: DataFrame, read: Callable[[Shard, int], Iterator[dict]], schema: str) -> DataFrame:
     """The columns that ``read`` yields for every shard and its start, with about one shard to a task."""
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            file_system, path = _locate(entry["path"])
+            file_system, path = for_tasks(entry["path"])
             with file_system.open_input_file(path) as file:
                 yield from map(pa.record_batch, read(Shard(file), entry["start"]))
 
