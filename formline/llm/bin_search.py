@@ -1,14 +1,13 @@
 """Bin packing of one group of pieces: best fit decreasing, then a local search by exchanges.
 
 The search takes the emptiest bin and trades with the other underfull ones: it moves pieces out, swaps one for one, or
-swaps two for one either way. Of all such trades it makes the one that most increases the sum of squared fills. That
-drains the bin into the gaps of the others until it is empty or stuck, and then the next emptiest has its turn.
+swaps two for one either way. Every trade increases the sum of squared fills. It drains the bin into the gaps of the
+others until it is empty or stuck, and then the next emptiest has its turn.
 """
 
 import bisect
-import heapq
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,6 +16,7 @@ Bins = list[list[int]]
 
 # A number of pieces and their total length.
 _Offer = tuple[int, int]
+_NOTHING = (0, 0)
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> Bins:
@@ -40,13 +40,13 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> Bins:
     return bins
 
 
-def improve_by_exchanges(bins: Bins, lengths: Sequence[int], capacity: int) -> Bins:
-    """Sweep over the underfull bins until no fewer could hold the pieces, or a whole sweep empties none."""
+def improve_by_exchanges(bins: Bins, lengths: Sequence[int], capacity: int, sweeps: int = 32) -> Bins:
+    """Sweep over the underfull bins until no fewer could hold the pieces, no trade is left or ``sweeps`` are done."""
     fewest = max(1, -(-sum(lengths) // capacity))
-    while len(bins) > fewest:
-        before, bins = len(bins), _Sweep(bins, lengths, capacity).run(len(bins) - fewest)
-        if len(bins) == before:
+    for _ in range(sweeps):
+        if len(bins) <= fewest or (traded := _Sweep(bins, lengths, capacity).run(len(bins) - fewest)) == bins:
             break
+        bins = traded
     return bins
 
 
@@ -54,78 +54,71 @@ class _Sweep:
     """One turn as the giving bin for each underfull bin, emptiest first.
 
     The bins that have not had their turn offer every set of up to two of their pieces in exchange. Offers are indexed
-    by number of pieces and total length, with the bin of the widest gap on top, so a trade is found without a scan.
+    by number of pieces and total length, and then by the bin's gap, so a trade is found without a scan.
     """
 
     def __init__(self, bins: Bins, lengths: Sequence[int], capacity: int) -> None:
         self._bins, self._lengths = list(bins), lengths
         self._gaps = [capacity - sum(lengths[piece] for piece in pieces) for pieces in bins]
-        self._offers = defaultdict(list)
+        self._bidders = defaultdict(list)
         self._widest_gap = np.zeros((3, capacity + 1), np.int64)
-        self._waiting = {number for number, gap in enumerate(self._gaps) if gap}
-        for number in self._waiting:
-            self._offer(number)
+        for number in range(len(bins)):
+            self._enter(number)
 
     def run(self, spare_bins: int) -> Bins:
         """The bins that are left once all have had their turn or ``spare_bins`` of them are empty."""
-        while spare_bins and (giver := self._top((0, 0))) is not None:
-            self._waiting.remove(giver)
-            self._refresh(self._sets(giver))
-            while self._trade(giver):
-                spare_bins -= not self._bins[giver]
+        while spare_bins and self._bidders[_NOTHING]:
+            _, giver = self._bidders[_NOTHING][-1]
+            self._withdraw(giver)
+            while trade := self._largest_trade(giver):
+                self._exchange(giver, *trade)
+            spare_bins -= not self._bins[giver]
         return [pieces for pieces in self._bins if pieces]
 
-    def _trade(self, giver: int) -> bool:
-        """Make the giver's best trade, if any increases the sum of squared fills."""
-        best_gain, best = 0, None
+    def _largest_trade(self, giver: int) -> tuple[int, tuple[int, ...], _Offer] | None:
+        """The most that the giver can shed, the pieces that it gives for that, and the offer that it takes.
+
+        No bidder is emptier than the giver, so whatever moves to one increases the sum of squared fills.
+        """
+        trades = []
         for (count, total), given in self._sets(giver).items():
-            moved = np.arange(min(total, self._widest_gap[0, 0]), 0, -1)
-            if len(moved):
-                gaps = self._widest_gap[: 4 - count, total - len(moved) : total]
-                gains = (moved <= gaps) * moved * (moved + self._gaps[giver] - gaps)
-                taken, column = divmod(int(gains.argmax()), len(moved))
-                if gains[taken, column] > best_gain:
-                    best_gain, best = gains[taken, column], (given, (taken, total - int(moved[column])))
-        if best is not None:
-            self._exchange(giver, *best)
-        return best is not None
-
-    def _exchange(self, giver: int, given: tuple[int, ...], offer: _Offer) -> None:
-        taker = self._top(offer)
-        withdrawn = self._sets(taker)
-        for number, leaving, coming in ((giver, given, withdrawn[offer]), (taker, withdrawn[offer], given)):
+            moved = np.arange(min(total, self._widest_gap[_NOTHING]), 0, -1)
+            fits = moved[:, None] <= self._widest_gap[: 4 - count, total - len(moved) : total].T
+            if fits.any():
+                row, taken = divmod(int(fits.argmax()), fits.shape[1])
+                trades.append((int(moved[row]), given, (taken, total - int(moved[row]))))
+        return max(trades, default=None)
+
+    def _exchange(self, giver: int, moved: int, given: tuple[int, ...], offer: _Offer) -> None:
+        """Trade with the bidder whose gap fits best."""
+        _, taker = self._bidders[offer][bisect.bisect_left(self._bidders[offer], (moved,))]
+        taken = self._withdraw(taker)[offer]
+        for number, leaving, coming in ((giver, given, taken), (taker, taken, given)):
             self._bins[number] = [*(piece for piece in self._bins[number] if piece not in leaving), *coming]
-        moved = sum(self._lengths[piece] for piece in given) - offer[1]
         self._gaps[giver] += moved
         self._gaps[taker] -= moved
-        self._refresh(withdrawn)
-        if self._gaps[taker]:
-            self._offer(taker)
+        self._enter(taker)
 
     def _sets(self, number: int) -> dict[_Offer, tuple[int, ...]]:
         """Some pieces of a bin for each number of pieces up to two and each total length that they can have."""
         by_length = defaultdict(list)
         for piece in self._bins[number]:
             by_length[self._lengths[piece]].append(piece)
-        sets = {(0, 0): ()} | {(1, length): (pieces[0],) for length, pieces in by_length.items()}
+        sets = {_NOTHING: ()} | {(1, length): (pieces[0],) for length, pieces in by_length.items()}
         for one, other in combinations_with_replacement(by_length, 2):
             if by_length[one][0] != by_length[other][-1]:
                 sets[2, one + other] = (by_length[one][0], by_length[other][-1])
         return sets
 
-    def _offer(self, number: int) -> None:
-        for offer in self._sets(number):
-            heapq.heappush(self._offers[offer], (-self._gaps[number], number))
-            self._widest_gap[offer] = -self._offers[offer][0][0]
-
-    def _refresh(self, offers: Iterable[_Offer]) -> None:
-        for offer in offers:
-            number = self._top(offer)
-            self._widest_gap[offer] = 0 if number is None else self._gaps[number]
-
-    def _top(self, offer: _Offer) -> int | None:
-        """The waiting bin with the widest gap that makes an offer. An entry with another gap than the bin's is old."""
-        heap = self._offers[offer]
-        while heap and (heap[0][1] not in self._waiting or -heap[0][0] != self._gaps[heap[0][1]]):
-            heapq.heappop(heap)
-        return heap[0][1] if heap else None
+    def _enter(self, number: int) -> None:
+        for offer in self._sets(number) if self._gaps[number] else ():
+            bisect.insort(self._bidders[offer], (self._gaps[number], number))
+            self._widest_gap[offer] = self._bidders[offer][-1][0]
+
+    def _withdraw(self, number: int) -> dict[_Offer, tuple[int, ...]]:
+        sets = self._sets(number)
+        for offer in sets:
+            bidders = self._bidders[offer]
+            del bidders[bisect.bisect_left(bidders, (self._gaps[number], number))]
+            self._widest_gap[offer] = bidders[-1][0] if bidders else 0
+        return sets
