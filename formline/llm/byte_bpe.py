@@ -7,7 +7,8 @@ encodes each once, joins the ids back and reassembles them by position. Two thin
   is thus one row per block.
 - Positions do not travel with the words. They go straight to the block's reassembly, as the slot at each position.
 
-Decoding explodes the ids and joins the table of token bytes.
+Decoding joins the ids with the table of token bytes on the map side. The table is small and ids are its row numbers, so
+every task gets a copy, and neither a row per token nor a shuffle is needed to put a text together again.
 """
 
 import base64
@@ -18,18 +19,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.blocks import block_key, blocks, require_same_block
-from formline.llm.frames import carry, in_stable_order, shuffled_once
-from formline.llm.ragged import Ragged, bytes_of, pack_varints, places_within, unpack_varints
+from formline.llm.frames import carry, in_stable_order
+from formline.llm.ragged import Ragged, pack_varints, unpack_varints
 from formline.llm.tokenizer import BLOCK_BYTES, BYTE_LEVEL_PATTERN, distinct_chunks
+from formline.functions.literals import json_literal
 from formline.operators.checks import InputError, require_columns
 
-# The table of token bytes is broadcast. Public vocabularies stay below a tenth of this.
+# The table of token bytes goes to every task. Public vocabularies stay below a tenth of this.
 MAX_RANK_FILE_BYTES = 64 << 20
 
 _CHUNKS_AT_ONCE = 1 << 15
@@ -61,9 +64,7 @@ class ByteBpe:
         encoded like any other. Other columns are ignored, and no rows give no rows.
         """
         texts = in_stable_order(documents)
-        slots = shuffled_once(_word_slots(texts, block_bytes), "word")
-        vocabulary = slots.select("word").distinct().withColumn("ids", self._merged(F.col("word")))
-        resolved = slots.join(vocabulary, "word").select("block", "slot", "ids")
+        resolved = self._with_ids(_word_slots(texts, block_bytes))
         together = _positions(texts, block_bytes).groupBy("block").cogroup(resolved.groupBy("block"))
         return together.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
 
@@ -74,28 +75,27 @@ class ByteBpe:
         columns; one named ``decoded`` is replaced.
         """
         require_columns(encoded, ["ids"], "encoded documents")
-        ranks, carried = self.ranks(), carry(encoded, ["ids", "decoded"])
-        table = pa.table({"id": pa.array(list(ranks.values()), pa.int32()), "bytes": list(ranks)})
-        rows = encoded.select(F.struct(*carried.hidden or [F.lit(0)]).alias("others"), "ids")
-        tokens = rows.select("others", F.posexplode_outer("ids").alias("position", "id"))
-        spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").selectExpr(
-            "if(position > 0, NULL, others) AS others",
-            "coalesce(position, 0) AS position",
-            "coalesce(bytes, if(position IS NULL, X'', X'EFBFBD')) AS bytes",
-        )
-        joined = spelled.mapInArrow(_concatenate, spelled.select("others", F.col("bytes").alias("decoded")).schema)
-        return joined.select("others.*", "decoded").select(*carried.restored, "decoded")
-
-    def _merged(self, words: Column) -> Column:
-        """The ids of each word, packed."""
-
-        def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        in_base64 = {rank: base64.b64encode(token).decode() for token, rank in self.ranks().items()}
+        table = json_literal([in_base64.get(rank) for rank in range(max(in_base64) + 1)], "array<binary>")
+        # Spark can only join an array of strings, and does so without looking at their bytes.
+        pieces = F.transform("ids", lambda token: F.get(table.cast("array<string>"), token))
+        decoded = F.coalesce(F.array_join(pieces, "", "\ufffd"), F.lit("")).cast("binary")
+        carried = carry(encoded, ["ids", "decoded"])
+        return encoded.select(*carried.hidden, decoded.alias("decoded")).select(*carried.restored, "decoded")
+
+    def _with_ids(self, slots: DataFrame) -> DataFrame:
+        """Bring equal words together, merge each once, and hand its packed ids to all the slots that hold it."""
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             merger = tiktoken.Encoding("word", pat_str="(?s).+", mergeable_ranks=self.ranks(), special_tokens={})
             for batch in batches:
-                ids = [merger.encode_ordinary(word) for word in batch.to_numpy(zero_copy_only=False)]
-                yield pack_varints(Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), int), list(map(len, ids))))
+                words = batch["word"].dictionary_encode()
+                ids = [merger.encode_ordinary(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
+                rows = Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), int), list(map(len, ids)))
+                yield batch.drop_columns("word").append_column("ids", pack_varints(rows).take(words.indices))
 
-        return F.arrow_udf(merge, "binary")(words)
+        by_word = slots.repartition("word").sortWithinPartitions("word")
+        return by_word.mapInArrow(merge, "block bigint, slot int, ids binary")
 
 
 def _pre_tokenize(block: list[pa.RecordBatch]) -> tuple[pa.Array, Iterator[Ragged]]:
@@ -119,8 +119,9 @@ def _word_slots(texts: DataFrame, block_bytes: int) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
             words, _ = _pre_tokenize(block)
-            slots = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"block": np.full(len(words), block_key(block)), "slot": slots, "word": words})
+            # In alphabetical order the words compress better on their way.
+            keys, slots = np.full(len(words), block_key(block)), pc.sort_indices(words).cast(pa.int32())
+            yield pa.record_batch({"block": keys, "slot": slots, "word": words.take(slots)})
 
     return texts.mapInArrow(explode, "block bigint, slot int, word string")
 
@@ -147,27 +148,3 @@ def _reassemble(positions: pa.Table, words: pa.Table) -> pa.Table:
         require_same_block((slots.values < len(known)).all())
         ids.append(slots.with_values(slots.values.view(np.int64)).expand(ids_of_slot).to_lists())
     return pa.table({"doc_id": positions["doc_id"], "ids": pa.chunked_array(ids, pa.list_(pa.int32()))})
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of each row's tokens, which a broadcast join leaves in order of position."""
-    waiting, size = [], 0
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0) if size >= _TOKENS_AT_ONCE else ()
-        if len(starts):
-            yield _whole_rows([*waiting, batch.slice(0, starts[-1])])
-            waiting, size, batch = [], 0, batch.slice(starts[-1])
-        waiting.append(batch)
-        size += len(batch)
-    if size:
-        yield _whole_rows(waiting)
-
-
-def _whole_rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.Table.from_batches(batches)
-    positions, spelled = tokens["position"].to_numpy(), bytes_of(tokens["bytes"])
-    bounds = np.append(np.flatnonzero(positions == 0), len(positions))
-    if not np.array_equal(positions, places_within(np.diff(bounds))):
-        raise RuntimeError("the join with the token bytes changed the order of the tokens")
-    others = tokens["others"].take(bounds[:-1]).combine_chunks()
-    return pa.record_batch({"others": others, "decoded": Ragged(spelled.values, spelled.offsets[bounds]).to_bytes()})

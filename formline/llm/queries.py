@@ -66,7 +66,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     encoded = vocabulary.encode(read_documents(spark, data_dir)).withColumns(
         {
             "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256),
+            "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
         }
     )
     return vocabulary.decode(encoded).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
