@@ -16,9 +16,7 @@ def lookup(
 ) -> DataFrame:
     """Join to a table with one row per key. Null keys match nothing.
 
-    Adaptive execution broadcasts ``right`` when it measures small and otherwise splits the partitions of hot left
-    keys. It can only split a join whose two sides come straight from a shuffle, which a ``right`` that was just
-    grouped by ``keys`` does not. Computing its keys anew gives it that shuffle.
+    Adaptive execution broadcasts ``right`` when it measures small and otherwise splits the partitions of hot left keys.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -28,10 +26,20 @@ def lookup(
     if check_unique:
         require_unique(right, keys, "lookup table")
     values = [name for name in right.columns if name not in keys]
-    joined = left.join(right.select(computed(**{name: F.col(name) for name in keys}), *values), list(keys), how)
+    joined = left.join(splittable(right, keys), list(keys), how)
     return joined.select(*left.columns, *(values if how in ("left", "inner") else ()))
 
 
+def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, keys first, as one side of a join whose hot keys adaptive execution can split.
+
+    It can only split a join whose two sides come straight from a shuffle, which rows that were just grouped or joined
+    by ``keys`` do not. Computing their keys anew gives them that shuffle.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    return rows.select(computed(**{name: F.col(name) for name in keys}), *values)
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key occurs in ``wanted``, all of whose columns are key columns."""
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
