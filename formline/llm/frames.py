@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.checks import require_columns
-from formline.operators.layout import computed
 
 
 class Carried(NamedTuple):
@@ -55,12 +54,3 @@ def in_stable_order(documents: DataFrame) -> DataFrame:
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts, measured in one pass."""
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
-def shuffled_once(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` such that an aggregate of the rows and a join back to them read the same shuffle.
-
-    Catalyst would prune the columns that the aggregate does not use, and so compute and shuffle the rows a second time.
-    It does not prune through a generator.
-    """
-    return rows.repartition(key).select(key, computed(**{name: F.col(name) for name in rows.columns if name != key}))

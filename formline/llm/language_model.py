@@ -19,22 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formline.llm.blocks import block_key, blocks, require_same_block
-from formline.llm.frames import in_stable_order, shuffled_once, text_bytes
+from formline.llm.frames import in_stable_order, text_bytes
 from formline.llm.ragged import Ragged, pack_varints, places_within, unpack_varints
 from formline.llm.words import NOT_ALPHANUMERIC, chain, word_hashes
 
 DEFAULT_ORDER = 3
 DEFAULT_BACKOFF = 0.4
 
-# So many bytes of text hold about a million n-grams of one order that differ within their block: a shard's worth.
-_TEXT_BYTES_PER_SHARD = 12 << 20
+# So many bytes of text hold about 250,000 n-grams of one order that differ within their block: a shard's worth.
+_TEXT_BYTES_PER_SHARD = 3 << 20
 
 # Hash bits that tell the n-grams of a shard apart. A lookup finds a wrong n-gram about once in 300 million times.
-_BITS_WITHIN_SHARD = 48
+_BITS_WITHIN_SHARD = 46
 
 # The hash of the n-gram of no words. It occurs once per word, so its count is the size of the corpus.
 _EMPTY_NGRAM = np.zeros(1, np.uint64)
 
+_ANSWERS = "block bigint, shard bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, log_score double, n_by_order array<bigint>"
 
 
@@ -82,7 +83,8 @@ class NgramLayout:
 
 def count_ngrams(corpus: DataFrame, layout: NgramLayout) -> DataFrame:
     """The count tables of all n-grams, unpruned: per ``shard`` its ascending hashes and their counts, packed."""
-    return _count_tables(_exploded(in_stable_order(corpus), layout))
+    by_shard = _exploded(in_stable_order(corpus), layout).groupBy("shard")
+    return by_shard.applyInArrow(_count_table, "shard bigint, keys binary, counts binary")
 
 
 def score_with_counts(
@@ -90,7 +92,8 @@ def score_with_counts(
 ) -> DataFrame:
     """Score documents by the ``count_ngrams`` of another corpus. The result is as for ``score_within_corpus``."""
     texts = in_stable_order(documents)
-    return _scores(texts, _exploded(texts, layout), counts, layout, backoff, leave_out=False)
+    joined = _exploded(texts, layout).groupBy("shard").cogroup(counts.groupBy("shard"))
+    return _scores(texts, joined.applyInArrow(_look_up, _ANSWERS), layout, backoff, leave_out=False)
 
 
 def score_within_corpus(
@@ -107,13 +110,13 @@ def score_within_corpus(
     with a null or repeated id, so copies vouch for each other. Other columns are ignored, and no rows give no rows.
     """
     texts, layout = in_stable_order(documents), layout or NgramLayout.fitting(documents)
-    ngrams = shuffled_once(_exploded(texts, layout), "shard")
-    return _scores(texts, ngrams, _count_tables(ngrams), layout, backoff, leave_out=True)
+    # A shard's table is counted from the very n-grams that are joined to it, so one shuffle serves both.
+    by_shard = _exploded(texts, layout).groupBy("shard")
+    answers = by_shard.applyInArrow(lambda ngrams: _look_up(ngrams, _count_table(ngrams)), _ANSWERS)
+    return _scores(texts, answers, layout, backoff, leave_out=True)
 
 
-def _scores(
-    texts: DataFrame, ngrams: DataFrame, counts: DataFrame, layout: NgramLayout, backoff: float, leave_out: bool
-) -> DataFrame:
+def _scores(texts: DataFrame, answers: DataFrame, layout: NgramLayout, backoff: float, leave_out: bool) -> DataFrame:
     def sum_per_document(block_words: pa.Table, answers: pa.Table) -> pa.Table:
         """Blocks of equal content arrive together."""
         require_same_block(len(block_words) > 0)
@@ -124,9 +127,6 @@ def _scores(
             for row in block_words.to_batches(1)
         )
 
-    tables = counts.select("shard", "keys", "counts").toDF("table_shard", "keys", "counts")
-    joined = ngrams.groupBy("shard").cogroup(tables.groupBy("table_shard"))
-    answers = joined.applyInArrow(_look_up, "block bigint, shard bigint, counts binary")
     by_block = _words_by_block(texts, layout).groupBy("block").cogroup(answers.groupBy("block"))
     perplexity = F.exp(-F.try_divide("log_score", "n_words"))
     return by_block.applyInArrow(sum_per_document, _SCORES).withColumn("perplexity", perplexity)
@@ -156,15 +156,12 @@ def _exploded(texts: DataFrame, layout: NgramLayout) -> DataFrame:
     return texts.mapInArrow(explode, "shard bigint, block bigint, keys binary, counts binary")
 
 
-def _count_tables(ngrams: DataFrame) -> DataFrame:
-    def add_up(keys: pa.Array, counts: pa.Array) -> pa.Scalar:
-        distinct, places = np.unique(_unpack_ascending(keys).values, return_inverse=True)
-        table = Ragged.from_lengths(distinct, [len(distinct)])
-        totals = table.with_values(np.bincount(places, unpack_varints(counts).values))
-        return pa.scalar([_pack_ascending(table)[0].as_py(), pack_varints(totals)[0].as_py()])
-
-    tables = ngrams.groupBy("shard").agg(F.arrow_udf(add_up, "array<binary>")("keys", "counts").alias("packed"))
-    return tables.selectExpr("shard", "packed[0] AS keys", "packed[1] AS counts")
+def _count_table(ngrams: pa.Table) -> pa.Table:
+    """Add up what the blocks sent to one shard."""
+    distinct, kinds = np.unique(_unpack_ascending(ngrams["keys"]).values, return_inverse=True)
+    keys = Ragged.from_lengths(distinct, [len(distinct)])
+    counts = keys.with_values(np.bincount(kinds, unpack_varints(ngrams["counts"]).values))
+    return pa.table({"shard": ngrams["shard"][:1], "keys": _pack_ascending(keys), "counts": pack_varints(counts)})
 
 
 def _look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
