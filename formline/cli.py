@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,14 @@ from formline.models.boosting import BASE_SETTINGS, BoostingSettings
 from formline.operators.checks import InputError
 from formline.plans.assessment import read_best_settings
 from formline.queries import collection, entries, experiments, features, forecasters, models, streams
-from formline.session import build_session, size_shuffles
+from formline.session import build_session
 from formline.sources import files
 from formline.sources.versions import publish
 
 Query = Callable[..., DataFrame]
 
+QUERY_MODULES = (collection, entries, features, models, forecasters, experiments, streams)
+
 _PLAIN_OPTIONS = {
     "from_files": {"action": "store_true", "help": "read the plain files below the data folder instead of a table"},
     "features": {"nargs": "+", "metavar": "NAME", "help": "the feature columns to keep"},
@@ -37,26 +40,25 @@ _PLAIN_OPTIONS = {
 }
 
 
-def commands() -> dict[str, Query]:
+def commands(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
     """All queries by name."""
     return {
         name: function
-        for module in (collection, entries, features, models, forecasters, experiments, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = QUERY_MODULES) -> int:
     """Run one query and show its first rows. Returns the exit code."""
-    options = _parser().parse_args(arguments)
+    options = _parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("formline").setLevel(logging.INFO)
     spark = build_session()
     try:
         if not files.exists(spark, options.data):
             raise InputError(f"there is no data folder {options.data}")
-        size_shuffles(spark, files.total_bytes(spark, options.data))
         parameters = _parameters(spark, options)
         result = options.query(spark, options.data, **parameters)
     except InputError as error:
@@ -68,10 +70,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="formline", description="Horse-race features, models and evaluation.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="formline", description="Run one job over a data folder.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in commands().items():
+    for name, query in commands(modules).items():
         purpose = inspect.getdoc(query).splitlines()[0].replace("``", "")
         _add_options(choices.add_parser(name, help=purpose, description=purpose), query)
     return parser

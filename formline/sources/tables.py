@@ -78,6 +78,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
+    _size_shuffles_for(spark, path)
     # A plain path must be a folder, while a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if files.is_file(spark, path) else path)
 
