@@ -12,41 +12,13 @@ from formline.llm.license_templates import MENTIONS
 from formline.llm.licenses import scan_licenses
 from formline.llm.near_duplicates import duplicate_classes
 from formline.llm.neighbours import VectorIndex
-from formline.llm.packing import cut_pieces, pack_pieces
+from formline.llm.presets import is_held_out, packing_plan, read_documents, toxicity_model
 from formline.llm.quality import MEASURES, judge_documents
 from formline.llm.token_store import TokenStore
 from formline.llm.tokenizer import DocumentTokenizer, tokenizer_file
-from formline.llm.toxicity import ToxicityModel, fit_toxicity
-from formline.sources import files
 from formline.sources.tables import read_table
 from formline.workspace import fresh_path
 
-# Spark does not split a table that has less than this for each core.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table. One that is too small for Spark to split is dealt out to all cores."""
-    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    is_small = files.total_bytes(spark, f"{data_dir}/documents.parquet") < cores * _SMALLEST_SPLIT_BYTES
-    return documents.repartition(cores, "doc_id") if is_small else documents
-
-
-def is_held_out() -> Column:
-    """Whether a document belongs to the fifth whose labels no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model of those ``labels`` that are not held out."""
-    return fit_toxicity(documents, read_table(documents.sparkSession, data_dir, "labels").where(~is_held_out()))
-
-
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of the documents in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(documents, DocumentTokenizer.from_file(tokenizer_file("word_bpe_49k.json", tokenizer_dir), 0))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the class of near duplicates of every document, and say whether it is the one that stays."""

@@ -1,10 +1,16 @@
 -- Components of all pairs of texts whose five-word shingles have a weighted Jaccard similarity of 0.8 or more.
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\s\x0B\x{85}\p{Z}]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(padded) AS word, generate_subscripts(padded, 1) AS place
+    FROM (SELECT doc_id, list_resize(words, greatest(len(words), 5), '') AS padded FROM texts)
+), runs AS (
+    SELECT doc_id, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along
+        || ' ' || lead(word, 3) OVER along || ' ' || lead(word, 4) OVER along AS shingle
+    FROM words WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ), shingles AS (
     SELECT doc_id, shingle, 1 + ln(count(*)) AS weight, sum(weight) OVER (PARTITION BY doc_id) AS total
-    FROM (SELECT doc_id, unnest([words[n:n + 4] FOR n IN range(1, greatest(2, len(words) - 3))]) AS shingle FROM texts)
-    GROUP BY doc_id, shingle
+    FROM runs WHERE shingle IS NOT NULL GROUP BY doc_id, shingle
 ), links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS other_id FROM shingles AS one JOIN shingles AS other USING (shingle)
     GROUP BY one.doc_id, other.doc_id

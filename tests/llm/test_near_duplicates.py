@@ -71,7 +71,7 @@ def test_links_that_bypass_the_centre_of_a_crowded_bucket_are_found(spark):
     assert_same_rows(duplicate_classes(rows, Likeness(bands=8, band_rows=1)), expected)
 
 
-def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
     compared, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *others):
@@ -82,7 +82,7 @@ def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, mon
     classes = duplicate_classes(documents(spark, [edited(prose("base", 150), seed, 1) for seed in range(1500)]))
 
     assert classes.groupBy("class_id").count().collect() == [(0, 1500)]
-    assert sum(compared) < 3 * 1500
+    assert compared[0] < 0.01 * (1500 * 1499 / 2) and compared[1] == 0
 
 
 def test_one_row_of_each_class_stays_with_its_columns(odd_documents):

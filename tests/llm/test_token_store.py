@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from formline.cli import main
 from formline.llm import queries
 from formline.llm.ragged import Ragged
 from formline.llm.token_store import TokenStore
@@ -83,6 +84,11 @@ def test_a_copied_store_is_queried_across_its_shards_and_stray_files_do_not_coun
     ]
 
 
+def test_the_command_writes_a_store(spark, tiny_dir, output):
+    assert main(["token_shards", "--data", tiny_dir, "--output", output], [queries]) == 0
+    assert TokenStore.open(spark, output).documents().count() == stored(tiny_dir, "documents").num_rows
+
+
 def test_every_odd_row_is_stored_without_gaps(tokenizer, odd_documents, no_documents, output):
     rows = TokenStore.write(odd_documents, tokenizer, output, shard_tokens=1).documents().orderBy("start").collect()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formline.llm import queries
 from formline.llm.factorization import FactorizationMachine
+from formline.llm.presets import is_held_out
 from formline.llm.toxicity import DEFAULT_SETTINGS, fit_toxicity
 from formline.sources.tables import read_table, small_table
 from tests.llm.support import documents, odd_rows, prose
@@ -57,7 +58,7 @@ def test_held_out_sample_documents_are_judged_well_and_their_labels_are_not_read
     assert (held_out["predicted"] == held_out["toxic"]).mean() > 0.95
 
     add_file(tmp_path, "documents", stored(small_dir, "documents"))
-    add_file(tmp_path, "labels", known.withColumn("toxic", F.when(queries.is_held_out(), 1).otherwise(F.col("toxic"))))
+    add_file(tmp_path, "labels", known.withColumn("toxic", F.when(is_held_out(), 1).otherwise(F.col("toxic"))))
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), scores)
 
 
