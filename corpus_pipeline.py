@@ -11,8 +11,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.llm.near_duplicates import drop_near_duplicates
+from formline.llm.presets import packing_plan, read_documents, toxicity_model
 from formline.llm.quality import keep_good_documents
-from formline.llm.queries import packing_plan, read_documents, toxicity_model
 from formline.session import build_session
 from formline.sources.versions import publish
 from formline.workspace import materialize
