@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets are linked to the first of them, which alone goes on.
 2. Documents that agree on a band share a bucket. Each is compared with the bucket's most central member only, so a
-   group of near copies costs as many comparisons as it has members.
+   group of near copies costs a few comparisons per member, and at most one per band.
 3. A bucket whose other members then lie in different classes may still hide links. Those documents go through an exact
    prefix filter, which pairs only documents of different classes that share enough of their rarest shingles.
 
@@ -24,7 +24,7 @@ from formline.llm.components import connected_components
 from formline.llm.darts import band_hashes, dart_signatures, shingle_sets, weighted_jaccard
 from formline.llm.frames import carry, ids_and_texts
 from formline.llm.ragged import Ragged
-from formline.operators.joins import lookup, rows_with_keys
+from formline.operators.joins import lookup, rows_with_keys, splittable
 from formline.operators.ranking import top_k
 from formline.workspace import materialize
 
@@ -189,5 +189,6 @@ def _prefix_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     seekers = lookup(prefixes, largest, ["shingle"], "inner").where("class_id != largest")
     others = prefixes.toDF("shingle", "other_id", "other_class", "other_total", "other_rest")
     needed = (likeness.threshold / (1 + likeness.threshold) - _ROUNDING) * (F.col("total") + F.col("other_total"))
-    pairs = seekers.join(others, "shingle").where("other_class = largest OR class_id < other_class")
-    return pairs.where(F.least("rest", "other_rest") >= needed).select("other_id", "doc_id")
+    pairs = splittable(seekers, ["shingle"]).join(others, "shingle")
+    once = pairs.where("other_class = largest OR class_id < other_class")
+    return once.where(F.least("rest", "other_rest") >= needed).select("other_id", "doc_id")
