@@ -4,6 +4,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -67,16 +68,24 @@ class KMeansTree:
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, lazily: a priority queue always opens the unvisited branch that promises the largest product."""
-        length, queue = np.linalg.norm(query), [(0.0, 0)]
+        lowest_first, children = np.append(-query, -np.linalg.norm(query)), self._child_list
+        queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
-            first, end = self.children[node : node + 2].tolist()
+            first, end = children[node], children[node + 1]
             if first == end:
                 yield node
                 continue
-            promises = self.centres[first:end] @ query + length * self.reach[first:end]
-            for child, promise in enumerate(promises.tolist(), first):
-                heapq.heappush(queue, (-promise, child))
+            for entry in zip(self._outlines[first:end].dot(lowest_first).tolist(), range(first, end), strict=True):
+                heapq.heappush(queue, entry)
+
+    @cached_property
+    def _outlines(self) -> np.ndarray:
+        return np.column_stack([self.centres, self.reach])
+
+    @cached_property
+    def _child_list(self) -> list[int]:
+        return self.children.tolist()
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

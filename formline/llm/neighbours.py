@@ -24,6 +24,7 @@ from formline.llm.kmeans_tree import KMeansTree
 from formline.llm.ragged import Ragged, grouped, places_within
 from formline.operators.checks import require_columns
 from formline.operators.joins import lookup
+from formline.operators.layout import spread
 from formline.operators.ranking import top_k
 from formline.workspace import materialize
 
@@ -165,7 +166,9 @@ class VectorIndex:
                     leaves = Ragged.from_lengths(np.concatenate(chosen), list(map(len, chosen)))
                     yield _by_shard(some, leaves, shards_of_leaf)
 
-        return queries.mapInArrow(route, "vec_id bigint, vector array<double>, shard bigint, leaves array<int>")
+        # Routing takes far longer than the size of the queries would make adaptive execution think.
+        spread_out = spread(materialize(queries), "vec_id")
+        return spread_out.mapInArrow(route, "vec_id bigint, vector array<double>, shard bigint, leaves array<int>")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
