@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.checks import require_columns
-from formline.operators.joins import lookup
+from formline.operators.joins import splittable
 from formline.operators.layout import computed
 from formline.operators.running import running_sum, with_running
 from formline.operators.segments import order_groups
@@ -86,7 +86,7 @@ def format_preferences(
 
     shared = F.greatest(F.lit(0), F.least(F.col("prompt_turns") - before, F.lit(turns_per_part))).cast("int")
     completions = {side: F.slice(side, shared + 1, turns_per_part) for side in SIDES}
-    return lookup(parts, pairs, ["pair"], "inner").select(
+    return parts.join(splittable(pairs, ["pair"]), "pair").select(
         "pair.conv_id",
         "part",
         "prompt_turns",
