@@ -153,7 +153,10 @@ def evaluation_to_history(
     run_time: datetime = datetime(2024, 1, 1, tzinfo=UTC),
     matrix_dir: str | None = None,
 ) -> DataFrame:
-    """Evaluate the model, record that as a run of an experiment, and compare its figures with the run before."""
+    """Evaluate the model, record that as a run of an experiment, and compare its figures with the run before.
+
+    A run is known by its experiment and time, so give each new one its own ``run_time``.
+    """
     (evaluate, usual_settings), run = EVALUATIONS[evaluation], RunName(experiment, run_time)
     matrix, output = _matrix(spark, data_dir, config, matrix_dir, "horse"), inputs.output_folder(spark, output)
     evaluate(matrix, f"{output}/evaluation", settings or usual_settings, run)
