@@ -4,7 +4,9 @@
 2. Documents that agree on a band share a bucket. Each is compared with the bucket's most central member only, so a
    group of near copies costs a few comparisons per member, and at most one per band.
 3. A bucket whose other members then lie in different classes may still hide links. Those documents go through an exact
-   prefix filter, which pairs only documents of different classes that share enough of their rarest shingles.
+   prefix filter, which pairs only documents of different classes that share enough of their rarest shingles. Each
+   first tries the shortest such document, and then only those of a length that could match. So pages that were made
+   from one template are not paired with each other, whether they are near duplicates or narrowly not.
 
 Every link is confirmed on the whole texts, and no bucket or list of partners is capped.
 """
@@ -16,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.llm.blocks import pages
@@ -34,6 +36,9 @@ _ROUNDING = 1e-9
 # Even the shortest text takes some darts per coordinate, which a page must leave room for.
 _PAGE_BYTES_PER_COORDINATE = 32
 
+# Texts whose weights differ by less than this factor share a grade. Weights up to a billion make about 4,000 grades.
+_GRADE_FACTOR = 1.005
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -77,9 +82,11 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENES
     spokes = members.where("doc_id != centre")
     stars = connected_components(_confirmed(spokes.select("doc_id", "centre"), suspects, likeness))
 
-    undecided = lookup(suspects, _in_split_buckets(spokes, stars), ["doc_id"], "inner")
-    late_links = _confirmed(_prefix_pairs(_prefixes(undecided, likeness), likeness), suspects, likeness)
-    components = connected_components(stars.union(late_links).union(copies))
+    undecided = materialize(lookup(suspects, _in_split_buckets(spokes, stars), ["doc_id"], "inner"))
+    prefixes = _prefixes(undecided, likeness)
+    stars = connected_components(stars.union(_confirmed(_pairs_with_lightest(prefixes, likeness), undecided, likeness)))
+    last_pairs = _prefix_pairs(_with_class(prefixes.drop("class_id"), stars), likeness)
+    components = connected_components(stars.union(_confirmed(last_pairs, undecided, likeness)).union(copies))
     return _with_class(sketches.select("doc_id").distinct(), components)
 
 
@@ -179,16 +186,47 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(rests.where(F.col("rest") >= (likeness.threshold - _ROUNDING) * F.col("total")))
 
 
+def _least_shared(likeness: Likeness) -> float:
+    """The share of their summed weights that two near duplicates have in common at least."""
+    return likeness.threshold / (1 + likeness.threshold) - _ROUNDING
+
+
+def _pairs_with_lightest(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text with the lightest holder of each of its prefix shingles, which needs the least in common with it."""
+    holder = F.struct("total", "doc_id", "class_id", "rest")
+    pairs = lookup(prefixes, prefixes.groupBy("shingle").agg(F.min(holder).alias("other")), ["shingle"], "inner")
+    return _within_reach(pairs.where("class_id != other.class_id"), likeness)
+
+
 def _prefix_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs from different classes with a prefix shingle in common and enough weight left after it.
+    """All pairs from different classes with a prefix shingle in common and enough weight left after it."""
+    holder = F.struct("total", "doc_id", "class_id", "rest")
+    others = prefixes.select("shingle", _grade(F.col("total")).alias("grade"), holder.alias("other"))
+    pairs = _seekers(prefixes, likeness).join(others, ["shingle", "grade"])
+    return _within_reach(pairs.where("other.class_id = largest OR class_id < other.class_id"), likeness)
+
 
-    Only the holders outside a shingle's largest class look for partners, so that class is never paired with itself.
+def _seekers(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The prefix entries that look for partners, once for each ``grade`` in which their shingle could find one.
+
+    The holders in a shingle's ``largest`` class do not look, so that class is never paired with itself.
     """
     by_class = prefixes.groupBy("shingle", "class_id").count()
     largest = by_class.groupBy("shingle").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"))
-    seekers = lookup(prefixes, largest, ["shingle"], "inner").where("class_id != largest")
-    others = prefixes.toDF("shingle", "other_id", "other_class", "other_total", "other_rest")
-    needed = (likeness.threshold / (1 + likeness.threshold) - _ROUNDING) * (F.col("total") + F.col("other_total"))
-    pairs = splittable(seekers, ["shingle"]).join(others, "shingle")
-    once = pairs.where("other_class = largest OR class_id < other_class")
-    return once.where(F.least("rest", "other_rest") >= needed).select("other_id", "doc_id")
+    grades = prefixes.groupBy("shingle").agg(F.collect_set(_grade(F.col("total"))).alias("grades"))
+    outside = lookup(prefixes, largest.join(grades, "shingle"), ["shingle"], "inner").where("class_id != largest")
+    lightest = (likeness.threshold - _ROUNDING) * F.col("total")
+    heaviest = F.col("rest") / _least_shared(likeness) - F.col("total")
+    fitting = F.filter("grades", lambda grade: grade.between(_grade(lightest), _grade(heaviest)))
+    return splittable(outside.withColumn("grade", F.explode(fitting)).drop("grades"), ["shingle", "grade"])
+
+
+def _grade(weight: Column) -> Column:
+    return F.floor(F.log(_GRADE_FACTOR, weight)).cast("int")
+
+
+def _within_reach(pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ids of the pairs in which both have enough weight left to be near duplicates."""
+    needed = _least_shared(likeness) * (F.col("total") + F.col("other.total"))
+    reaching = pairs.where(F.least("rest", "other.rest") >= needed)
+    return reaching.select("doc_id", F.col("other.doc_id").alias("other_id"))

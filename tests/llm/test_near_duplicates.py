@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +83,38 @@ def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkey
     classes = duplicate_classes(documents(spark, [edited(prose("base", 150), seed, 1) for seed in range(1500)]))
 
     assert classes.groupBy("class_id").count().collect() == [(0, 1500)]
-    assert compared[0] < 0.01 * (1500 * 1499 / 2) and compared[1] == 0
+    assert compared[0] < 0.01 * (1500 * 1499 / 2) and compared[1:] == [0, 0]
+
+
+@pytest.mark.parametrize("fewest_own_words", [15, 28])
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch, fewest_own_words):
+    seeking, seekers = [], near_duplicates._seekers
+
+    def counting(*arguments):
+        seeking.append(seekers(*arguments).count())
+        return seekers(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_seekers", counting)
+    own_words = [fewest_own_words + page % 25 for page in range(500)]
+    own_texts = [" ".join(f"p{page}w{word}" for word in range(words)) for page, words in enumerate(own_words)]
+    classes = duplicate_classes(documents(spark, [f"{prose('template', 204)} {text}" for text in own_texts]))
+
+    # Two pages share 200 shingles, so they are near duplicates when they have up to 50 words of their own together.
+    expected = {page: 0 if fewest_own_words + words <= 50 else page for page, words in enumerate(own_words)}
+    assert dict(classes.collect()) == expected
+    assert seeking == [0]
+
+
+def test_the_prefix_filter_keeps_links_between_the_most_unequal_lengths(spark):
+    words = prose("long", 400).split()
+    spans = [(start, start + length) for start in range(0, 200, 31) for length in (84, 104, 129, 161, 200)]
+    rows = documents(spark, [" ".join(words[start:stop]) for start, stop in spans])
+    alone = rows.selectExpr("doc_id", "text", "doc_id AS class_id")
+    pairs = near_duplicates._prefix_pairs(near_duplicates._prefixes(alone, Likeness()), Likeness())
+
+    shingles = [set(range(start, stop - 4)) for start, stop in spans]
+    links = {(a, b) for (a, x), (b, y) in combinations(enumerate(shingles), 2) if 5 * len(x & y) >= 4 * len(x | y)}
+    assert len(links) > 10 and links <= {tuple(sorted(pair)) for pair in pairs.collect()}
 
 
 def test_one_row_of_each_class_stays_with_its_columns(odd_documents):
