@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from formline.functions.literals import json_literal
 from formline.llm.inner_products import FOUND, QUERIES_AT_ONCE, matrix, nearest_in
 from formline.llm.kmeans_tree import KMeansTree
 from formline.llm.ragged import Ragged, grouped, places_within
@@ -189,7 +190,7 @@ def _drawn(vectors: DataFrame, rows: int) -> pa.Table:
 
 
 def _by_leaf(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<bigint>")[F.col("leaf")]
+    return json_literal(values.tolist(), "array<bigint>")[F.col("leaf")]
 
 
 def _by_shard(queries: pa.RecordBatch, leaves: Ragged, shards_of_leaf: Ragged) -> pa.RecordBatch:
