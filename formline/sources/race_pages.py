@@ -70,9 +70,19 @@ def distinct_fetches(parsed: DataFrame) -> DataFrame:
     return latest(parsed, ["fetch_id"], ["fetched_at"])
 
 
-def newest_pages(parsed: DataFrame) -> DataFrame:
-    """Each race's newest successful fetch, or its newest failed one when none succeeded. Also works on streams."""
-    return latest(parsed, ["race_id"], [F.col("page_state") != "http_error", "fetched_at", "fetch_id"])
+def newest_pages(parsed: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each race's newest successful fetch, or its newest failed one when none succeeded, with ``aggregates``."""
+    return latest(parsed, ["race_id"], [page_precedence()], *aggregates)
+
+
+def page_precedence() -> Column:
+    """Orders the parsed pages of a race, so that the greatest is the one that counts."""
+    return _precedence(F.col("page_state") != "http_error")
+
+
+def fetch_precedence() -> Column:
+    """The ``page_precedence`` of a fetch that has not been parsed."""
+    return _precedence(F.col("http_status").eqNullSafe(HTTP_OK))
 
 
 def failed_pages(parsed: DataFrame) -> DataFrame:
@@ -143,6 +153,10 @@ def frontier(pages: DataFrame) -> DataFrame:
     return candidates.where(~F.col("settled").eqNullSafe(True)).drop("settled").fillna(0, "attempts")
 
 
+def _precedence(succeeded: Column) -> Column:
+    return F.struct(succeeded.alias("succeeded"), "fetched_at", "fetch_id")
+
+
 @cache
 def _parsing_steps(for_entries: bool) -> tuple[Column, ...]:
     """From ``html`` to ``page_state``. Each step reads the columns that the steps before it added."""

@@ -1,4 +1,4 @@
-"""Streams from the crawler. The state holds each race's newest page or snapshot, so a late older one loses."""
+"""Streams from the crawler. The state knows each race's newest page or snapshot, so a late older one loses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from formline.streaming.base import StreamingJob, cached
 
 
 class RaceResultsJob(StreamingJob):
-    """Keeps the ``results`` of each race's newest page, and lists in ``failed_pages`` the races whose page failed."""
+    """Keeps the ``results`` of each race's newest page, and lists in ``failed_pages`` the races whose page failed.
+
+    The state holds only the time and id of that page. Runners pass it by, and a late older page is not written at all.
+    """
 
     def read(self) -> DataFrame:
         return self._table("results", "race_id").read()
@@ -19,11 +22,13 @@ class RaceResultsJob(StreamingJob):
         return self._table("failed_pages", "race_id").read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        newest = race_pages.newest_pages(race_pages.parse_pages(stream))
-        return {"results": newest.writeStream.outputMode("update").foreachBatch(self._store)}
+        leaders = stream.groupBy("race_id").agg(F.max(race_pages.fetch_precedence()).alias("leader"))
+        both = race_pages.parse_pages(stream).unionByName(leaders, allowMissingColumns=True)
+        return {"results": both.writeStream.outputMode("update").foreachBatch(self._store)}
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed, "race_id") as pages:
+    def _store(self, pages_and_leaders: DataFrame, batch_id: int) -> None:
+        arrived = race_pages.newest_pages(pages_and_leaders, F.max("leader").alias("to_match"))
+        with cached(arrived.where(race_pages.page_precedence() == F.col("to_match")), "race_id") as pages:
             rows = race_pages.result_rows(pages).select("race_id", "row_no", "fetch_id", *race_pages.RUNNER_COLUMNS)
             self._table("results", "race_id").update(rows, replacing=pages)
             self._table("failed_pages", "race_id").update(race_pages.failed_pages(pages), replacing=pages)

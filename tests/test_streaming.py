@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formline.features.cleaning import clean_entries
 from formline.models.boosting import BoostingSettings
@@ -66,6 +67,20 @@ def test_streamed_results_are_those_of_the_newest_pages(spark, tiny_dir, output,
     assert_same_rows(RaceResultsJob(spark, output).read_failures(), race_pages.failed_pages(newest))
 
 
+def test_late_older_pages_write_no_results_and_the_state_holds_no_runners(spark, tiny_dir, tmp_path, output):
+    inbox, pages = tmp_path / "inbox", read_table(spark, tiny_dir, "race_pages")
+    add_file(inbox, "race_pages", pages)
+    before = streams.stream_race_results(spark, str(inbox), output)
+    older = {"fetch_id": F.col("fetch_id") - 10**12, "fetched_at": F.expr("fetched_at - INTERVAL 1 DAY")}
+    add_file(inbox, "race_pages", pages.withColumns(older))
+
+    assert not before.isEmpty()
+    assert_same_rows(streams.stream_race_results(spark, str(inbox), output), before)
+    assert spark.read.parquet(f"{current_version(spark, f'{output}/results')}/rows").isEmpty()
+    state = spark.read.format("statestore").load(f"{output}/checkpoints/results")
+    assert "array" not in state.schema["value"].simpleString()
+
+
 def test_streamed_card_scores_equal_the_batch_scores_of_the_same_model(spark, tiny_dir, output, deliver):
     raw = read_table(spark, tiny_dir, "race_entries")
 
