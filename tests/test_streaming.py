@@ -1,5 +1,6 @@
 """Tables arrive shuffled, in three files. The job is stopped on the way and made to repeat a batch."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from formline.models.boosting import BoostingSettings
 from formline.plans import training
 from formline.queries import streams
 from formline.sources import race_pages
-from formline.sources.tables import read_table, stream_table
+from formline.sources.tables import read_table, small_table, stream_table
 from formline.sources.versions import current_version
 from formline.streaming.cards import CardScoresJob
 from formline.streaming.collection import RaceResultsJob
@@ -81,6 +82,22 @@ def test_late_older_pages_write_no_results_and_the_state_holds_no_runners(spark,
     assert "array" not in state.schema["value"].simpleString()
 
 
+def test_null_times_ties_and_failures_are_ranked_across_batches(spark, tmp_path, output):
+    # Made-up fetches of race 1 without times, of race 2 with equal ones, and of races 3 and 4 with a failure each.
+    early, late = datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 1, 2, tzinfo=UTC)
+    batches = [
+        [(1, 1, None, 200), (9, 2, early, 200), (3, 3, late, None), (4, 4, early, 200)],
+        [(5, 1, None, 200), (6, 2, early, 200), (7, 3, early, 200), (8, 4, late, 404)],
+    ]
+    for batch in batches:
+        fetches = small_table(spark, batch, "fetch_id bigint, race_id bigint, fetched_at timestamp, http_status int")
+        add_file(tmp_path / "inbox", "race_pages", fetches.withColumn("html", F.lit("<p>No results yet</p>")))
+        streams.stream_race_results(spark, str(tmp_path / "inbox"), output)
+
+    current = RaceResultsJob(spark, output).read_failures().select("race_id", "fetch_id")
+    assert sorted(current.collect()) == [(1, 5), (2, 9), (3, 7), (4, 4)]
+
+
 def test_streamed_card_scores_equal_the_batch_scores_of_the_same_model(spark, tiny_dir, output, deliver):
     raw = read_table(spark, tiny_dir, "race_entries")
 
