@@ -1,13 +1,22 @@
-"""A second-order factorization machine on features that are present or absent (Rendle, 2010)."""
+"""A second-order factorization machine on features that are present or absent (Rendle, 2010).
 
+A row lists the features that it has, each once, so the work for it does not depend on how many features there are.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
-_BATCH_ROWS = 512
+from formline.llm.ragged import Ragged
+
 _LEARNING_RATE = 0.1
 _MOMENTUM, _SQUARED_MOMENTUM = 0.9, 0.99
 
+# Features with a higher penalty take shorter steps. Otherwise the thousands in a long row would overshoot together.
+_FULL_WEIGHT_STEP_PENALTY, _FULL_FACTOR_STEP_PENALTY = 0.5, 0.05
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -17,51 +26,115 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def chances(self, present: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of zeros and ones. The pairs are summed in linear time."""
-        pairs = (np.square(present @ self.factors).sum(axis=1) - present @ np.square(self.factors).sum(axis=1)) / 2
-        return np.exp(-np.logaddexp(0, -(self.bias + present @ self.weights + pairs)))
+    def chances(self, present: Ragged) -> np.ndarray:
+        """The chance of label 1 for each row of features. The pairs are summed in linear time."""
+        return _chances_and_sums(self, present)[0]
 
 
 def fit_machine(
-    bit_rows: np.ndarray, labels: np.ndarray, penalties: np.ndarray, rank: int, steps: int, seed: int
+    batches: Iterator[tuple[Ragged, np.ndarray]],
+    rows: int,
+    positives: int,
+    seen: np.ndarray,
+    penalties: np.ndarray,
+    rank: int,
+    steps: int,
+    seed: int,
 ) -> FactorizationMachine:
-    """Minimise the summed log loss with Adam on random batches.
+    """Minimise the summed log loss with proximal Adam, which leaves parameters that do not earn their price at 0.
 
     Args:
-        bit_rows: the features of each row, packed by ``numpy.packbits``.
-        penalties: for each feature, the price of its absolute weight and of the squared length of its factors.
+        batches: the features and the labels of some rows, for every step.
+        rows: how many different rows the batches are drawn from,
+        positives: and how many of them have label 1.
+        seen: for each feature, how many of the rows have it.
+        penalties: for each feature, the price of its absolute weight, of the length of its factors and of its square.
+            With the square alone, many tiny factors could learn a long row by heart for next to nothing.
         rank: factors per feature; 0 gives a linear model.
     """
-    random, width, rows = np.random.default_rng(seed), len(penalties), len(labels)
-    prior = np.log([(labels.sum() + 0.5) / (rows - labels.sum() + 1)])
-    machine = FactorizationMachine(prior, np.zeros(width), np.zeros((width, rank)))
-    if labels.sum() in (0, rows):
-        return machine
-    machine.factors[:] = random.normal(0, 0.01, (width, rank))
-    parameters, prices = (machine.bias, machine.weights, machine.factors), penalties / rows
-    means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-    for step in range(1, steps + 1):
-        batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
-        present = np.unpackbits(bit_rows[batch], axis=1, count=width).astype(np.float64)
-        gradients = _gradients(machine, present, labels[batch], prices)
-        unbiased = (1 - _SQUARED_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * unbiased
-        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SQUARED_MOMENTUM) * (np.square(gradient) - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-9)
-    return machine
-
-
-def _gradients(
-    machine: FactorizationMachine, present: np.ndarray, labels: np.ndarray, prices: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    errors = (machine.chances(present) - labels) / len(labels)
-    by_feature = errors @ present
-    by_factor = present.T @ (errors[:, None] * (present @ machine.factors)) - by_feature[:, None] * machine.factors
-    return (
-        errors.sum(keepdims=True),
-        by_feature + prices * np.sign(machine.weights),
-        by_factor + 2 * prices[:, None] * machine.factors,
-    )
+    prior = np.log([(positives + 0.5) / (rows - positives + 1)])
+    width = len(penalties)
+    if positives in (0, rows):
+        return FactorizationMachine(prior, np.zeros(width), np.zeros((width, rank)))
+    # For each feature: its weight and factors, their mean gradients, a mean square for either kind, and its price.
+    state = np.zeros((width, 2 * (1 + rank) + 3), np.float32)
+    state[:, 1 : 1 + rank] = np.random.default_rng(seed).standard_normal((width, rank), np.float32)
+    state *= 0.02 * np.sqrt(seen / rows)[:, None]
+    is_active, places, last_steps = np.zeros(width, bool), np.zeros(width, np.intp), np.zeros(width, np.float32)
+    bias_mean, bias_square = np.zeros((2, 1))
+    for step, (present, labels) in enumerate(islice(batches, steps), 1):
+        # A step moves the features of its batch, and those that momentum carries on because they have a weight.
+        is_active[present.values] = True
+        active = np.flatnonzero(is_active)
+        places[active], part = np.arange(len(active)), state.take(active, axis=0).T.copy()
+        values, means, squares, (prices,) = np.split(part, [1 + rank, -3, -1])
+        machine = FactorizationMachine(prior, values[0], values[1:].T)
+        batch = present.with_values(places.take(present.values))
+        by_bias, gradients = _gradients(machine, batch, labels)
+        # Each row pays its share of a feature's penalty, so a rare feature meets its price together with its gradient.
+        penalty = penalties[active].astype(np.float32)
+        due = penalty * np.bincount(batch.values, minlength=len(active)) / (seen[active] * len(labels))
+
+        since, last_steps[active] = last_steps[active], step
+        sizes = np.stack([gradients[0], np.abs(gradients[1:]).max(axis=0, initial=0)])
+        _blend(means, gradients, _MOMENTUM, since, step)
+        _blend(prices, due, _MOMENTUM, since, step)
+        _blend(squares, np.square(sizes), _SQUARED_MOMENTUM, since, step)
+        _blend(bias_mean, by_bias, _MOMENTUM, step - 1, step)
+        _blend(bias_square, np.square(by_bias), _SQUARED_MOMENTUM, step - 1, step)
+
+        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
+        weight_rates, factor_rates = (
+            rate * full / np.maximum(penalty, full) for full in (_FULL_WEIGHT_STEP_PENALTY, _FULL_FACTOR_STEP_PENALTY)
+        )
+        prior -= rate * bias_mean / (np.sqrt(bias_square) + 1e-9)
+        _descend(values[:1], means[:1], squares[0], weight_rates, prices, 0)
+        # Factors that are all 0 have no gradient, so the price of their length sets in gradually.
+        _descend(values[1:], means[1:], squares[1], factor_rates, prices * min(1, 10 * step / steps), prices)
+        state[active], is_active[active] = part.T, values[0] != 0
+    state[last_steps == 0] = 0
+    return FactorizationMachine(prior, state[:, 0], state[:, 1 : 1 + rank])
+
+
+def _blend(average: np.ndarray, latest: np.ndarray, momentum: float, since: np.ndarray | int, step: int) -> None:
+    """Bring an unbiased running average from step ``since`` to ``step``. The values in between were 0."""
+    average *= (momentum ** (step - since) - momentum**step) / (1 - momentum**step)
+    average += (1 - momentum) / (1 - momentum**step) * latest
+
+
+def _descend(
+    values: np.ndarray,
+    means: np.ndarray,
+    squares: np.ndarray,
+    rates: np.ndarray,
+    length_prices: np.ndarray,
+    square_prices: np.ndarray | float,
+) -> None:
+    """Move each column of ``values`` against its mean gradient, and then shrink it by what its prices ask."""
+    strides = rates / (np.sqrt(squares) + length_prices + 1e-9)
+    values -= strides * means
+    lengths = np.sqrt(np.einsum("kf,kf->f", values, values))
+    values *= np.maximum(lengths - strides * length_prices, 0) / (lengths * (1 + 2 * strides * square_prices) + 1e-12)
+
+
+def _chances_and_sums(machine: FactorizationMachine, present: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each row, and for each factor its sum over each row."""
+    squares = np.einsum("fk,fk->f", machine.factors, machine.factors)
+    present = present.where(((squares > 0) | (machine.weights != 0)).take(present.values))
+    sums, filled = np.zeros((1 + machine.factors.shape[1], len(present))), np.flatnonzero(present.lengths)
+    for total, values in zip(sums, (machine.weights - squares / 2, *machine.factors.T), strict=True):
+        total[filled] = np.add.reduceat(values.take(present.values), present.offsets[filled])
+    margins = machine.bias + sums[0] + sum(np.square(sums[1:])) / 2
+    return np.exp(-np.logaddexp(0, -margins)), sums[1:]
+
+
+def _gradients(machine: FactorizationMachine, present: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of the mean log loss: for the bias, and a column for each feature's weight and factors."""
+    chances, sums = _chances_and_sums(machine, present)
+    errors, width = (chances - labels) / len(labels), len(machine.weights)
+    totals = np.empty((1 + len(sums), width), np.float32)
+    for total, by_row in zip(totals, (errors, *(errors * sums)), strict=True):
+        total[:] = np.bincount(present.values, np.repeat(by_row, present.lengths), width)
+    for total, factor in zip(totals[1:], machine.factors.T, strict=True):
+        total -= totals[0] * factor
+    return errors.sum(keepdims=True), totals

@@ -3,10 +3,14 @@
 A term is a lower-cased word or the first letters of one, which inflected forms share. Besides a weight, every term has
 a few factors. Their products let two terms count together, such as an insult and the name of a group, although each is
 harmless alone. Terms count as present or absent, so one insult is not drowned by a long text.
+
+Every term is hashed to a bucket of a fixed table, and every bucket that a training text fills takes part in the fit.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +21,21 @@ from pyspark.sql import functions as F
 from formline.llm.blocks import pages
 from formline.llm.factorization import FactorizationMachine, fit_machine
 from formline.llm.frames import carry, ids_and_texts, whole_text
-from formline.llm.ragged import Ragged, bytes_of
+from formline.llm.ragged import Ragged, pack_varints, unpack_varints
 from formline.llm.words import NOT_ALPHANUMERIC, chain, hash_strings, split_words
 from formline.operators.checks import require_columns
+from formline.operators.joins import lookup
 from formline.workspace import materialize
 
 TOXIC_FROM = 0.5
 
-_HASH_BITS = 40
+_HASH_BITS = 20
+_BUCKETS = 1 << _HASH_BITS
 _STEM_LETTERS = (4, 5)
+_BATCH_ROWS = 512
+
+# The fit holds about so many bytes of packed examples at a time, however long the texts are.
+_PORTION_BYTES = 32 << 20
 
 # The likelihood ratio statistic that chance exceeds once in a thousand terms.
 _SIGNIFICANT = 10.83
@@ -36,9 +46,7 @@ class ToxicitySettings:
     """The size of the model and of its training sample.
 
     Attributes:
-        max_rows: labelled documents to learn from, drawn by a hash of their ids. They are gathered as one bit per term.
-        telling_terms: at most so many terms are kept for their significant link with the label.
-        common_terms: so many of the most frequent terms are kept too, since they may matter only in pairs.
+        max_rows: different labelled texts to learn from, drawn by their hash.
         rank: factors per term; 0 gives a linear model.
         penalty: the price of a term's parameters when the evidence for it is just significant. Stronger evidence lowers
             the price, so that chance terms are not used where true ones suffice.
@@ -46,8 +54,6 @@ class ToxicitySettings:
     """
 
     max_rows: int = 100_000
-    telling_terms: int = 1024
-    common_terms: int = 128
     rank: int = 8
     penalty: float = 0.5
     steps: int = 600
@@ -59,9 +65,9 @@ DEFAULT_SETTINGS = ToxicitySettings()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the kept terms, ascending, and the machine whose features they are."""
+    """The buckets that have a parameter other than 0, ascending, and the machine whose features they are."""
 
-    terms: np.ndarray
+    buckets: np.ndarray
     machine: FactorizationMachine
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -72,8 +78,10 @@ class ToxicityModel:
         """
 
         def chances(texts: pa.Array) -> pa.Array:
-            parts = pages([pa.record_batch({"text": texts})], len(self.terms))
-            return pa.array(np.concatenate([self.machine.chances(_presence(page, self.terms)) for page in parts]))
+            features = np.full(_BUCKETS, -1, np.int32)
+            features[self.buckets] = np.arange(len(self.buckets))
+            parts = (_presence(page, features) for page in pages([pa.record_batch({"text": texts})]))
+            return pa.array(np.concatenate([self.machine.chances(present) for present in parts]))
 
         require_columns(documents, ["text"], "documents")
         carried = carry(documents, ["score", "predicted"])
@@ -93,87 +101,110 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    Other labels, and labels without a document, are ignored. Of repeated labels, 1 wins. Without both kinds of label
-    every text gets the same chance, and without any label that is a third.
+    Other labels, and labels without a document, are ignored. Of a document's repeated labels, 1 wins. Copies of a text
+    count once, as toxic if at least half of them are. Without both kinds of label every text gets the same chance, and
+    without any label that is a third.
     """
-    require_columns(labels, ["doc_id", "toxic"], "labels")
-    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").dropna()
-    sample = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_rows)
-    examples = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
-
-    chosen = _choose_terms(materialize(_term_counts(examples)), settings)
-    terms, evidence = chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
-    rows = _bit_rows(examples, terms).orderBy(F.xxhash64("doc_id"), "bits").limit(settings.max_rows).toArrow()
-    bits = bytes_of(rows["bits"]).values.reshape(len(rows), -(-len(terms) // 8))
+    examples = materialize(_examples(documents, labels, settings.max_rows))
+    rows, toxic, size = examples.agg(F.count("*"), F.sum("toxic"), F.sum(F.octet_length("gaps"))).fillna(0).first()
+    rated = _with_evidence(_bucket_counts(examples), rows, toxic).toArrow().sort_by("bucket")
+    buckets, seen, evidence = (rated[name].to_numpy() for name in ("bucket", "seen", "evidence"))
     penalties = settings.penalty * _SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT / 4)
-    machine = fit_machine(bits, rows["toxic"].to_numpy(), penalties, settings.rank, settings.steps, settings.seed)
-    return ToxicityModel(terms, machine)
+
+    batches = _batches(examples, buckets, size // _PORTION_BYTES + 1, settings.seed)
+    machine = fit_machine(batches, rows, toxic, seen, penalties, settings.rank, settings.steps, settings.seed)
+    used = (machine.weights != 0) | machine.factors.any(axis=1)
+    return ToxicityModel(buckets[used], replace(machine, weights=machine.weights[used], factors=machine.factors[used]))
 
 
 def _terms_of_words(words: pa.Array) -> Ragged:
-    """The hashes of each word and of those stems that it is long enough for."""
+    """The buckets of each word and of those stems that it is long enough for."""
     stems = [chain(hash_strings(pc.utf8_slice_codeunits(words, 0, letters)), letters) for letters in _STEM_LETTERS]
     hashes = (np.column_stack([hash_strings(words), *stems]) >> (64 - _HASH_BITS)).astype(np.int64)
     exists = pc.utf8_length(words).to_numpy()[:, None] >= (0, *_STEM_LETTERS)
     return Ragged.from_lengths(hashes[exists], exists.sum(axis=1))
 
 
-def _presence(page: pa.RecordBatch, terms: np.ndarray) -> np.ndarray:
-    """A row for each text with 1 for each of ``terms`` that occurs in it."""
+def _presence(page: pa.RecordBatch, features: np.ndarray | None = None) -> Ragged:
+    """The distinct buckets of each text, ascending, or their numbers in ``features``, where -1 stands for none."""
     places, words = split_words(page["text"], NOT_ALPHANUMERIC)
-    known = _terms_of_words(words)
-    features = pc.index_in(known.values, pa.array(terms)).fill_null(-1).to_numpy()
-    found = places.expand(known.with_values(features).where(features >= 0))
-    present = np.zeros((len(page), len(terms)), np.uint8)
-    present[found.row_numbers(), found.values] = 1
-    return present
+    terms = _terms_of_words(words)
+    if features is not None:
+        numbers = features[terms.values]
+        terms = terms.with_values(numbers).where(numbers >= 0)
+    found = places.expand(terms)
+    pairs = np.sort(found.row_numbers() << _HASH_BITS | found.values)
+    return found.with_values(pairs & (_BUCKETS - 1)).where(np.diff(pairs, prepend=-1) > 0)
+
+
+def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """A row for each text to learn from: its hash as ``content``, ``toxic``, and the ``gaps`` between its buckets."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in pages(batches):
+            yield page.select(["content", "toxic"]).append_column("gaps", _pack_gaps(_presence(page)))
+
+    require_columns(labels, ["doc_id", "toxic"], "labels")
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").dropna()
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = ids_and_texts(documents).withColumn("content", F.xxhash64("text"))
+    copies = lookup(texts.drop("text"), marks, ["doc_id"], "inner").groupBy("content")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    drawn = texts.join(F.broadcast(distinct.orderBy("content").limit(max_rows)), ["doc_id", "content"])
+    return drawn.mapInArrow(pack, "content bigint, toxic int, gaps binary").distinct()
+
+
+def _pack_gaps(present: Ragged) -> pa.Array:
+    gaps, firsts = np.diff(present.values, prepend=0), present.offsets[np.flatnonzero(present.lengths)]
+    gaps[firsts] = present.values[firsts]
+    return pack_varints(present.with_values(gaps))
+
+
+def _unpack_gaps(column: pa.Array | pa.ChunkedArray) -> Ragged:
+    gaps = unpack_varints(column)
+    totals = np.concatenate([[0], np.cumsum(gaps.values.view(np.int64))])
+    return gaps.with_values(totals[1:] - np.repeat(totals[gaps.offsets[:-1]], gaps.lengths))
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many examples, and how many toxic ones, each term occurs. The null term counts all examples."""
+def _bucket_counts(examples: DataFrame) -> DataFrame:
+    """In how many examples, and how many toxic ones, each bucket occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, toxic = np.zeros((2, _BUCKETS), np.int64)
         for page in pages(batches):
-            places, words = split_words(page["text"], NOT_ALPHANUMERIC)
-            found, toxic = places.expand(_terms_of_words(words)), page["toxic"].to_numpy()
-            pairs = np.sort(found.values * len(page) + found.row_numbers())
-            terms, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(page))
-            bounds = np.flatnonzero(np.diff(terms, prepend=-1, append=-2))
-            toxic_so_far = np.concatenate([[0], np.cumsum(toxic[owners])])
-            yield pa.record_batch(
-                {
-                    "term": pa.concat_arrays([pa.array(terms[bounds[:-1]]), pa.nulls(1, pa.int64())]),
-                    "seen": np.append(np.diff(bounds), len(page)),
-                    "toxic": np.append(np.diff(toxic_so_far[bounds]), toxic.sum()),
-                }
-            )
-
-    partial = examples.select("text", "toxic").mapInArrow(count, "term bigint, seen bigint, toxic bigint")
-    return partial.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-
-
-def _choose_terms(counts: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """The model's terms, ascending, with the likelihood ratio statistic of each against the label as ``evidence``."""
+            present = _unpack_gaps(page["text"])
+            np.add.at(seen, present.values, 1)
+            np.add.at(toxic, present.values[np.repeat(page["toxic"].to_numpy() == 1, present.lengths)], 1)
+        buckets = np.flatnonzero(seen)
+        yield pa.record_batch({"bucket": buckets, "seen": seen[buckets], "toxic": toxic[buckets]})
+
+    packed = examples.select(F.col("gaps").alias("text"), "toxic")
+    partial = packed.mapInArrow(count, "bucket bigint, seen bigint, toxic bigint")
+    return partial.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+
+
+def _with_evidence(counts: DataFrame, rows: int, toxic_rows: int) -> DataFrame:
+    """Every bucket with its likelihood ratio statistic against the label as ``evidence``."""
 
     def log_likelihood(toxic: Column, seen: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / seen)).otherwise(0.0) for part in (toxic, seen - toxic))
 
-    all_seen, all_toxic = map(F.lit, counts.where("term IS NULL").select("seen", "toxic").first() or (0, 0))
-    seen, toxic = F.col("seen"), F.col("toxic")
+    seen, toxic, all_seen, all_toxic = F.col("seen"), F.col("toxic"), F.lit(rows), F.lit(toxic_rows)
     apart = log_likelihood(toxic, seen) + log_likelihood(all_toxic - toxic, all_seen - seen)
-    rated = counts.dropna().withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_seen)))
-    telling = rated.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term")
-    common = rated.orderBy(F.desc("seen"), "term")
-    chosen = telling.limit(settings.telling_terms).union(common.limit(settings.common_terms))
-    return chosen.distinct().toArrow().sort_by("term")
+    return counts.withColumn("evidence", 2 * (apart - log_likelihood(all_toxic, all_seen)))
 
 
-def _bit_rows(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in pages(batches, len(terms)):
-            bits = np.packbits(_presence(page, terms), axis=1)
-            rows = Ragged.from_lengths(bits.reshape(-1), np.full(len(page), bits.shape[1]))
-            yield pa.record_batch({"doc_id": page["doc_id"], "bits": rows.to_bytes(), "toxic": page["toxic"]})
+def _batches(examples: DataFrame, buckets: np.ndarray, portions: int, seed: int) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """Endless shuffled passes over all examples, as places in ``buckets`` and labels, read one portion at a time."""
+
+    @lru_cache(maxsize=1)
+    def read(portion: int) -> pa.Table:
+        return examples.where(F.pmod("content", F.lit(portions)) == portion).toArrow().sort_by("content")
 
-    return examples.mapInArrow(pack, "doc_id bigint, bits binary, toxic int")
+    random, features = np.random.default_rng(seed), np.zeros(_BUCKETS, np.intp)
+    features[buckets] = np.arange(len(buckets))
+    for rows in filter(len, map(read, cycle(range(portions)))):
+        for chosen in np.array_split(random.permutation(len(rows)), -(-len(rows) // _BATCH_ROWS)):
+            batch = rows.take(chosen)
+            present = _unpack_gaps(batch["gaps"])
+            yield present.with_values(features[present.values]), batch["toxic"].to_numpy()

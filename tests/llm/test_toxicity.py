@@ -2,15 +2,17 @@
 
 import random
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formline.llm import queries
+from formline.llm import queries, toxicity
 from formline.llm.factorization import FactorizationMachine
 from formline.llm.presets import is_held_out
+from formline.llm.ragged import Ragged
 from formline.llm.toxicity import DEFAULT_SETTINGS, fit_toxicity
 from formline.sources.tables import read_table, small_table
 from tests.llm.support import documents, odd_rows, prose
@@ -21,6 +23,10 @@ def labels(spark, marks):
     return small_table(spark, list(marks), "doc_id bigint, toxic int")
 
 
+def insults(count):
+    return ["".join(letters) for letters in product("xz", ascii_lowercase, ascii_lowercase)][:count]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     forms = ["Gribble!", "gribbly", "gribbler"]
@@ -33,8 +39,9 @@ def test_the_machine_sums_the_products_of_all_pairs():
     machine = FactorizationMachine(np.array([0.3]), source.normal(size=5), source.normal(size=(5, 3)))
     pairs = sum(machine.factors[one] @ machine.factors[other] for one, other in combinations([0, 2, 3], 2))
     margin = 0.3 + machine.weights[[0, 2, 3]].sum() + pairs
+    present = Ragged.from_lengths(np.array([0, 2, 3]), np.array([3]))
 
-    assert machine.chances(np.array([[1, 0, 1, 1, 0]])) == pytest.approx([1 / (1 + np.exp(-margin))])
+    assert machine.chances(present) == pytest.approx([1 / (1 + np.exp(-margin))])
 
 
 def test_factors_learn_pairs_that_no_linear_weights_can(spark):
@@ -93,7 +100,36 @@ def test_without_both_labels_all_texts_get_one_chance(spark, odd_documents, mark
 
 
 def test_the_training_sample_is_bounded(spark):
-    rows, marks = documents(spark, ["text"] * 50), labels(spark, [(number, 0) for number in range(50)])
+    rows = documents(spark, [f"text {number}" for number in range(50)])
+    marks = labels(spark, [(number, 0) for number in range(50)])
     fitted = fit_toxicity(rows.union(rows), marks, replace(DEFAULT_SETTINGS, max_rows=9))
 
     assert np.exp(fitted.machine.bias) == pytest.approx([0.5 / (9 + 1)])
+
+
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact copies", "near copies"])
+def test_a_long_text_in_a_third_of_the_rows_hides_no_insult(spark, ending):
+    known, toxic = insults(10), [int(at % 4 == 0) for at in range(600)]
+    texts = [f"{prose(at, 30)} {known[at // 4 % 10] * mark}" for at, mark in enumerate(toxic)]
+    copies = [" ".join(f"calm{number}" for number in range(1500)) + ending.format(at) for at in range(200)]
+    fitted = fit_toxicity(documents(spark, texts[:400] + copies), labels(spark, enumerate(toxic[:400] + [0] * 200)))
+
+    assert column(fitted.score(documents(spark, texts[400:])), "predicted", "doc_id") == toxic[400:]
+
+
+def test_any_number_of_insults_is_learnt_from_all_portions(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_PORTION_BYTES", 100_000, raising=False)
+    known = insults(1300)
+    texts = [f"{prose(at, 3)} {word}" for at, word in enumerate(known * 5 + [""] * 13_000)]
+    fitted = fit_toxicity(documents(spark, texts), labels(spark, enumerate([1] * 6500 + [0] * 13_000)))
+    unseen = [f"{prose(-1 - at, 3)} {word}" for at, word in enumerate(known + [""] * 100, len(texts))]
+
+    assert column(fitted.score(documents(spark, unseen)), "predicted", "doc_id") == [1] * 1300 + [0] * 100
+
+
+def test_copies_take_one_place_in_the_sample_with_the_label_of_most(spark):
+    rows = documents(spark, ["copied"] * 200 + [f"text {number}" for number in range(4)])
+    marks = labels(spark, [(number, int(number == 0)) for number in range(204)])
+    fitted = fit_toxicity(rows, marks, replace(DEFAULT_SETTINGS, max_rows=9))
+
+    assert np.exp(fitted.machine.bias) == pytest.approx([0.5 / (5 + 1)])
