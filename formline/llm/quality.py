@@ -37,6 +37,7 @@ class QualityRules:
         max_repeat_percent: so do those with more of their words in repeated three-word windows.
         max_line_documents: a line is removed when more documents of the host have it than this,
         max_line_share: and also more than this share of them. Exact copies count as one document.
+        max_spared_documents: a line that more documents of the host have than this is removed whatever its share.
         min_words_left: a document that loses lines is depleted when fewer words than this remain,
         min_share_left: or less than this share of its words.
     """
@@ -48,6 +49,7 @@ class QualityRules:
     max_line_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.25
+    max_spared_documents: int = 1000
 
 
 DEFAULT_RULES = QualityRules()
@@ -171,7 +173,8 @@ def _removals(lines: DataFrame, rules: QualityRules) -> DataFrame:
     host_sizes = lines.groupBy("host").agg(holders.alias("host_size"))
     counts = lines.groupBy("host", "line").agg(holders.alias("holders"))
     frequent = lookup(counts.where(F.col("holders") > rules.max_line_documents), host_sizes, ["host"], "inner")
-    boilerplate = frequent.where(F.col("holders") > rules.max_line_share * F.col("host_size"))
+    spared = F.least(rules.max_line_share * F.col("host_size"), F.lit(rules.max_spared_documents))
+    boilerplate = frequent.where(F.col("holders") > spared)
     removed = lookup(lines, boilerplate, ["host", "line"], "left_semi").select("document", "number", "n_words")
     numbers = F.sort_array(F.collect_list("number")).alias("removed_lines")
     return removed.distinct().groupBy("document").agg(numbers, F.sum("n_words").alias("n_removed_words"))

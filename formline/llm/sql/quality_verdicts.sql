@@ -18,7 +18,7 @@ WITH texts AS (
     WHERE normal != ''
 ), judged_lines AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal)
-        > greatest(5, 0.01 * count(DISTINCT content) OVER (PARTITION BY source)) AS is_removed
+        > greatest(5, least(0.01 * count(DISTINCT content) OVER (PARTITION BY source), 1000)) AS is_removed
     FROM lines
 ), line_totals AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS doubled, count(*) FILTER (is_removed) AS removed,

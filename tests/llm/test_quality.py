@@ -49,6 +49,18 @@ def test_a_line_must_also_reach_its_share_of_the_host(spark):
         assert judged.where("n_removed_words = 2").count() == removed
 
 
+def test_a_line_in_over_a_thousand_documents_goes_however_large_the_host(spark):
+    ending = f"CASE WHEN id <= 1000 THEN '{prose('footer', 60)}' WHEN id <= 2000 THEN '{prose('quote', 60)}' END"
+    text = f"concat_ws('\\n', translate(string(id), '0123456789', 'abcdefghij'), {ending})"
+    table = spark.range(110_000).selectExpr("id AS doc_id", f"{text} AS text", "'large' AS source")
+    judged = judge_documents(table).where("n_removed_words > 0").select("doc_id", "n_removed_words", "kept")
+    by_sql = run_sql("quality_verdicts", table.toArrow()).to_pandas().query("n_removed_words > 0")[judged.columns]
+
+    expected = [(number, 60, False) for number in range(1001)]
+    assert sorted(judged.collect()) == expected
+    assert sorted(by_sql.itertuples(index=False)) == expected
+
+
 def test_every_odd_row_is_judged(spark, odd_documents, no_documents):
     rules = QualityRules(min_words=0, max_repeat_percent=100)
     assert_same_rows(keep_good_documents(odd_documents, rules), odd_documents)
