@@ -23,7 +23,7 @@ from formline.workspace import materialize, scratch_path, shared_folder
 
 # Every tree level is a Spark job, so a task should have enough rows to be worth starting, and few enough to be cached.
 _MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MAX_ROWS_PER_TASK = 500_000
 
 # Until the next checkpoint, every task carries all trees grown since the last one, which is slow for deep trees.
 _CHECKPOINT_AFTER_LEAVES = 2048
@@ -164,11 +164,15 @@ class TrainingSet:
         if self.is_laid_out:
             return self.rows
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
-        tasks = max(worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
-        ordered = self.rows.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
+        ordered = self.rows.repartition(task_count(self.row_count, cores), "entry_id").sortWithinPartitions("entry_id")
         return _with_vector(ordered).select("label", "weight", "features")
 
 
+def task_count(row_count: int, cores: int) -> int:
+    """Among how many tasks the rows of a fit are divided. Every tree level waits for its last wave, so all are full."""
+    waves = math.ceil(row_count / (cores * _MAX_ROWS_PER_TASK))
+    return min(waves * cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
+
+
 def _with_vector(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("features", array_to_vector("encoded"))

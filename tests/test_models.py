@@ -16,7 +16,7 @@ from formline.evaluation.races import with_top_pick
 from formline.features.cleaning import clean_entries
 from formline.features.matrix import MODEL_FEATURES, NUMERIC_FEATURES, split
 from formline.models import explain, linear, shapley, tuning
-from formline.models.boosting import CHOSEN_SETTINGS, BoostingSettings, TrainingSet
+from formline.models.boosting import CHOSEN_SETTINGS, BoostingSettings, TrainingSet, task_count
 from formline.models.encoder import FeatureEncoder
 from formline.models.tuning import DEFAULT_SPACE, SearchSpace, best_round
 from formline.operators.checks import InputError
@@ -100,6 +100,14 @@ def test_a_fit_on_another_layout_and_other_test_labels_equals_the_saved_model(ma
     assert_same_rows(again.select(*scores.columns), scores, tolerance=1e-12)
 
 
+@pytest.mark.parametrize("rows", [1_800_000, 18_000_001, 108_000_000])
+def test_the_tasks_of_a_large_fit_stay_small_and_fill_their_waves(rows):
+    tasks = task_count(rows, cores=12)
+
+    assert 50_000 <= rows / tasks <= 500_000
+    assert tasks % 12 == 0
+
+
 def test_weights_lower_the_scores_as_long_shots_count_more(matrix, scores, output):
     weighted = training.train_and_score(matrix, output, QUICK, weight="sample_weight")
 
