@@ -1,10 +1,12 @@
 """The models are fitted with few rounds, which exercises the same code as the defaults in a fraction of the time."""
 
 import math
+import threading
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import combinations
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -16,14 +18,16 @@ from formline.evaluation.races import with_top_pick
 from formline.features.cleaning import clean_entries
 from formline.features.matrix import MODEL_FEATURES, NUMERIC_FEATURES, split
 from formline.models import explain, linear, shapley, tuning
-from formline.models.boosting import CHOSEN_SETTINGS, BoostingSettings, TrainingSet, task_count
+from formline.models.boosting import CACHED_ROWS_SETTING, CHOSEN_SETTINGS, BoostingSettings, TrainingSet, task_count
 from formline.models.encoder import FeatureEncoder
 from formline.models.tuning import DEFAULT_SPACE, SearchSpace, best_round
 from formline.operators.checks import InputError
 from formline.plans import assessment, explanation, training
+from formline.session import session_setting
 from formline.sources import run_documents
 from formline.sources.tables import read_table, small_table
 from formline.sources.versions import current_version
+from formline.workspace import run_concurrently
 from tests.support import assert_same_rows, column, raw_entries, read_output, run_sql
 
 QUICK = BoostingSettings(learning_rate=0.3, tree_depth=2, iterations=6)
@@ -108,6 +112,26 @@ def test_the_tasks_of_a_large_fit_stay_small_and_fill_their_waves(rows):
     assert tasks % 12 == 0
 
 
+@pytest.mark.parametrize(("rows_per_core", "expected"), [(25, 4), (40, 2), (500, 1)])
+def test_fits_run_side_by_side_only_while_their_rows_can_be_cached(spark, monkeypatch, rows_per_core, expected):
+    running, most, changed = [], [], threading.Condition()
+
+    def fit(rows):
+        with changed:
+            running.append(rows)
+            most.append(len(running))
+            changed.notify_all()
+            changed.wait_for(lambda: max(most) > expected, timeout=0.5)
+            running.pop()
+
+    monkeypatch.setattr(BoostingSettings, "learner", lambda _: SimpleNamespace(fit=fit))
+    large = TrainingSet(None, spark.range(1), rows_per_core * spark.sparkContext.defaultParallelism, is_laid_out=True)
+    with session_setting(spark, CACHED_ROWS_SETTING, "100"):
+        run_concurrently(spark, large.fit, [QUICK] * 4)
+
+    assert (len(most), max(most)) == (4, expected)
+
+
 def test_weights_lower_the_scores_as_long_shots_count_more(matrix, scores, output):
     weighted = training.train_and_score(matrix, output, QUICK, weight="sample_weight")
 
