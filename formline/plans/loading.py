@@ -13,7 +13,7 @@ from formline.plans.reporting import RunReport
 from formline.sources import entry_files, yearly_csv
 from formline.sources.keyed_table import KeyedTable
 from formline.sources.versions import complete_versions, new_version
-from formline.workspace import run_together, write_and_read
+from formline.workspace import materialize, run_together, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -74,13 +74,11 @@ def merge_delivery(delivery: DataFrame, file_year: int, output: str) -> None:
     """
     spark = delivery.sparkSession
     lines = delivery.where(F.col("file_year") == file_year)
-    counted = F.create_map(F.lit(file_year), F.count("*")).alias("lines_by_year")
-    delivered = latest(lines.where(F.col("horse_no").isNotNull()), RUNNER, ["entry_id"], counted)
     runners = KeyedTable(spark, f"{output}/runners", RUNNER)
     unnumbered = KeyedTable(spark, f"{output}/unnumbered", ["file_year"])
     run_together(
         spark,
-        lambda: runners.update(_merged_runners(delivered, runners, file_year)),
+        lambda: runners.update(_merged_runners(lines.where(F.col("horse_no").isNotNull()), runners, file_year)),
         lambda: unnumbered.update(lines.where(F.col("horse_no").isNull())),
     )
 
@@ -88,16 +86,19 @@ def merge_delivery(delivery: DataFrame, file_year: int, output: str) -> None:
 def current_runners(spark: SparkSession, output: str) -> DataFrame:
     """Each runner's current line after the deliveries merged so far, and its number of lines."""
     line_count = F.aggregate(F.map_values("lines_by_year"), F.lit(0).cast("bigint"), lambda total, lines: total + lines)
-    runners = KeyedTable(spark, f"{output}/runners", RUNNER).read()
+    runners = KeyedTable(spark, f"{output}/runners", RUNNER).read_whole()
     return runners.withColumn("line_count", line_count).drop("lines_by_year")
 
 
-def _merged_runners(delivered: DataFrame, runners: KeyedTable, file_year: int) -> DataFrame:
-    """The delivered runners after the merge. Both sides have one row per runner."""
+def _merged_runners(lines: DataFrame, runners: KeyedTable, file_year: int) -> DataFrame:
+    """The runners of the delivered lines after the merge. Of the stored runners, only these take part."""
+    counted = F.create_map(F.lit(file_year), F.count("*")).alias("lines_by_year")
+    delivered = latest(lines, RUNNER, ["entry_id"], counted)
     if not runners.exists():
         return delivered
     line = F.struct(*[name for name in delivered.columns if name not in (*RUNNER, "lines_by_year")])
-    before = runners.read().select(*RUNNER, line.alias("stored"), F.col("lines_by_year").alias("stored_lines"))
+    stored = runners.read_keys(materialize(lines.select(*RUNNER)))
+    before = stored.select(*RUNNER, line.alias("stored"), F.col("lines_by_year").alias("stored_lines"))
     stored_is_newer = F.struct("stored.file_year", "stored.entry_id") > F.struct("file_year", "entry_id")
     other_years = F.map_filter("stored_lines", lambda year, _: year != file_year)
     return (

@@ -2,7 +2,8 @@
 
 import io
 import json
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -113,6 +114,24 @@ def executed_plan(rows):
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Yield a list that gets the rows and bytes of every shuffle that the block writes."""
+    context, written, tag = spark.sparkContext, [], uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield written
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    # Skipped stages are the first that Spark forgets.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(status.statusStore().lastStageAttempt, known)
+    written += [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages]
+
+
 def read_report(spark, output):
     """The figures that a job reported."""
     return json.loads(Path(current_version(spark, output), "report.json").read_text())

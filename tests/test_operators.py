@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from formline.operators import segments
+from formline.operators import joins, segments
 from formline.operators.checks import InputError
-from formline.operators.joins import as_of, lookup, with_group_size
+from formline.operators.joins import as_of, lookup, rows_with_rare_keys, sparse_lookup, with_group_size
 from formline.operators.ranking import latest, top_k
 from formline.operators.running import Span, running_last, running_max, running_min, running_sum, with_running
 from formline.operators.segments import SEGMENT_ROWS_SETTING, order_groups
@@ -140,3 +140,14 @@ def test_holdout_takes_a_fifth_whatever_the_layout(spark):
     assert valid.count() == pytest.approx(8000, abs=400)
     assert_same_rows(rows.repartition(5).where(holdout_side("id") == "valid"), valid)
     assert not valid.where(holdout_side("id", seed=7) == "fit").isEmpty()
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_sifted_joins_are_exact_however_full_their_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    left = small_table(spark, list(enumerate([None, 0, 0, *range(-100, 100)])), "id int, key int")
+    right = small_table(spark, [(key, str(key)) for key in (None, 2**40, *range(-99, 300, 3))], "key long, text string")
+
+    assert_same_rows(sparse_lookup(left, right, ["key"]), lookup(left, right, ["key"]))
+    assert_same_rows(sparse_lookup(left, right.limit(0), ["key"]), lookup(left, right.limit(0), ["key"]))
+    assert_same_rows(rows_with_rare_keys(left, right.select("key")), left.where("key % 3 = 0"))

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from formline.session import session_setting
 from formline.sources.keyed_table import KeyedTable
 from formline.sources.tables import small_table
 from formline.sources.versions import current_version, new_version, publish
 from formline.workspace import materialize, shared_folder
-from tests.support import read_output
+from tests.support import read_output, shuffled_rows
 
 
 def pairs(spark, *rows):
@@ -98,3 +99,21 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_some_keys_or_all_rows_are_read_without_shuffling_the_table(spark, output):
+    table = KeyedTable(spark, output, ["key"])
+    table.write(spark.range(20_000).selectExpr("int(id) AS key", "sha2(hex(id), 512) AS value"))
+    table.update(pairs(spark, (1, "b"), (2, "b"), (-1, "b")))
+    table.update(pairs(spark, (2, "c"), (2, "d")), replacing=pairs(spark, (2, None), (3, None)))
+    wanted = pairs(spark, *[(key, None) for key in (-2, -1, 1, 2, 2, 3, None)])
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with shuffled_rows(spark) as for_some:
+            assert sorted(table.read_keys(wanted).collect()) == [(-1, "b"), (1, "b"), (2, "c"), (2, "d")]
+        with shuffled_rows(spark) as for_all:
+            whole = table.read_whole().collect()
+
+    assert sorted(whole) == sorted(table.read().collect())
+    assert sum(rows for rows, _ in for_some) < 100
+    assert 0 < sum(size for _, size in for_all) < 20_000 * 32
