@@ -39,7 +39,10 @@ def is_bad_track(bad_goings: Sequence[str] = BAD_GOINGS) -> Column:
 
 
 def with_history(
-    entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, bad_goings: Sequence[str] = BAD_GOINGS
+    entries: DataFrame,
+    row_id: Sequence[str] = ENTRY_ID,
+    bad_goings: Sequence[str] = BAD_GOINGS,
+    unjoined: DataFrame | None = None,
 ) -> DataFrame:
     """Add the horse's previous start, its totals over all earlier starts and its best closing time so far.
 
@@ -47,18 +50,21 @@ def with_history(
     is a declared runner: it sees the starts of earlier days only and is nobody's history. Features of the optional
     columns ``race_class`` and ``final_3f`` are left out when those are absent. Where the rows have a ``CAREER``, their
     history goes on from it.
+
+    When ``entries`` come from a lookup, ``unjoined`` may be the same rows before it. Long careers are then found and
+    summed in those, so that the lookup runs once.
     """
     require_columns(entries, [*row_id, "horse", "race_date", "race_id", "finish", "going"], "clean entries")
-    rows = entries.withColumns(
-        {
-            "is_bad_track": is_bad_track(bad_goings).cast("int"),
-            "_nameless": F.when(F.col("horse").isNull(), F.concat_ws("/", *row_id)),
-        }
-    )
+    marks = {
+        "is_bad_track": is_bad_track(bad_goings).cast("int"),
+        "_nameless": F.when(F.col("horse").isNull(), F.concat_ws("/", *row_id)),
+    }
+    rows = entries.withColumns(marks)
+    starts = rows if unjoined is None else unjoined.withColumns(marks)
     order = ["race_date", _has_run(), "race_id", *row_id]
-    careers = order_groups(rows, ["horse", "_nameless"], order, sample_by=row_id)
+    careers = order_groups(starts, ["horse", "_nameless"], order, sample_by=row_id)
     running = _career_so_far(*available(entries, _PREVIOUS_START))
-    history = with_running(rows, careers, **running)
+    history = with_running(rows, careers, starts, **running)
     if CAREER in entries.columns:
         history = history.withColumns(_after_career(running))
     return history.select("*", "_previous.*").drop("_previous", "_nameless", CAREER)

@@ -65,15 +65,16 @@ def with_features(
     entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, bad_goings: Sequence[str] = BAD_GOINGS
 ) -> DataFrame:
     """Add every feature to clean entries, which must hold whole careers and whole races."""
-    return with_field_size(with_runner_features(entries, row_id, bad_goings), entries)
+    require_columns(entries, ["race_id"], "clean entries")
+    # Field sizes come first: the pass along the careers widens the rows and scatters the runners of each race.
+    return _from_history(with_history(with_field_size(entries), row_id, bad_goings, unjoined=entries))
 
 
 def with_runner_features(
     entries: DataFrame, row_id: Sequence[str] = ENTRY_ID, bad_goings: Sequence[str] = BAD_GOINGS
 ) -> DataFrame:
     """Add the features that do not depend on the other runners of the race."""
-    features = with_track_features(with_rest_features(with_history(entries, row_id, bad_goings)))
-    return features.withColumn("age_category", _age_category()) if "age" in entries.columns else features
+    return _from_history(with_history(entries, row_id, bad_goings))
 
 
 def with_field_size(rows: DataFrame, fields: DataFrame | None = None) -> DataFrame:
@@ -120,6 +121,11 @@ def split(matrix: DataFrame, split_name: str) -> DataFrame:
     return matrix.where(F.col("split_name") == split_name)
 
 
+def _from_history(history: DataFrame) -> DataFrame:
+    features = with_track_features(with_rest_features(history))
+    return features.withColumn("age_category", _age_category()) if "age" in history.columns else features
+
+
 @cache
 def _split_and_label(config: FeatureConfig) -> list[Column]:
     return [config.split_name().alias("split_name"), config.label().alias("label")]

@@ -10,7 +10,7 @@ from formline.features.cleaning import clean_entries
 from formline.features.history import with_history, with_track_features
 from formline.features.matrix import typed_features
 from formline.operators.checks import require_columns
-from formline.operators.joins import lookup, rows_with_keys
+from formline.operators.joins import rows_with_rare_keys, sparse_lookup
 from formline.plans.feature_tables import read_model_matrix
 from formline.plans.refresh import TOLERANCE
 from formline.sources.versions import new_version
@@ -23,21 +23,28 @@ _AFFECTED = {"diff_rank_bad_vs_overall": "diff_rank", "has_bad_track_exp": "bad_
 def backfill_bad_goings(raw: DataFrame, matrix_dir: str, bad_goings: Sequence[str]) -> DataFrame:
     """Write a new version of the matrix that was built from ``raw``, and return each row's old and new features.
 
-    Only the horses that have run on a going whose standing changes are recomputed.
+    Only the horses that have run on a going whose standing changes are recomputed. Rows whose features stay the
+    same are copied without a shuffle.
     """
     old, old_config = read_model_matrix(raw.sparkSession, matrix_dir)
     require_columns(old, _AFFECTED, "the stored matrix")
     config = replace(old_config, bad_goings=bad_goings)
     starts = clean_entries(raw, config).select("entry_id", "race_id", "horse", "race_date", "finish", "going")
     horses = raw.where(F.col("going").isin(list(set(bad_goings) ^ set(old_config.bad_goings)))).select("horse")
-    careers = with_history(materialize(rows_with_keys(starts, horses)), bad_goings=bad_goings)
+    careers = with_history(materialize(rows_with_rare_keys(starts, horses)), bad_goings=bad_goings)
     fresh = with_track_features(careers).select("entry_id", F.struct(*typed_features(list(_AFFECTED))).alias("fresh"))
+    changed = materialize(_not_yet_stored(materialize(fresh), old))
     patches = {name: F.coalesce(f"fresh.{name}", name) for name in _AFFECTED}
-    updated = lookup(old, fresh, ["entry_id"]).withColumns(patches).drop("fresh")
+    updated = sparse_lookup(old, changed, ["entry_id"]).withColumns(patches).drop("fresh")
     with new_version(raw.sparkSession, matrix_dir, config=asdict(config)) as path:
         return _side_by_side(old, write_and_read(updated, f"{path}/matrix", "split_name"))
 
 
+def _not_yet_stored(fresh: DataFrame, old: DataFrame) -> DataFrame:
+    stored = rows_with_rare_keys(old.select("entry_id", F.struct(*_AFFECTED).alias("fresh")), fresh.select("entry_id"))
+    return fresh.join(stored, fresh.columns, "left_anti")
+
+
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     columns = [
         F.col(f"{age}.{name}").alias(f"{age}_{short}") for name, short in _AFFECTED.items() for age in ("old", "new")

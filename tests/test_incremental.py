@@ -7,11 +7,14 @@ from formline.features.careers import resume_careers
 from formline.features.cleaning import clean_entries
 from formline.features.history import career_totals
 from formline.features.matrix import model_matrix
+from formline.plans.backfill import backfill_bad_goings
+from formline.plans.feature_tables import write_model_matrix
 from formline.plans.refresh import MatrixStore
 from formline.queries import features
+from formline.session import session_setting
 from formline.sources.tables import read_table
 from formline.workspace import materialize
-from tests.support import assert_same_rows, checked, column, executed_plan, raw_entries, read_output
+from tests.support import assert_same_rows, checked, column, executed_plan, raw_entries, read_output, shuffled_rows
 
 
 def test_only_a_horse_with_a_late_line_is_replayed(spark):
@@ -50,3 +53,15 @@ def test_a_backfill_equals_a_rebuild_and_a_second_one_changes_nothing(spark, tin
     assert list(found.index[found["is_changed"]]) == list(old.round(9).compare(new.round(9)).index) != []
     assert features.bad_going_backfill(spark, tiny_dir, output).where("is_changed").isEmpty()
     assert Path(output, "v00000001", "_COMPLETE").exists()
+
+
+def test_a_backfill_shuffles_untouched_rows_only_for_its_report(spark, output):
+    starts = [{"horse": f"H{at % 500}", "race_id": at // 10, "going": "良" if at % 500 else "不"} for at in range(2000)]
+    raw = raw_entries(spark, starts)
+    write_model_matrix(raw, output)
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), shuffled_rows(spark) as shuffles:
+        changes = backfill_bad_goings(raw, output, ["重", "不良", "不"])
+
+    assert 0 < max(rows for rows, _ in shuffles) < 100
+    assert column(changes.where("is_changed"), "entry_id") == [1001, 1501]
