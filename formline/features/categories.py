@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,12 @@ _CONSTANT_BYTES = 4096
 # How many consecutive entry ids travel together in ``ordered_rates``: one for each bit of a bigint.
 _BUNDLE_SIZE = 64
 
+# A bundle's training rows and its positives travel as one number, with this many bits for the latter.
+_COUNT_BITS = 8
+
+# The categories that need a pass along the horse's starts. Bundled apart from them, the others stay out of that pass.
+_HISTORY_FEATURES = ("interval_category", "has_bad_track_exp", "last_class")
+
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -132,25 +138,30 @@ def ordered_rates(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATU
     first to read the running totals, then to add its own labels. All bundles of a race read before any of them adds,
     so runners of one race never inform each other.
     """
-    adds = F.col("adds")
-    bundles = materialize(_bundles(matrix, features))
-    turns = bundles.withColumn("adds", F.explode(F.lit([False, True]))).where(~adds | (F.col("train_rows") > 0))
+    adds, counts, members = F.col("adds"), F.col("counts"), F.col("members")
+    of_history = [number for number, name in enumerate(features) if name in _HISTORY_FEATURES]
+    of_entry = [number for number in range(len(features)) if number not in of_history]
+    parts = [_bundles(matrix, features, numbers) for numbers in (of_history, of_entry) if numbers]
+    bundles = materialize(reduce(DataFrame.unionByName, parts))
+    turns = bundles.withColumn("adds", F.explode(F.lit([False, True]))).where(~adds | (counts > 0))
     totals = with_running(
         turns,
         order_groups(turns, ["category", "feature_no"], ["race_date", "race_id", "adds", "first_id"]),
-        rows_before=running_sum(F.when(adds, F.col("train_rows"))),
-        positives_before=running_sum(F.when(adds, F.col("positives"))),
+        rows_before=running_sum(F.when(adds, F.shiftright(counts, _COUNT_BITS))),
+        positives_before=running_sum(F.when(adds, counts % (1 << _COUNT_BITS))),
     )
     rate = (F.col("positives_before") + prior) / (F.col("rows_before") + 1)
     rates = [
         F.max(F.when(F.col("feature_no") == feature_no, F.col("rate"))).alias(f"{name}_rate")
         for feature_no, name in enumerate(features)
     ]
+    lowest = F.coalesce(F.bit_count(members.bitwiseXOR(F.try_subtract(members, F.lit(1)))), F.lit(_BUNDLE_SIZE)) - 1
+    highest = F.octet_length(F.bin(members)) - 1
     return (
         totals.where(~adds)
-        .withColumn("rate", rate)
+        .select("feature_no", "first_id", "members", rate.alias("rate"))
         .repartition("first_id")
-        .withColumn("offset", F.explode(F.sequence("low_offset", "high_offset")))
+        .withColumn("offset", F.explode(F.sequence(lowest, highest)))
         .where(F.getbit("members", "offset") == 1)
         .groupBy("first_id", (F.col("first_id") + F.col("offset")).alias("entry_id"))
         .agg(*rates)
@@ -158,27 +169,26 @@ def ordered_rates(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATU
     )
 
 
-def _bundles(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The entries with nearby ids that share a race and a category. Bit n of ``members`` is entry ``first_id + n``."""
+def _bundles(matrix: DataFrame, features: Sequence[str], numbers: Sequence[int]) -> DataFrame:
+    """The entries with nearby ids that share a race and a category of one of the features with the given ``numbers``.
+
+    Bit n of ``members`` is entry ``first_id + n``. A category's bundles lie together, where they compress best.
+    """
+    cells = [F.struct(F.lit(at).alias("feature_no"), F.col(features[at]).alias("category")) for at in numbers]
+    counts = F.shiftleft(F.count("train_label"), _COUNT_BITS) + F.zeroifnull(F.sum("train_label"))
     offset = F.pmod("entry_id", F.lit(_BUNDLE_SIZE)).cast("int")
-    rows = matrix.withColumns(
-        {
-            "offset": offset,
-            "first_id": F.col("entry_id") - offset,
-            "train_label": F.when(F.col("split_name") == "train", F.col("label")),
-        }
+    rows = matrix.select(
+        (F.col("entry_id") - offset).alias("first_id"),
+        *dict.fromkeys(["race_date", "race_id", *[features[at] for at in numbers]]),
+        F.when(F.col("split_name") == "train", F.col("label")).alias("train_label"),
+        offset.alias("offset"),
     )
     return (
         rows.repartition("first_id")
-        .select("*", F.posexplode(F.array(*features)).alias("feature_no", "category"))
-        .groupBy("first_id", "feature_no", "category", "race_date", "race_id")
-        .agg(
-            F.bit_or(F.expr("shiftleft(1L, offset)")).alias("members"),
-            F.min("offset").alias("low_offset"),
-            F.max("offset").alias("high_offset"),
-            F.count("train_label").alias("train_rows"),
-            F.sum("train_label").alias("positives"),
-        )
+        .select("*", F.inline(F.array(*cells)))
+        .groupBy("feature_no", "category", "race_date", "race_id", "first_id")
+        .agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("members"), counts.alias("counts"))
+        .sortWithinPartitions("category", "feature_no", "race_date", "race_id")
     )
 
 

@@ -168,7 +168,8 @@ def numeric_model_input(spark: SparkSession, data_dir: str, config: FeatureConfi
 
 def ordered_target_encoding(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each categorical feature as its category's label rate in the training races before the row's own."""
-    return categories.ordered_rates(inputs.matrix(spark, data_dir, config))
+    entries = inputs.entries(spark, data_dir, config)
+    return categories.ordered_rates(matrix.model_matrix(entries, config, matrix.CATEGORICAL_FEATURES))
 
 
 def label_rate_by_category(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
