@@ -43,6 +43,8 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the summed log loss with proximal Adam, which leaves parameters that do not earn their price at 0.
 
+    The bias never exceeds the log odds of all rows, so merely lacking the features of label 0 is no sign of label 1.
+
     Args:
         batches: the features and the labels of some rows, for every step.
         rows: how many different rows the batches are drawn from,
@@ -62,6 +64,7 @@ def fit_machine(
     state *= 0.02 * np.sqrt(seen / rows)[:, None]
     is_active, places, last_steps = np.zeros(width, bool), np.zeros(width, np.intp), np.zeros(width, np.float32)
     bias_mean, bias_square = np.zeros((2, 1))
+    highest_bias = prior.copy()
     for step, (present, labels) in enumerate(islice(batches, steps), 1):
         # A step moves the features of its batch, and those that momentum carries on because they have a weight.
         is_active[present.values] = True
@@ -87,7 +90,7 @@ def fit_machine(
         weight_rates, factor_rates = (
             rate * full / np.maximum(penalty, full) for full in (_FULL_WEIGHT_STEP_PENALTY, _FULL_FACTOR_STEP_PENALTY)
         )
-        prior -= rate * bias_mean / (np.sqrt(bias_square) + 1e-9)
+        prior = np.minimum(prior - rate * bias_mean / (np.sqrt(bias_square) + 1e-9), highest_bias)
         _descend(values[:1], means[:1], squares[0], weight_rates, prices, 0)
         # Factors that are all 0 have no gradient, so the price of their length sets in gradually.
         _descend(values[1:], means[1:], squares[1], factor_rates, prices * min(1, 10 * step / steps), prices)
