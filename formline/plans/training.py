@@ -22,7 +22,12 @@ SCORE_IDS = ("entry_id", "race_id", "horse_no", "label")
 
 def prepare_matrix(raw: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, extra: Sequence[str] = ()) -> DataFrame:
     """The model matrix of raw entries, with ``extra`` columns that are no features, computed once for many passes."""
-    matrix = materialize(model_matrix(materialize(clean_entries(raw, config)), config, [*MODEL_FEATURES, *extra]))
+    return matrix_of_entries(materialize(clean_entries(raw, config)), config, extra)
+
+
+def matrix_of_entries(entries: DataFrame, config: FeatureConfig, extra: Sequence[str] = ()) -> DataFrame:
+    """As ``prepare_matrix``, for a job that has stored the clean ``entries`` because it needs them again."""
+    matrix = materialize(model_matrix(entries, config, [*MODEL_FEATURES, *extra]))
     require_rows(matrix, f"there is no data: no usable entry for {config.start_year} to {config.end_year - 1}")
     return matrix
 

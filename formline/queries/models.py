@@ -174,8 +174,8 @@ def publish_model_scores(
     matrix_dir: str | None = None,
 ) -> DataFrame:
     """Log a model's test scores as one more forecaster, and write the forecaster reports over that log."""
-    matrix, output = _matrix(spark, data_dir, config, matrix_dir), inputs.output_folder(spark, output)
-    model, entries = _saved_or_fitted(matrix, settings, model_dir), materialize(inputs.entries(spark, data_dir, config))
+    entries, matrix = _entries_and_matrix(spark, data_dir, config, matrix_dir)
+    output, model = inputs.output_folder(spark, output), _saved_or_fitted(matrix, settings, model_dir)
     predictions = read_table(spark, data_dir, "predictions")
     return publishing.publish_scores(model, matrix, entries, predictions, output, model_name)
 
@@ -299,5 +299,15 @@ def _matrix(
     return matrix
 
 
+def _entries_and_matrix(
+    spark: SparkSession, data_dir: str, config: FeatureConfig, matrix_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored clean entries and the matrix, from one pass over the raw lines."""
+    entries = materialize(inputs.entries(spark, data_dir, config))
+    if matrix_dir is None:
+        return entries, training.matrix_of_entries(entries, config)
+    return entries, _matrix(spark, data_dir, config, matrix_dir)
+
+
 def _saved_or_fitted(matrix: DataFrame, settings: BoostingSettings, model_dir: str | None) -> BoostedModel:
     return training.load_model(matrix.sparkSession, model_dir) if model_dir else training.fit_model(matrix, settings)

@@ -18,7 +18,7 @@ from formline.models.boosting import BoostingSettings
 from formline.models.tuning import SearchSpace
 from formline.operators.checks import InputError
 from formline.plans import training
-from formline.queries import entries, experiments, features, forecasters, models, streams
+from formline.queries import entries, experiments, features, forecasters, inputs, models, streams
 from formline.sources.versions import current_version
 from tests.support import add_file, assert_same_rows, checked, read_output, run_sql, stored, table
 
@@ -127,6 +127,21 @@ def test_cards_score_alike_in_a_batch_and_in_a_stream(spark, tiny_dir, call):
     assert picks[["card_id", "score"]].equals(streamed[["card_id", "score"]])
 
 
+@pytest.mark.parametrize("query", [models.publish_model_scores])
+def test_a_job_that_needs_the_entries_again_parses_them_once(spark, tiny_dir, monkeypatch, query):
+    raw, lines_read = inputs.raw_entries(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(inputs, "raw_entries", lambda *_: raw.mapInArrow(counted, raw.schema))
+
+    assert query(spark, tiny_dir, settings=QUICK).collect()
+    assert lines_read.value == raw.count()
+
+
 def test_the_ablation_and_the_backtest_share_their_base_model(call, clean):
     figures = doubles("roc_auc", "f1_score", "precision_at_3", "ndcg_at_3")
     schema = f"feature_set string, feature_count int, test_rows bigint, {figures}"
