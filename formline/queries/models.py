@@ -84,9 +84,11 @@ def score_race_cards(
     output = inputs.output_folder(spark, output)
     if model_dir is None:
         model_dir = f"{output}/trained"
-        model = training.fit_model(_matrix(spark, data_dir, config, matrix_dir), settings)
-        training.save_model(spark, model, model_dir)
-    cards, entries = read_table(spark, data_dir, "race_cards"), inputs.entries(spark, data_dir, config)
+        entries, matrix = _entries_and_matrix(spark, data_dir, config, matrix_dir)
+        training.save_model(spark, training.fit_model(matrix, settings), model_dir)
+    else:
+        entries = inputs.entries(spark, data_dir, config)
+    cards = read_table(spark, data_dir, "race_cards")
     return training.score_cards(training.load_model(spark, model_dir), cards, entries, output, config.bad_goings)
 
 
