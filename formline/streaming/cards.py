@@ -15,7 +15,7 @@ from formline.features.history import career_totals
 from formline.features.matrix import with_field_size
 from formline.models.boosting import BASE_SETTINGS, BoostedModel, BoostingSettings
 from formline.operators.joins import rows_with_keys
-from formline.plans.training import fit_model, load_model, prepare_matrix
+from formline.plans.training import fit_model, load_model, matrix_of_entries
 from formline.sources.versions import complete_versions, has_version, new_version
 from formline.streaming.base import StreamingJob
 from formline.workspace import materialize, write_and_read
@@ -41,8 +41,9 @@ class CardScoresJob(StreamingJob):
         if has_version(self.spark, self.basis):
             return
         with new_version(self.spark, self.basis, bad_goings=config.bad_goings) as path:
-            fit_model(prepare_matrix(raw, config), settings).save(f"{path}/model")
-            results = write_and_read(clean_entries(raw, config).select(*RESULT_COLUMNS), f"{path}/results")
+            entries = materialize(clean_entries(raw, config))
+            fit_model(matrix_of_entries(entries, config), settings).save(f"{path}/model")
+            results = write_and_read(entries.select(*RESULT_COLUMNS), f"{path}/results")
             career_totals(results, config.bad_goings).write.parquet(f"{path}/horses")
 
     def read(self) -> DataFrame:

@@ -127,7 +127,7 @@ def test_cards_score_alike_in_a_batch_and_in_a_stream(spark, tiny_dir, call):
     assert picks[["card_id", "score"]].equals(streamed[["card_id", "score"]])
 
 
-@pytest.mark.parametrize("query", [models.publish_model_scores, models.score_race_cards])
+@pytest.mark.parametrize("query", [models.publish_model_scores, models.score_race_cards, streams.stream_card_scores])
 def test_a_job_that_needs_the_entries_again_parses_them_once(spark, tiny_dir, monkeypatch, query):
     raw, lines_read = inputs.raw_entries(spark, tiny_dir), spark.sparkContext.accumulator(0)
 
