@@ -299,6 +299,24 @@ def test_odds_are_worth_more_than_the_other_features(spark, matrix, output):
     ]
 
 
+def test_feature_sets_share_one_encoder_and_score_as_if_fitted_alone(spark, matrix, output, monkeypatch):
+    sets = {"mixed": ("log_odds", "jockey", "sex"), "other": ("last_class", "last_finish_order", "jockey")}
+    fit, fitted = FeatureEncoder.fit, []
+
+    def counted(train, features):
+        fitted.append(features)
+        return fit(train, features)
+
+    monkeypatch.setattr(FeatureEncoder, "fit", counted)
+    assessment.compare_feature_sets(matrix, output, datetime(2024, 5, 1, tzinfo=UTC), QUICK, sets)
+
+    assert len(fitted) == 1
+    for name, features in sets.items():
+        alone = TrainingSet.of(split(matrix, "train"), features).fit(QUICK).score(split(matrix, "test"))
+        written = read_output(spark, output, "scores").where(F.col("feature_set") == name)
+        assert_same_rows(written.select("entry_id", "score"), alone.select("entry_id", "score"), tolerance=0)
+
+
 def test_backtest_skips_years_without_a_past_and_agrees_on_the_test_year(matrix, scores, output):
     years = assessment.walk_forward(matrix, output, [1990, 2020, 2022, 2040], QUICK).orderBy("test_year").collect()
 
