@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -162,8 +163,8 @@ class TrainingSet:
         """Grow the trees, as soon as the fits of other threads leave room for these rows."""
         # Boosting checkpoints its residuals to the shared folder, which keeps its lineage short.
         shared_folder(self.rows.sparkSession)
-        with _room_to_cache(self.rows.sparkSession, self.row_count):
-            return BoostedModel(self.encoder, settings.learner().fit(self._laid_out()))
+        with _room_to_cache(self.rows.sparkSession, self.row_count), self._learner_input() as rows:
+            return BoostedModel(self.encoder, settings.learner().fit(rows))
 
     @contextmanager
     def for_many_fits(self) -> Iterator["TrainingSet"]:
@@ -174,10 +175,23 @@ class TrainingSet:
         finally:
             rows.unpersist()
 
+    @contextmanager
+    def _learner_input(self) -> Iterator[DataFrame]:
+        """The laid-out rows, kept on disk, where they take no room from the learner's own cache.
+
+        The learner plans its input twice and reads it three times, which would repeat the encoding, shuffle and sort.
+        """
+        if self.is_laid_out:
+            yield self.rows
+            return
+        rows = self._laid_out().persist(StorageLevel.DISK_ONLY)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
     def _laid_out(self) -> DataFrame:
         """The rows divided and ordered by id, so that a model does not depend on how the input was divided."""
-        if self.is_laid_out:
-            return self.rows
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         ordered = self.rows.repartition(task_count(self.row_count, cores), "entry_id").sortWithinPartitions("entry_id")
         return _with_vector(ordered).select("label", "weight", "features")
